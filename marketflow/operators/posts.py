@@ -154,15 +154,17 @@ def community_daily_activity(polls: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_posts_daily(polls: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct posts per community and UTC day.
+def approx_distinct_posts_daily(polls: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Distinct-post estimate per community and UTC day from an HLL sketch.
 
-    A fixed-size sketch per group replaces the exact distinct set, so a huge
-    community-day costs the same memory as a small one.
+    Each group keeps a fixed-size, mergeable sketch (2^lg_k buckets, about
+    0.8% standard error at lg_k = 14) instead of the exact set of ids; small
+    groups stay in the sketch's exact list mode, so their counts are exact.
     """
+    sketch = F.hll_sketch_agg("id", lg_k)
     return polls.groupBy(
         F.lower("subreddit").alias("subreddit"), F.to_date("polled_at").alias("day")
-    ).agg(F.approx_count_distinct("id", rsd).alias("approx_posts"))
+    ).agg(F.hll_sketch_estimate(sketch).alias("approx_posts"))
 
 
 def poll_landing_lag(polls: DataFrame, late_seconds: int = 3600) -> DataFrame:

@@ -1,0 +1,30 @@
+"""Every job that has reference SQL returns the rows DuckDB computes from it."""
+
+import pytest
+
+from marketflow.plans import jobs, sinks
+from marketflow.plans.oracle import oracle_queries
+from marketflow.streaming import jobs as stream_jobs
+from tests.compare import assert_same_rows
+
+SQL = oracle_queries()
+
+
+def job(name):
+    for module in (sinks, stream_jobs, jobs):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_matches_reference_sql(spark, sf001, name):
+    assert_same_rows(job(name)(spark, sf001), sf001, SQL[name])
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_matches_reference_sql_on_odd_rows(spark, name):
+    import os
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_same_rows(job(name)(spark, odd), odd, SQL[name])
