@@ -77,9 +77,9 @@ def warehouse_full_refresh(spark: SparkSession, root: str) -> DataFrame:
     latest = panels.latest_download(tables.read_panels(spark, root))
     long = panels.unpivot(latest).select(*PRICE_COLUMNS)
     panels.missing_symbols(latest).write.mode("errorifexists").parquet(f"{out}/rejects")
-    store.replace(spark, with_month(long), f"{out}/prices", partition_by="month")
+    store.replace(spark, with_month(long), f"{out}/prices", partition_by="month", keys=PRICE_KEYS)
     complete = long.select(F.col("stock_id").alias("symbol"))
-    store.replace(spark, universe.bare_dimension_rows(complete), f"{out}/ticker_dim")
+    store.replace(spark, universe.bare_dimension_rows(complete), f"{out}/ticker_dim", keys=["symbol"])
     return read_prices(spark, f"{out}/prices")
 
 

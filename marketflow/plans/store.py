@@ -87,10 +87,22 @@ def read(spark: SparkSession, root: str, schema: StructType | None = None) -> Da
     return reader.parquet(*folders)
 
 
-def _write_parts(df: DataFrame, root: str, partition_by: str | None) -> dict[str, str]:
-    """Write ``df`` to a fresh data folder; return partition value -> folder."""
+def _write_parts(
+    df: DataFrame, root: str, partition_by: str | None, keys: list[str] | None = None
+) -> dict[str, str]:
+    """Write ``df`` to a fresh data folder; return partition value -> folder.
+
+    Rows are range-partitioned and sorted on (partition, keys) first, so each
+    storage partition is written by a few tasks as a few large files sorted
+    by key (their min/max statistics then prune key lookups), rather than by
+    every task as many small files; a large partition still spreads over
+    several tasks.
+    """
     spark = df.sparkSession
     folder = f"{_root(root)}/data-{uuid.uuid4().hex}"
+    order = ([partition_by] if partition_by else []) + list(keys or [])
+    if order:
+        df = df.repartitionByRange(*order).sortWithinPartitions(*order)
     if partition_by is None:
         df.write.mode("errorifexists").parquet(folder)
         return {"": folder}
@@ -110,10 +122,16 @@ def _write_parts(df: DataFrame, root: str, partition_by: str | None) -> dict[str
     return parts
 
 
-def replace(spark: SparkSession, df: DataFrame, root: str, partition_by: str | None = None) -> None:
+def replace(
+    spark: SparkSession,
+    df: DataFrame,
+    root: str,
+    partition_by: str | None = None,
+    keys: list[str] | None = None,
+) -> None:
     """Make ``df`` the table's whole content."""
     number, _ = _latest_commit(spark, root)
-    parts = _write_parts(df, root, partition_by)
+    parts = _write_parts(df, root, partition_by, keys)
     _publish(spark, root, number + 1, parts)
 
 
@@ -144,12 +162,12 @@ def upsert(
     incoming = newest_per_key(incoming, keys, [F.col(seq).desc()])
     number, parts = _latest_commit(spark, root)
     if number == 0 or not parts:
-        _publish(spark, root, number + 1, _write_parts(incoming, root, partition_by))
+        _publish(spark, root, number + 1, _write_parts(incoming, root, partition_by, keys))
         return
     if partition_by is None:
         stored = spark.read.parquet(*sorted(set(parts.values())))
         merged = merge_newest(stored, incoming.select(*stored.columns), keys, seq)
-        _publish(spark, root, number + 1, _write_parts(merged, root, None))
+        _publish(spark, root, number + 1, _write_parts(merged, root, None, keys))
         return
     touched_values = [
         r[0] for r in incoming.select(F.col(partition_by).cast("string")).distinct().collect()
@@ -162,7 +180,7 @@ def upsert(
         merged = merge_newest(stored, incoming, keys, seq)
     else:
         merged = incoming
-    new_parts = _write_parts(merged, root, partition_by)
+    new_parts = _write_parts(merged, root, partition_by, keys)
     parts = dict(parts)
     parts.update(new_parts)
     _publish(spark, root, number + 1, parts)
