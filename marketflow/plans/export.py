@@ -14,7 +14,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 from marketflow.schemas import PRICES
 
 CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8", "nullValue": ""}
-READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
+# Written files quote an empty string ("") and leave a null field empty.  On
+# read, only the unquoted empty field is null: the null marker is set to a
+# character that never stands alone in a field, so "" stays an empty string.
+READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "nullValue": "\u0000"}
 
 PRICES_CSV = StructType([StructField("row_id", LongType(), True), *PRICES.fields])
 PER_SYMBOL_CSV = StructType([StructField("index", LongType(), True), *PRICES.fields])
