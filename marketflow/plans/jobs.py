@@ -426,3 +426,31 @@ def timestamp_normalize(spark, root) -> DataFrame:
 
 def post_messages_dead_letters(spark, root) -> DataFrame:
     return msg.dead_letters(tables.post_messages(spark, root))
+
+
+# ---- signals -------------------------------------------------------------------------------------
+
+# Bars before this day train the direction classifier; later bars test it.
+CLASSIFIER_SPLIT = _dt.date(2024, 7, 1)
+
+
+def mention_sentiment_daily(spark, root) -> DataFrame:
+    from marketflow.operators import models
+
+    return models.mention_sentiment(_mention_days(spark, root), _latest_posts(spark, root))
+
+
+def next_day_close_forecast(spark, root) -> DataFrame:
+    from marketflow.operators import models
+
+    feed = tables.bar_feed(spark, root)
+    as_of = feed.agg(F.max("landed_at")).first()[0]
+    return models.next_day_forecast(bars.current_bars(feed), as_of)
+
+
+def price_direction_classifier(spark, root, split=CLASSIFIER_SPLIT) -> DataFrame:
+    from marketflow.operators import models
+
+    counts = daily_mention_counts(spark, root)
+    feats = models.direction_features(current(spark, root), counts)
+    return models.direction_classifier(feats, split)
