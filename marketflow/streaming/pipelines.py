@@ -8,6 +8,7 @@ caller's choice, so the same code runs continuously in production and with
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -104,23 +105,15 @@ DEDUP_STATE = "seen boolean"
 
 def _first_sending(key, batches, state):
     """Emit the earliest record of a value the first time the value is seen."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["timestamp", "partition", "offset"]).iloc[:1]
-        if best is None or tuple(top.iloc[0][["timestamp", "partition", "offset"]]) < tuple(
-            best.iloc[0][["timestamp", "partition", "offset"]]
-        ):
-            best = top
-    if best is None:
+    frames = [pdf for pdf in batches if not pdf.empty]
+    if state.exists or not frames:
         return
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    if len(pdf) > 1:
+        order = np.lexsort((pdf["offset"].to_numpy(), pdf["partition"].to_numpy(), pdf["timestamp"].to_numpy()))
+        pdf = pdf.iloc[order[:1]]
     state.update((True,))
-    yield best[["partition", "offset", "timestamp", "value"]]
+    yield pdf[["partition", "offset", "timestamp", "value"]]
 
 
 def start_message_dedup(
@@ -214,5 +207,4 @@ __all__ = [
     "start_hourly_counts",
     "start_prices_upsert",
     "read_batches",
-    "pd",
 ]
