@@ -13,7 +13,17 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from marketflow.schemas import PRICES
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8", "nullValue": ""}
+# Spark trims surrounding white space of CSV fields by default; fields here
+# must round-trip exactly, so trimming is off both ways.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "quote": '"',
+    "encoding": "UTF-8",
+    "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 # Written files quote an empty string ("") and leave a null field empty.  On
 # read, only the unquoted empty field is null: the null marker is set to a
 # character that never stands alone in a field, so "" stays an empty string.
