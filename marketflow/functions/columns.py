@@ -121,3 +121,26 @@ def trim_spaces(c: str | Column) -> Column:
 def trim_whitespace(c: str | Column) -> Column:
     """Surrounding white space of any kind (newlines, tabs, no-break spaces) removed."""
     return F.regexp_replace(col_(c), r"^[\s\u00a0\u2000-\u200b\u3000]+|[\s\u00a0\u2000-\u200b\u3000]+$", "")
+
+
+def plain_decimal_text(c: str | Column) -> Column:
+    """A double as plain decimal text (no exponent) that reads back to the same double.
+
+    Spark prints doubles in their shortest round-trip form, switching to
+    scientific notation for large and small magnitudes; that form is
+    expanded here digit for digit, so no value is rounded.
+    """
+    s = col_(c).cast("string")
+    sci = r"^(-?)([0-9]+)(?:\.([0-9]+))?E(-?[0-9]+)$"
+    sign = F.regexp_extract(s, sci, 1)
+    whole = F.regexp_extract(s, sci, 2)
+    frac = F.regexp_extract(s, sci, 3)
+    digits = F.concat(whole, frac)
+    point = F.length(whole) + F.regexp_extract(s, sci, 4).cast("int")
+    n = F.length(digits)
+    expanded = (
+        F.when(point <= 0, F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point >= n, F.concat(sign, digits, F.repeat(F.lit("0"), point - n), F.lit(".0")))
+        .otherwise(F.concat(sign, F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, n)))
+    )
+    return F.when(s.rlike(sci), expanded).otherwise(s)

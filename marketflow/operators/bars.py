@@ -18,7 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketflow.functions.columns import bar_date, nan_to_null, truncate_to_long
+from marketflow.functions.columns import bar_date, nan_to_null, plain_decimal_text, truncate_to_long
 from marketflow.schemas import MEASURES, PRICE_COLUMNS
 
 # Longest symbol list kept as a literal IN filter rather than a join.
@@ -151,12 +151,12 @@ def sorted_by_date(bars: DataFrame) -> DataFrame:
 def as_text(bars: DataFrame) -> DataFrame:
     """Bars rendered as text for a text-typed store; null measures as 'nan'.
 
-    Doubles print in Spark's shortest round-trip form, so reading the text
-    back as numbers restores the exact values.
+    Doubles print as plain decimal text of their shortest round-trip form,
+    so reading the text back as numbers restores the exact values.
     """
     cols = [F.col("stock_id"), F.date_format("date", "yyyy-MM-dd").alias("date")]
     for m in MEASURES:
-        cols.append(F.coalesce(F.col(m).cast("string"), F.lit("nan")).alias(m))
+        cols.append(F.coalesce(plain_decimal_text(m), F.lit("nan")).alias(m))
     return bars.select(*cols)
 
 

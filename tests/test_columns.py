@@ -74,3 +74,12 @@ def test_stable_key_depends_on_text_only(spark):
     assert keys[0] == keys[1] and keys[2] is None
     assert df.select(C.stable_key("a")).distinct().count() == 2
     assert df.select(F.lit(1)).count() == 3
+
+
+def test_plain_decimal_text_round_trips(spark):
+    values = [12345678.5, 1.0e7, 0.0001234, 37.2599983215332, 1e25, -3.5e-9, 1.2345678901234567e-5, 123.0, -0.5, 0.0]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(C.plain_decimal_text("x")).collect()]
+    for v, text in zip(values, got):
+        assert "E" not in text and "e" not in text
+        assert float(text) == v

@@ -182,4 +182,7 @@ def test_csv_exports_read_back_exactly(spark, scratch):
     assert {(r.stock_id, r.date): tuple(r)[1:] for r in per} == cur
     one = sinks.symbol_csv_export(spark, scratch, "aaa").collect()
     assert sorted((r.row_id, r.date) for r in one) == list(enumerate(sorted(d for s, d in cur if s == "AAA")))
-    assert sinks.symbol_csv_export(spark, scratch, "nope").count() == 0
+    empty = sinks.symbol_csv_export(spark, scratch, "nope")
+    assert empty.count() == 0
+    files = [f.replace("file://", "") for f in empty.inputFiles()]
+    assert [open(f).read() for f in files] == ["row_id,stock_id,date,open,high,low,close,volume\n"]
