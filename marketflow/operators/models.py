@@ -150,6 +150,9 @@ def direction_classifier(features: DataFrame, split_date) -> DataFrame:
     Output per bar: the probability of an up day, the 0/1 call, the actual
     label (null for the newest bar) and which side of the split it lies on.
     """
+    # Features feed the scaler fit, every optimizer pass and the scoring:
+    # computed once and kept (memory, spilling to disk) for the duration.
+    features = features.persist()
     train = features.where((F.col("date") < F.lit(split_date).cast("date")) & F.col("label").isNotNull())
     pipe = Pipeline(
         stages=[
@@ -160,7 +163,7 @@ def direction_classifier(features: DataFrame, split_date) -> DataFrame:
     )
     model = pipe.fit(train)
     scored = model.transform(features)
-    return scored.select(
+    out = scored.select(
         "stock_id",
         "date",
         vector_to_array("probability")[1].alias("prob_up"),
@@ -169,3 +172,4 @@ def direction_classifier(features: DataFrame, split_date) -> DataFrame:
         F.when(F.col("date") < F.lit(split_date).cast("date"), F.lit("train")).otherwise(F.lit("test")).alias("split"),
         F.lit(CLASSIFIER_MODEL).alias("model_version"),
     )
+    return out

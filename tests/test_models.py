@@ -63,3 +63,35 @@ def test_classifier_held_out_accuracy(spark, scratch):
     test = [r for r in out.collect() if r.split == "test" and r.actual_up is not None]
     acc = sum(r.predicted_up == r.actual_up for r in test) / len(test)
     assert len(test) > 200 and acc > 0.9
+
+
+def test_return_quantiles_within_bounds(spark, scratch):
+    rng = np.random.default_rng(11)
+    rows, seq = [], 0
+    for s, n in (("AAA", 40), ("BBB", 400)):
+        p = 100.0
+        for d in range(n):
+            seq += 1
+            p *= 1 + rng.normal(0, 0.02)
+            rows.append(bar(seq, s, (dt.date(2020, 1, 1) + dt.timedelta(days=d)).isoformat(), close=p))
+    land(scratch, "bar_feed", rows)
+    rets = {}
+    for r in jobs.daily_returns(spark, scratch).collect():
+        if r.daily_return is not None:
+            rets.setdefault(r.stock_id, []).append(r.daily_return)
+    for r in jobs.approx_return_quantiles(spark, scratch).collect():
+        xs = sorted(rets[r.stock_id])
+        tol = 0.01 if len(xs) >= 100 else 1 / len(xs)
+        for q, v in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
+            assert v in xs
+            share = sum(x <= v for x in xs) / len(xs)
+            assert abs(share - q) <= tol + 1e-12
+
+
+def test_top_mentioned_lists_frequent_symbols_exactly(spark, scratch):
+    polls = [poll_row(1, i + 1, f"p{i}", title=("AAA and BBB" if i % 3 == 0 else "AAA only") if i < 150 else "nothing",
+                      polled=ts(2024, 3, 5)) for i in range(200)]
+    land(scratch, "post_polls", polls)
+    land(scratch, "bar_feed", [bar(1, "AAA", "2024-01-02"), bar(2, "BBB", "2024-01-02"), bar(3, "CCC", "2024-01-02")])
+    got = {(r.month, r.stock_id): r.est_posts for r in jobs.approx_top_mentioned(spark, scratch).collect()}
+    assert got == {("2024-03", "AAA"): 150, ("2024-03", "BBB"): 50}

@@ -157,3 +157,28 @@ def test_dimension_upsert_history_and_lookup(spark, scratch):
                     ("aaa", ts(2024, 1, 5).replace(tzinfo=None), None, True)]
     assert jobs.ticker_lookup(spark, scratch, "aaa").first().company_name == "Lower"
     assert jobs.ticker_lookup(spark, scratch, "AAa").count() == 0
+
+
+def test_stable_keys_of_star_schema(spark, scratch):
+    feed = [
+        {"seq": i, "stock_id": s, "date": d, "open": 1.0, "high": 1.0, "low": 1.0, "close": 1.0, "adj_close": 0.5,
+         "volume": 1.0, "source": "daily", "landed_at": ts(2024, 1, 3)}
+        for i, (s, d) in enumerate([("AAA", "2024-01-02"), ("AAA", "2024-01-03"), ("BBB", "2024-01-02")])
+    ]
+    land(scratch, "bar_feed", feed)
+    land(scratch, "ticker_updates", [
+        {"seq": 1, "symbol": "AAA", "company_name": "A", "established": None, "sector": "Tech", "industry": None,
+         "exchange": None, "updated_at": ts(2024, 1, 1)},
+        {"seq": 2, "symbol": "ccc", "company_name": "C", "established": None, "sector": "Tech", "industry": "Chips",
+         "exchange": None, "updated_at": ts(2024, 1, 1)},
+    ])
+    dim = {r.symbol: r for r in jobs.dim_stocks_build(spark, scratch).collect()}
+    assert set(dim) == {"AAA", "BBB", "ccc"}
+    assert dim["AAA"].sector_key == dim["ccc"].sector_key and dim["BBB"].sector_key is None
+    assert dim["AAA"].industry_key is None and dim["ccc"].industry_key is not None
+    assert len({r.stock_key for r in dim.values()}) == 3
+    fact = jobs.fact_prices_build(spark, scratch).collect()
+    assert len({r.price_key for r in fact}) == 3 and all(r.adjusted_close == 0.5 for r in fact)
+    assert {r.stock_key for r in fact if r.stock_id == "AAA"} == {dim["AAA"].stock_key}
+    again = {r.symbol: r.stock_key for r in jobs.dim_stocks_build(spark, scratch).collect()}
+    assert again == {k: v.stock_key for k, v in dim.items()}
