@@ -8,12 +8,9 @@ caller's choice, so the same code runs continuously in production and with
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from marketflow.operators import messages as msg
@@ -100,20 +97,6 @@ def start_messages_jdbc(
 
 
 DEDUP_OUTPUT = "partition int, offset bigint, timestamp timestamp, value binary"
-DEDUP_STATE = "seen boolean"
-
-
-def _first_sending(key, batches, state):
-    """Emit the earliest record of a value the first time the value is seen."""
-    frames = [pdf for pdf in batches if not pdf.empty]
-    if state.exists or not frames:
-        return
-    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    if len(pdf) > 1:
-        order = np.lexsort((pdf["offset"].to_numpy(), pdf["partition"].to_numpy(), pdf["timestamp"].to_numpy()))
-        pdf = pdf.iloc[order[:1]]
-    state.update((True,))
-    yield pdf[["partition", "offset", "timestamp", "value"]]
 
 
 def start_message_dedup(
@@ -121,17 +104,30 @@ def start_message_dedup(
 ) -> StreamingQuery:
     """Keep each distinct message value once: its earliest record.
 
-    Keyed state per value lives in the checkpoint; within a batch the
-    earliest record by (timestamp, partition, offset) wins, and a value seen
-    in an earlier batch is never emitted again.  The file sink makes the
-    output exactly-once across restarts.
+    A streaming aggregate keyed by value (JVM state in the checkpoint) keeps
+    the earliest (timestamp, partition, offset) and the first and last
+    micro-batch times in which the value was seen; ``current_timestamp()`` is
+    fixed per micro-batch.  In update mode a batch emits only the values it
+    saw, and a value is new exactly when its first and last batch times are
+    equal, so only new values are written, each to its batch's folder at most
+    once.  A value repeated in a later batch or after a restart is never
+    written again.
     """
-    rows = records.where(F.col("topic") == topic).select("partition", "offset", "timestamp", "value")
-    deduped = rows.groupBy("value").applyInPandasWithState(
-        _first_sending, DEDUP_OUTPUT, DEDUP_STATE, "append", GroupStateTimeout.NoTimeout
+    rows = records.where(F.col("topic") == topic).withColumn("_batch", F.current_timestamp())
+    per_value = rows.groupBy("value").agg(
+        F.min(F.struct("timestamp", "partition", "offset")).alias("first"),
+        F.min("_batch").alias("_first_batch"),
+        F.max("_batch").alias("_last_batch"),
     )
-    writer = deduped.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
-    return _trigger(writer.outputMode("append"), trigger).start()
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("_first_batch") == F.col("_last_batch")).select(
+            "first.partition", "first.offset", "first.timestamp", "value"
+        )
+        write_batch_once(new, table, batch_id)
+
+    writer = per_value.writeStream.outputMode("update").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
 
 
 def start_hourly_counts(

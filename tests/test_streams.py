@@ -92,7 +92,9 @@ def test_message_streams_restart(spark, scratch):
     assert consumed.select("partition", "offset").distinct().count() == consumed.count()
     times = {(r.partition, r.offset): r.date_created_utc for r in consumed.collect()}
     assert times[(0, 1)] == dt.datetime(2024, 1, 2, 3, 4, 5) and times[(1, 0)] is None
-    distinct = {(r.partition, r.offset) for r in spark.read.parquet(f"{out}/distinct").collect()}
+    distinct_rows = p.read_batches(spark, f"{out}/distinct", schemas.POST_MESSAGES).collect()
+    distinct = {(r.partition, r.offset) for r in distinct_rows}
+    assert len(distinct) == len(distinct_rows)
     first = {}
     for r in recs:
         if r["topic"] == "reddit-stream":
