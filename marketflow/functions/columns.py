@@ -113,16 +113,6 @@ def vendor_spelling(c: str | Column) -> Column:
     return F.translate(col_(c), ".", "-")
 
 
-def trim_spaces(c: str | Column) -> Column:
-    """Surrounding spaces removed."""
-    return F.trim(col_(c))
-
-
-def trim_whitespace(c: str | Column) -> Column:
-    """Surrounding white space of any kind (newlines, tabs, no-break spaces) removed."""
-    return F.regexp_replace(col_(c), r"^[\s\u00a0\u2000-\u200b\u3000]+|[\s\u00a0\u2000-\u200b\u3000]+$", "")
-
-
 def plain_decimal_text(c: str | Column) -> Column:
     """A double as plain decimal text (no exponent) that reads back to the same double.
 

@@ -71,10 +71,6 @@ def _publish(spark: SparkSession, root: str, number: int, parts: dict[str, str])
     )
 
 
-def exists(spark: SparkSession, root: str) -> bool:
-    return _latest_commit(spark, root)[0] > 0
-
-
 def read(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
     """The table's current rows; an empty frame of ``schema`` when it has none."""
     _, parts = _latest_commit(spark, root)

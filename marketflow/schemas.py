@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     BinaryType,
-    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -90,13 +89,7 @@ POST_MESSAGES = _s(
 )
 
 # bar_panels is wide and its measure columns depend on the download set, so it
-# is read with its stored schema; only these leading columns are fixed.
-BAR_PANEL_KEYS = _s(
-    ("download_id", LongType()),
-    ("downloaded_at", TimestampType()),
-    ("requested", StringType()),
-    ("date", DateType()),
-)
+# is read with its stored schema (see sources.tables.read_panels).
 
 INPUTS = {
     "bar_feed": BAR_FEED,
@@ -170,4 +163,3 @@ POST_MESSAGE_FIELDS = _s(
     ("date_created_utc", StringType()),
 )
 
-BOOLEAN = BooleanType()
