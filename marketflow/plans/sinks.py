@@ -6,6 +6,7 @@ table read back, so what is returned is what a reader of the store sees.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -75,11 +76,16 @@ def warehouse_full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """
     out = run_dir(spark, "full-refresh")
     latest = panels.latest_download(tables.read_panels(spark, root))
-    long = panels.unpivot(latest).select(*PRICE_COLUMNS)
-    panels.missing_symbols(latest).write.mode("errorifexists").parquet(f"{out}/rejects")
-    store.replace(spark, with_month(long), f"{out}/prices", partition_by="month", keys=PRICE_KEYS)
-    complete = long.select(F.col("stock_id").alias("symbol"))
-    store.replace(spark, universe.bare_dimension_rows(complete), f"{out}/ticker_dim", keys=["symbol"])
+    # One download (its requested symbols times its days) feeds the rejects,
+    # the prices and the dimension: reshaped once and kept for the three.
+    long = panels.unpivot(latest).select(*PRICE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        panels.missing_symbols(latest).write.mode("errorifexists").parquet(f"{out}/rejects")
+        store.replace(spark, with_month(long), f"{out}/prices", partition_by="month", keys=PRICE_KEYS)
+        complete = long.select(F.col("stock_id").alias("symbol"))
+        store.replace(spark, universe.bare_dimension_rows(complete), f"{out}/ticker_dim", keys=["symbol"])
+    finally:
+        long.unpersist()
     return read_prices(spark, f"{out}/prices")
 
 

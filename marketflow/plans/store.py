@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -154,8 +155,28 @@ def upsert(
     seq: str,
     partition_by: str | None = None,
 ) -> None:
-    """Merge ``incoming`` into the table at ``root`` (see module notes)."""
-    incoming = newest_per_key(incoming, keys, [F.col(seq).desc()])
+    """Merge ``incoming`` into the table at ``root`` (see module notes).
+
+    The incoming batch feeds several steps (the touched-partition lookup,
+    the range sampling of the write, the write itself), so its newest rows
+    are computed once and kept, spilling to disk, until the commit is
+    published.
+    """
+    incoming = newest_per_key(incoming, keys, [F.col(seq).desc()]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _upsert(spark, incoming, root, keys, seq, partition_by)
+    finally:
+        incoming.unpersist()
+
+
+def _upsert(
+    spark: SparkSession,
+    incoming: DataFrame,
+    root: str,
+    keys: list[str],
+    seq: str,
+    partition_by: str | None,
+) -> None:
     number, parts = _latest_commit(spark, root)
     if number == 0 or not parts:
         _publish(spark, root, number + 1, _write_parts(incoming, root, partition_by, keys))
