@@ -1,13 +1,13 @@
-"""Every job that has reference SQL returns the rows DuckDB computes from it."""
+"""Every job that has expected-result SQL returns the rows DuckDB computes from it."""
 
 import pytest
 
 from marketflow.plans import jobs, sinks
-from marketflow.plans.oracle import oracle_queries
+from marketflow.plans.expected_sql import expected_sql
 from marketflow.streaming import jobs as stream_jobs
 from tests.compare import assert_same_rows
 
-SQL = oracle_queries()
+SQL = expected_sql()
 
 
 def job(name):
@@ -18,12 +18,12 @@ def job(name):
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_expected_sql(spark, sf001, name):
     assert_same_rows(job(name)(spark, sf001), sf001, SQL[name])
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql_on_odd_rows(spark, name):
+def test_matches_expected_sql_on_odd_rows(spark, name):
     import os
 
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
