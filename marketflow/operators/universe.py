@@ -18,6 +18,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from marketflow.functions.columns import vendor_spelling
+from marketflow.operators.ordinals import with_global_index
 
 # Constituents that the listing drops, compared in their raw dotted spelling.
 EXCLUDED_SYMBOLS = ["GEV", "SOLV", "VLTO", "BF.B", "BRK.B"]
@@ -135,12 +136,14 @@ def fallback(stored: DataFrame, fresh: DataFrame, minimum: int = 497) -> DataFra
 def changes(pages: DataFrame, deny: list[str] = EXCLUDED_SYMBOLS) -> DataFrame:
     """Symbols added to or removed from the list between consecutive snapshots."""
     lists = exclude(page_symbols(pages), deny).select("page_id", "fetched_at", "symbol").distinct()
-    order = pages_with_table(pages).select("page_id", "fetched_at")
-    w = Window.orderBy("fetched_at", "page_id")
-    # One row per snapshot page: small enough for an unpartitioned window.
-    seq = order.select(
-        "page_id", "fetched_at", F.lag("page_id").over(w).alias("prev_page")
-    ).where(F.col("prev_page").isNotNull())
+    # Snapshots are numbered in (fetched_at, page_id) order with distributed
+    # row numbers, and each page meets its predecessor by an equi-join on the
+    # number, so no task ever holds every snapshot.
+    numbered = with_global_index(
+        pages_with_table(pages).select("page_id", "fetched_at"), ["fetched_at", "page_id"], "_n"
+    )
+    prev_pages = numbered.select(F.col("page_id").alias("prev_page"), (F.col("_n") + 1).alias("_n"))
+    seq = numbered.join(prev_pages, "_n").select("page_id", "fetched_at", "prev_page")
     cur = lists.join(seq.select("page_id", "prev_page"), "page_id")
     prev = lists.select(F.col("page_id").alias("prev_page"), F.col("symbol").alias("prev_symbol"))
     added = cur.join(
