@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketflow.operators.bars import with_returns
+from marketflow.operators.ordinals import with_global_index
 
 
 def _by_symbol():
@@ -123,12 +124,10 @@ def forward_filled_closes(bars: DataFrame) -> DataFrame:
 
 def stale_symbols(bars: DataFrame, min_days_behind: int = 5) -> DataFrame:
     """Symbols whose last bar is at least ``min_days_behind`` market days old."""
-    days = market_days(bars)
-    # Number of market days after each market day: one row per trading day.
-    ordinal = days.select(
-        "market_day",
-        (F.count(F.lit(1)).over(Window.orderBy(F.col("market_day").desc())) - 1).alias("days_after"),
-    )
+    # Market days numbered newest first: the number is the count of later
+    # market days.  Distributed row numbers keep even the day list spread out.
+    days = market_days(bars).withColumn("_newest_first", -F.datediff("market_day", F.lit("1970-01-01")))
+    ordinal = with_global_index(days, ["_newest_first"], "days_after")
     last = bars.groupBy("stock_id").agg(F.max("date").alias("last_date"))
     out = last.join(ordinal, F.col("last_date") == F.col("market_day")).select(
         "stock_id", "last_date", F.col("days_after").cast("bigint").alias("days_behind")
