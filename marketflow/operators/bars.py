@@ -3,12 +3,12 @@ plain reads on top of it (scans, lookups, counts, sorts and top-k).
 
 Layout notes for scale
 ----------------------
-Every per-symbol operation partitions by ``stock_id`` only.  A symbol's group
-holds one row per trading day it was landed for, so its size is bounded by the
-calendar (about 2,800 days over eleven years), not by the table; the table
-grows by adding symbols.  Choosing the current row per (symbol, day) is a
-window over that same partitioning, so later per-symbol windows reuse the
-exchange instead of adding one.
+The current row per (symbol, day) is chosen by a grouped aggregate whose
+partial step runs map-side, so repeated landings never pile up in one task.
+Every per-symbol window after that partitions by ``stock_id`` only; a
+symbol's group then holds one row per trading day, bounded by the calendar
+(about 2,800 days over eleven years), not by the table, which grows by
+adding symbols.
 """
 
 from __future__ import annotations
@@ -46,29 +46,29 @@ def normalize_feed(feed: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """Keep the first row of each key group under ``order``.
+def newest_per_key(df: DataFrame, keys: list[str], rank: list[Column | str]) -> DataFrame:
+    """One row per key: the row whose ``rank`` columns are greatest (compared in order).
 
-    A ``row_number() == 1`` filter lets Spark insert a partial group limit
-    before the shuffle, so repeated keys are thinned map-side.
+    A grouped ``max_by`` aggregate rather than a window: its partial step
+    runs map-side, so repeated landings of a key are collapsed inside each
+    task before anything is shuffled, however many copies one key has.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    other = [c for c in df.columns if c not in keys]
+    order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in rank])
+    best = df.groupBy(*keys).agg(F.max_by(F.struct(*other), order).alias("_best"))
+    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in other])
 
 
 def current_bars(feed: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
     """The current bar of every (stock_id, date): the landed row with the highest seq.
 
     Rows whose date text names no real day are left out.  All-missing bars
-    (every measure null) are kept.  The choice is made by a window partitioned
-    by symbol alone and ordered by (date, seq desc), so the hash partitioning
-    and sort order it leaves behind serve every later per-symbol window.
+    (every measure null) are kept.  Re-sent copies of a bar are collapsed
+    map-side before the shuffle; per-symbol windows downstream then see at
+    most one row per trading day.
     """
-    typed = normalize_feed(feed).where(F.col("date").isNotNull())
-    w = Window.partitionBy("stock_id").orderBy(F.col("date").asc(), F.col("seq").desc())
-    prev_date = F.lag("date").over(w)
-    cur = typed.withColumn("_first", prev_date.isNull() | (prev_date != F.col("date")))
-    return cur.where("_first").select(*PRICE_COLUMNS, *extra)
+    typed = normalize_feed(feed).where(F.col("date").isNotNull()).select("seq", *PRICE_COLUMNS, *extra)
+    return newest_per_key(typed, ["stock_id", "date"], ["seq"]).select(*PRICE_COLUMNS, *extra)
 
 
 def range_scan(bars: DataFrame, symbols: Iterable[str] | DataFrame, start, end) -> DataFrame:

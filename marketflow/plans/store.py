@@ -22,10 +22,12 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketflow.operators.bars import newest_per_key
+
 COMMITS = "_commits"
 PART_DIR = "_part"
 
@@ -132,19 +134,13 @@ def replace(
     _publish(spark, root, number + 1, parts)
 
 
-def newest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """Keep the first row of each key under ``order`` (a ``row_number() == 1`` filter)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
 def merge_newest(stored: DataFrame, incoming: DataFrame, keys: list[str], seq: str) -> DataFrame:
     """Stored rows overlaid with incoming rows: per key the highest ``seq`` wins.
 
     On equal ``seq`` the stored row is kept, so a replay is a no-op.
     """
-    both = stored.withColumn("_src", F.lit(0)).unionByName(incoming.withColumn("_src", F.lit(1)))
-    return newest_per_key(both, keys, [F.col(seq).desc(), F.col("_src").asc()]).drop("_src")
+    both = stored.withColumn("_stored", F.lit(1)).unionByName(incoming.withColumn("_stored", F.lit(0)))
+    return newest_per_key(both, keys, [seq, "_stored"]).drop("_stored")
 
 
 def upsert(
@@ -162,7 +158,7 @@ def upsert(
     are computed once and kept, spilling to disk, until the commit is
     published.
     """
-    incoming = newest_per_key(incoming, keys, [F.col(seq).desc()]).persist(StorageLevel.MEMORY_AND_DISK)
+    incoming = newest_per_key(incoming, keys, [seq]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _upsert(spark, incoming, root, keys, seq, partition_by)
     finally:
