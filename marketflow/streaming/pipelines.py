@@ -27,15 +27,40 @@ def _trigger(writer, trigger: dict | None):
 # ---- posts ingest -------------------------------------------------------------------
 
 
+def first_seen_rows(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Streaming aggregate of ``stream`` by ``keys`` that marks first sightings.
+
+    Each key keeps its smallest row (copies are equal, so any one stands for
+    all) and the first and last micro-batch time in which it was seen;
+    ``current_timestamp()`` is fixed per micro-batch.  In update mode a batch
+    emits the keys it saw, and a key is new in that batch exactly when both
+    times are equal.  The aggregate's partial step runs map-side, so copies
+    are collapsed before they are shuffled, and its state lives in the
+    checkpoint.
+    """
+    cols = [c for c in stream.columns if c not in keys]
+    marked = stream.withColumn("_batch", F.current_timestamp())
+    return marked.groupBy(*keys).agg(
+        F.min(F.struct(*cols)).alias("_row"),
+        F.min("_batch").alias("_first_batch"),
+        F.max("_batch").alias("_last_batch"),
+    )
+
+
+def new_in_batch(batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of an update-mode ``first_seen_rows`` batch whose keys are new."""
+    return batch.where(F.col("_first_batch") == F.col("_last_batch")).select(*keys, "_row.*")
+
+
 def start_posts_ingest(polls: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Continuous posts ingest over landed whole-poll files.
 
     Landed copies of a poll are dropped by streaming deduplication on
     (poll_id, hot_rank), whose state lives in the checkpoint, so a copy that
-    lands in a later batch, or after a restart, adds nothing.  Each batch
-    then picks the tracked top ten per poll and writes the raw log, the
-    time rejects and the posts rows, each to a folder of that batch written
-    at most once.
+    lands in a later batch, or after a restart, adds nothing.  A key's group
+    is one row per landing of its poll.  Each batch then picks the tracked
+    top ten per poll and writes the raw log, the time rejects and the posts
+    rows, each to a folder of that batch written at most once.
     """
     deduped = polls.dropDuplicates(["poll_id", "hot_rank"])
 
@@ -97,6 +122,7 @@ def start_messages_jdbc(
 
 
 DEDUP_OUTPUT = "partition int, offset bigint, timestamp timestamp, value binary"
+DEDUP_OUTPUT_COLUMNS = ["partition", "offset", "timestamp", "value"]
 
 
 def start_message_dedup(
@@ -104,29 +130,22 @@ def start_message_dedup(
 ) -> StreamingQuery:
     """Keep each distinct message value once: its earliest record.
 
-    A streaming aggregate keyed by value (JVM state in the checkpoint) keeps
-    the earliest (timestamp, partition, offset) and the first and last
-    micro-batch times in which the value was seen; ``current_timestamp()`` is
-    fixed per micro-batch.  In update mode a batch emits only the values it
-    saw, and a value is new exactly when its first and last batch times are
-    equal, so only new values are written, each to its batch's folder at most
-    once.  A value repeated in a later batch or after a restart is never
-    written again.
+    Keyed streaming state per value (``first_seen_rows``) keeps the earliest
+    (timestamp, partition, offset); only values first seen in a batch are
+    written, each to its batch's folder at most once, so a value repeated in
+    a later batch or after a restart is never written again.
     """
-    rows = records.where(F.col("topic") == topic).withColumn("_batch", F.current_timestamp())
-    per_value = rows.groupBy("value").agg(
-        F.min(F.struct("timestamp", "partition", "offset")).alias("first"),
-        F.min("_batch").alias("_first_batch"),
-        F.max("_batch").alias("_last_batch"),
-    )
+    rows = records.where(F.col("topic") == topic).select("timestamp", "partition", "offset", "value")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("_first_batch") == F.col("_last_batch")).select(
-            "first.partition", "first.offset", "first.timestamp", "value"
-        )
-        write_batch_once(new, table, batch_id)
+        write_batch_once(new_in_batch(batch, ["value"]).select(*DEDUP_OUTPUT_COLUMNS), table, batch_id)
 
-    writer = per_value.writeStream.outputMode("update").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    writer = (
+        first_seen_rows(rows, ["value"])
+        .writeStream.outputMode("update")
+        .foreachBatch(per_batch)
+        .option("checkpointLocation", checkpoint)
+    )
     return _trigger(writer, trigger).start()
 
 
