@@ -2,20 +2,15 @@
 
 The first ``<table>`` of each page is cut into rows and cells with JVM-side
 regular expressions; the column headed exactly 'Symbol' is located per page
-with ``array_position``.  Only decoding HTML entities in the extracted cells
-uses Python (``html.unescape``, Arrow-batched), because Spark has no built-in
-for it; it runs on one short string per listed symbol.
+with ``array_position``.  HTML entities in the extracted cells are decoded on
+the JVM too, by commons-text's ``StringEscapeUtils.unescapeHtml4`` (shipped
+with Spark) called through the ``reflect`` SQL function.
 """
 
 from __future__ import annotations
 
-import html as _html
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
 
 from marketflow.functions.columns import vendor_spelling
 from marketflow.operators.ordinals import with_global_index
@@ -30,10 +25,18 @@ _CELL = r"(?is)<t[hd]\b[^>]*>(.*?)(?:</t[hd]\s*>|(?=<t[hd]\b)|$)"
 _TAG = r"(?s)<[^>]*>"
 
 
-@pandas_udf(StringType())
-def unescape_text(s: pd.Series) -> pd.Series:
-    """HTML entities decoded and surrounding white space stripped."""
-    return s.map(lambda x: None if x is None else _html.unescape(x).strip())
+# White space that surrounds a cell's text: Unicode white space (no-break
+# spaces from &nbsp; included) and the ASCII separator controls.
+_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+
+
+def unescape_text(c: Column) -> Column:
+    """HTML entities decoded (HTML 4 names, numeric forms, and &apos;), edges trimmed."""
+    decoded = F.call_function(
+        "reflect", F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"),
+        F.regexp_replace(c, "&apos;", "'"),
+    )
+    return F.regexp_replace(decoded, _EDGE_SPACE, "")
 
 
 def pages_with_table(pages: DataFrame) -> DataFrame:
@@ -87,7 +90,7 @@ def page_symbols(pages: DataFrame) -> DataFrame:
         (F.row_number().over(w) - 1).cast("bigint").alias("row_pos"),
         F.regexp_replace(F.element_at("cells", F.col("sym_col").cast("int")), _TAG, "").alias("raw"),
     )
-    return raw.select("page_id", "fetched_at", "row_pos", F.coalesce(unescape_text("raw"), F.lit("")).alias("symbol"))
+    return raw.select("page_id", "fetched_at", "row_pos", F.coalesce(unescape_text(F.col("raw")), F.lit("")).alias("symbol"))
 
 
 def exclude(symbols: DataFrame, deny: list[str] = EXCLUDED_SYMBOLS) -> DataFrame:

@@ -18,6 +18,7 @@ PAGE = """<html><body><p>intro</p>
 <tr><td>Empty</td><td>  </td></tr>
 <tr><td>Again</td><td>AAA</td></tr>
 <tr><td>Dot</td><td>CCC.B</td></tr>
+<tr><td>Entities</td><td>&#68;D&apos;&nbsp;</td></tr>
 </table>
 <table><tr><th>Symbol</th></tr><tr><td>DECOY</td></tr></table></body></html>"""
 
@@ -34,14 +35,14 @@ def pages(extra=()):
 def test_universe_extraction(spark, scratch):
     land(scratch, "universe_pages", pages())
     all_rows = {(r.page_id, r.row_pos): r.symbol for r in jobs.universe_from_html(spark, scratch).collect()}
-    assert [all_rows[(2, i)] for i in range(6)] == ["AAA", "BRK.B", "X&Y", "", "AAA", "CCC.B"]
+    assert [all_rows[(2, i)] for i in range(7)] == ["AAA", "BRK.B", "X&Y", "", "AAA", "CCC.B", "DD'"]
     assert not any(p == 3 for p, _ in all_rows)
     u = [(r.pos, r.symbol) for r in sinks.universe_refresh(spark, scratch).orderBy("pos").collect()]
-    assert u == [(0, "AAA"), (1, "X&Y"), (2, "AAA"), (3, "CCC.B")]
+    assert u == [(0, "AAA"), (1, "X&Y"), (2, "AAA"), (3, "CCC.B"), (4, "DD'")]
     norm = [(r.pos, r.vendor_symbol) for r in jobs.symbol_normalize(spark, scratch).orderBy("pos").collect()]
-    assert norm[1] == (1, "BRK-B") and norm[5] == (5, "CCC-B") and len(norm) == 6
+    assert norm[1] == (1, "BRK-B") and norm[5] == (5, "CCC-B") and len(norm) == 7
     dim = jobs.ticker_dim_from_symbols(spark, scratch).collect()
-    assert sorted(r.symbol for r in dim) == ["AAA", "CCC.B", "X&Y"] and all(r.sector is None for r in dim)
+    assert sorted(r.symbol for r in dim) == ["AAA", "CCC.B", "DD'", "X&Y"] and all(r.sector is None for r in dim)
     ch = {(r.page_id, r.change, r.symbol) for r in jobs.universe_changes(spark, scratch).collect()}
     assert ch == {(2, "added", "CCC.B"), (2, "removed", "OLD")}
 
@@ -52,7 +53,7 @@ def test_universe_fallback(spark, scratch):
         {"seq": 1, "stock_id": "ZZZ", "date": "2024-01-02", "open": 1.0, "high": 1.0, "low": 1.0, "close": 1.0,
          "adj_close": 1.0, "volume": 1.0, "source": "daily", "landed_at": ts(2024, 1, 3)}])
     fresh = jobs.universe_fallback(spark, scratch, minimum=2).collect()
-    assert {r.source for r in fresh} == {"fresh"} and len(fresh) == 4
+    assert {r.source for r in fresh} == {"fresh"} and len(fresh) == 5
     stored = jobs.universe_fallback(spark, scratch, minimum=1).collect()
     assert [(r.source, r.pos, r.symbol) for r in stored] == [("stored", None, "ZZZ")]
 
