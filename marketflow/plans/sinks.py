@@ -6,10 +6,12 @@ table read back, so what is returned is what a reader of the store sees.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marketflow import schemas
 from marketflow.operators import analytics, bars, dimension, panels, posts, universe, vendor
@@ -22,6 +24,11 @@ from marketflow.sources import tables
 
 PRICE_KEYS = ["stock_id", "date"]
 
+# Stored price rows: the bar columns plus the merge sequence and the month partition.
+PRICES_STORED = StructType(
+    [*schemas.PRICES.fields, StructField("seq", LongType(), True), StructField("month", StringType(), True)]
+)
+
 
 def _write(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
@@ -55,8 +62,24 @@ def merge_prices(spark: SparkSession, valid: DataFrame, prices_root: str) -> Non
     store.upsert(spark, with_month(valid), prices_root, PRICE_KEYS, "seq", partition_by="month")
 
 
-def read_prices(spark: SparkSession, prices_root: str) -> DataFrame:
-    return store.read(spark, prices_root).select(*PRICE_COLUMNS)
+def read_prices(spark: SparkSession, prices_root: str, start=None, end=None) -> DataFrame:
+    """Stored prices; with ``start``/``end`` (dates, end excluded) only the
+    month partitions overlapping the range are read, and the date filter
+    itself is pushed into the Parquet scan."""
+    if start is None and end is None:
+        return store.read(spark, prices_root, schema=PRICES_STORED).select(*PRICE_COLUMNS)
+    lo = start.strftime("%Y-%m") if start is not None else None
+    hi = (end - dt.timedelta(days=1)).strftime("%Y-%m") if end is not None else None
+
+    def overlaps(month: str) -> bool:
+        return (lo is None or month >= lo) and (hi is None or month <= hi)
+
+    df = store.read(spark, prices_root, schema=PRICES_STORED, keep_partition=overlaps).select(*PRICE_COLUMNS)
+    if start is not None:
+        df = df.where(F.col("date") >= F.lit(start))
+    if end is not None:
+        df = df.where(F.col("date") < F.lit(end))
+    return df
 
 
 def prices_incremental_upsert(spark: SparkSession, root: str) -> DataFrame:

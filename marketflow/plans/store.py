@@ -74,9 +74,21 @@ def _publish(spark: SparkSession, root: str, number: int, parts: dict[str, str])
     )
 
 
-def read(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
-    """The table's current rows; an empty frame of ``schema`` when it has none."""
+def read(
+    spark: SparkSession,
+    root: str,
+    schema: StructType | None = None,
+    keep_partition=None,
+) -> DataFrame:
+    """The table's current rows; an empty frame of ``schema`` when it has none.
+
+    ``keep_partition`` (a predicate on the partition value as text) prunes
+    partitions before anything is listed or read.
+    """
     _, parts = _latest_commit(spark, root)
+    if keep_partition is not None:
+        prefix = PART_DIR + "="
+        parts = {k: v for k, v in parts.items() if keep_partition(k[len(prefix):] if k.startswith(prefix) else k)}
     folders = sorted(set(parts.values()))
     if not folders:
         if schema is None:

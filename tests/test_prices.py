@@ -52,9 +52,11 @@ def test_upsert_quarantines_and_replays_without_change(spark, scratch):
 
 def test_upsert_newest_seq_wins_across_loads(spark, scratch):
     out = run_dir(spark, "t-upsert-seq")
-    frame = lambda rows: spark.createDataFrame(
-        rows, "seq bigint, stock_id string, date date, open double, high double, low double, close double, volume bigint"
-    )
+    def frame(rows):
+        return spark.createDataFrame(
+            rows, "seq bigint, stock_id string, date date, open double, high double, low double, close double, volume bigint"
+        )
+
     d = dt.date(2024, 1, 2)
     sinks.merge_prices(spark, frame([(1, "AAA", d, 1.0, 1.0, 1.0, 10.0, 5)]), f"{out}/p")
     sinks.merge_prices(spark, frame([(3, "AAA", d, 1.0, 1.0, 1.0, 12.0, 5), (2, "AAA", d, 1.0, 1.0, 1.0, 11.0, 5)]), f"{out}/p")
@@ -186,3 +188,13 @@ def test_csv_exports_read_back_exactly(spark, scratch):
     assert empty.count() == 0
     files = [f.replace("file://", "") for f in empty.inputFiles()]
     assert [open(f).read() for f in files] == ["row_id,stock_id,date,open,high,low,close,volume\n"]
+
+
+def test_read_prices_prunes_months(spark, scratch):
+    land(scratch, "bar_feed", [bar(1, "AAA", "2024-01-31"), bar(2, "AAA", "2024-02-01"), bar(3, "AAA", "2024-03-05")])
+    out = run_dir(spark, "t-prune")
+    valid, _ = sinks.validate_feed(tables.bar_feed(spark, scratch))
+    sinks.merge_prices(spark, valid, f"{out}/p")
+    part = sinks.read_prices(spark, f"{out}/p", dt.date(2024, 2, 1), dt.date(2024, 3, 1))
+    assert [r.date for r in part.collect()] == [dt.date(2024, 2, 1)]
+    assert all("_part=2024-02" in f for f in part.inputFiles())
