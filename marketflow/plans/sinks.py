@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marketflow import schemas
+from marketflow.functions.columns import bar_date
 from marketflow.operators import analytics, bars, dimension, panels, posts, universe, vendor
 from marketflow.operators import messages as msg
 from marketflow.operators.ordinals import with_global_index, with_local_index
@@ -46,8 +47,8 @@ def validate_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     typed = bars.normalize_feed(feed)
     ok = F.col("date").isNotNull() & F.coalesce(F.col("stock_id") != "", F.lit(False))
     valid = typed.where(ok).select("seq", *PRICE_COLUMNS)
-    raw_ok = bars.bar_date("date").isNotNull() & F.coalesce(F.trim("stock_id") != "", F.lit(False))
-    reason = F.when(bars.bar_date("date").isNull(), F.lit("invalid_date")).otherwise(F.lit("empty_symbol"))
+    raw_ok = bar_date("date").isNotNull() & F.coalesce(F.trim("stock_id") != "", F.lit(False))
+    reason = F.when(bar_date("date").isNull(), F.lit("invalid_date")).otherwise(F.lit("empty_symbol"))
     quarantine = feed.where(~raw_ok).withColumn("reason", reason)
     return valid, quarantine
 
@@ -184,12 +185,19 @@ def symbol_csv_export(spark: SparkSession, root: str, ticker: str | None = None)
 
 
 def ingest_polls(spark: SparkSession, polls: DataFrame, out: str) -> None:
-    """One ingest of landed polls: raw log, rejects, and an append to the posts table."""
-    kept = posts.hot_top(polls)
-    export.append_csv(posts.raw_log_lines(kept), f"{out}/raw_log")
-    obs = posts.observations(kept)
-    posts.time_rejects(obs).write.mode("append").parquet(f"{out}/rejects")
-    posts.posts_table(obs).write.mode("append").parquet(f"{out}/posts")
+    """One ingest of landed polls: raw log, rejects, and an append to the posts table.
+
+    The kept top-ten rows feed all three writes, so they are computed once
+    and kept, spilling to disk, until the writes are done.
+    """
+    kept = posts.hot_top(polls).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        export.append_csv(posts.raw_log_lines(kept), f"{out}/raw_log")
+        obs = posts.observations(kept)
+        posts.time_rejects(obs).write.mode("append").parquet(f"{out}/rejects")
+        posts.posts_table(obs).write.mode("append").parquet(f"{out}/posts")
+    finally:
+        kept.unpersist()
 
 
 def posts_poll_ingest(spark: SparkSession, root: str) -> DataFrame:
