@@ -454,3 +454,11 @@ def price_direction_classifier(spark, root, split=CLASSIFIER_SPLIT) -> DataFrame
     counts = daily_mention_counts(spark, root)
     feats = models.direction_features(current(spark, root), counts)
     return models.direction_classifier(feats, split)
+
+
+def vendor_payload_rejects(spark, root) -> DataFrame:
+    return vendor.reject_counts(tables.vendor_payloads(spark, root))
+
+
+def intraday_session_gaps(spark, root) -> DataFrame:
+    return vendor.session_gaps(intraday(spark, root))

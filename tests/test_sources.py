@@ -183,3 +183,29 @@ def test_stable_keys_of_star_schema(spark, scratch):
     assert {r.stock_key for r in fact if r.stock_id == "AAA"} == {dim["AAA"].stock_key}
     again = {r.symbol: r.stock_key for r in jobs.dim_stocks_build(spark, scratch).collect()}
     assert again == {k: v.stock_key for k, v in dim.items()}
+
+
+def test_intraday_session_gaps_and_reject_counts(spark, scratch):
+    bar5 = {"1. open": "1", "2. high": "1", "3. low": "1", "4. close": "1", "5. volume": "1"}
+    minutes = [0, 5, 20, 25, 40]
+    series = {f"2024-01-02 10:{m:02d}:00": bar5 for m in minutes}
+    series["2024-01-03 09:30:00"] = bar5
+    series["2024-01-03 09:45:00"] = bar5
+    rows = [
+        {"payload_id": 1, "symbol": "aaa", "series": "intraday", "interval": "5min", "requested_at": ts(2024, 1, 4),
+         "payload": payload("Time Series (5min)", series)},
+        {"payload_id": 2, "symbol": "AAA", "series": "intraday", "interval": "5min", "requested_at": ts(2024, 1, 4),
+         "payload": json.dumps({"Note": "Thank you for using the service."})},
+        {"payload_id": 3, "symbol": "AAA", "series": "daily", "interval": None, "requested_at": ts(2024, 1, 4),
+         "payload": "{broken"},
+        {"payload_id": 4, "symbol": " aaa", "series": "daily", "interval": None, "requested_at": ts(2024, 1, 4, 23),
+         "payload": json.dumps({"Error Message": "Invalid API call."})},
+    ]
+    land(scratch, "vendor_payloads", rows)
+    gaps = sorted(r.slot_ts for r in jobs.intraday_session_gaps(spark, scratch).collect())
+    have = {dt.datetime(2024, 1, 2, 10, m) for m in minutes}
+    want = [dt.datetime(2024, 1, 2, 10, m) for m in range(0, 41, 5) if dt.datetime(2024, 1, 2, 10, m) not in have]
+    want += [dt.datetime(2024, 1, 3, 9, 35), dt.datetime(2024, 1, 3, 9, 40)]
+    assert gaps == want
+    counts = {(r.series, r.reason): r.n_payloads for r in jobs.vendor_payload_rejects(spark, scratch).collect()}
+    assert counts == {("intraday", "note"): 1, ("daily", "malformed"): 1, ("daily", "error_message"): 1}
