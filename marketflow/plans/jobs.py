@@ -331,7 +331,8 @@ def epoch_to_local_time(spark, root, zone: str = "UTC") -> DataFrame:
 
     ts = epoch_seconds(F.col("s.created_utc"))
     local = F.convert_timezone(F.lit("UTC"), F.lit(zone), ts.cast("timestamp_ntz"))
-    return latest.select("id", local.alias("local_time"))
+    # A zone ahead of UTC can carry the last instants of year 9999 past it.
+    return latest.select("id", F.when(F.year(local) <= 9999, local).alias("local_time"))
 
 
 def post_latest_observation(spark, root) -> DataFrame:

@@ -230,3 +230,9 @@ def test_correlation_matches_numpy(spark, scratch):
     assert set(got) == set(expect)
     for k, (n, c) in expect.items():
         assert got[k][0] == n and math.isclose(got[k][1], c, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_local_time_stays_within_year_9999(spark, scratch):
+    land(scratch, "post_polls", [poll_row(1, 1, "late", created=253402300799.0), poll_row(1, 2, "ok", created=0.0)])
+    got = {r.id: r.local_time for r in jobs.epoch_to_local_time(spark, scratch, "Asia/Tokyo").collect()}
+    assert got == {"late": None, "ok": dt.datetime(1970, 1, 1, 9, 0)}
