@@ -1,0 +1 @@
+"""Column expressions built from Spark built-ins (no Python per row)."""
