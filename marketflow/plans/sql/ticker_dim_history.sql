@@ -1,4 +1,4 @@
-SELECT symbol, valid_from, lead(valid_from) OVER (PARTITION BY symbol ORDER BY seq) AS valid_to,
+SELECT symbol, timezone('UTC', valid_from) AS valid_from, timezone('UTC', lead(valid_from) OVER (PARTITION BY symbol ORDER BY seq)) AS valid_to,
        lead(valid_from) OVER (PARTITION BY symbol ORDER BY seq) IS NULL AS is_current,
        company_name, established, sector, industry, exchange
 FROM (

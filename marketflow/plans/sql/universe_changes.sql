@@ -35,7 +35,7 @@ lists AS (
   SELECT * FROM (SELECT page_id, fetched_at, lag(page_id) OVER (ORDER BY fetched_at, page_id) AS prev_page FROM pg)
   WHERE prev_page IS NOT NULL
 )
-SELECT page_id, fetched_at, change, symbol FROM (
+SELECT page_id, timezone('UTC', fetched_at) AS fetched_at, change, symbol FROM (
   SELECT c.page_id, c.fetched_at, 'added' AS change, c.symbol FROM lists c JOIN seq s USING (page_id)
   WHERE NOT EXISTS (SELECT 1 FROM lists p WHERE p.page_id = s.prev_page AND p.symbol = c.symbol)
   UNION ALL
