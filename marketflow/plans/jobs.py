@@ -46,9 +46,14 @@ def first_symbol(spark: SparkSession, root: str) -> str:
 
 
 def bars_range_scan(spark, root, symbols=None, start=SCAN_START, end=SCAN_END) -> DataFrame:
-    b = current(spark, root)
-    wanted = bars.stored_symbols(b) if symbols is None else symbols
-    return bars.range_scan(b, wanted, start, end)
+    """Bars of ``symbols`` (default: every landed symbol) in [start, end).
+
+    The default list is the distinct landed symbols, a partial aggregate
+    over the feed; symbols whose rows all lack a valid date add no bars.
+    """
+    feed = tables.bar_feed(spark, root)
+    wanted = mentions.symbol_set(feed) if symbols is None else symbols
+    return bars.range_scan(bars.current_bars(feed), wanted, start, end)
 
 
 def prices_by_symbol(spark, root, ticker=None) -> DataFrame:
