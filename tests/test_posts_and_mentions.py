@@ -236,3 +236,11 @@ def test_local_time_stays_within_year_9999(spark, scratch):
     land(scratch, "post_polls", [poll_row(1, 1, "late", created=253402300799.0), poll_row(1, 2, "ok", created=0.0)])
     got = {r.id: r.local_time for r in jobs.epoch_to_local_time(spark, scratch, "Asia/Tokyo").collect()}
     assert got == {"late": None, "ok": dt.datetime(1970, 1, 1, 9, 0)}
+
+
+def test_raw_log_has_a_header_in_every_file(spark, scratch):
+    land(scratch, "post_polls", polls())
+    log = sinks.posts_raw_csv_log(spark, scratch)
+    header = "title,url,subreddit,score,num_comments,ups,id,date_created_utc,downvotes"
+    for f in log.inputFiles():
+        assert open(f.replace("file://", "")).readline().strip() == header

@@ -198,3 +198,24 @@ def test_read_prices_prunes_months(spark, scratch):
     part = sinks.read_prices(spark, f"{out}/p", dt.date(2024, 2, 1), dt.date(2024, 3, 1))
     assert [r.date for r in part.collect()] == [dt.date(2024, 2, 1)]
     assert all("_part=2024-02" in f for f in part.inputFiles())
+
+
+def test_export_layouts(spark, scratch):
+    import csv
+    import io
+
+    land(scratch, "bar_feed", feed_rows())
+    per = sinks.per_symbol_csv_export(spark, scratch)
+    files = [f.replace("file://", "") for f in per.inputFiles()]
+    folders = {f.rsplit("/", 2)[-2] for f in files}
+    # The empty symbol of a whitespace-only landing gets Spark's default partition folder.
+    assert folders == {"symbol=AAA", "symbol=BBB", "symbol=__HIVE_DEFAULT_PARTITION__"}
+    for f in files:
+        rows = list(csv.DictReader(io.StringIO(open(f).read())))
+        assert rows and set(rows[0]) == {"index", "stock_id", "date", "open", "high", "low", "close", "volume"}
+        assert [r["date"] for r in rows] == sorted(r["date"] for r in rows)
+    whole = sinks.prices_csv_export(spark, scratch)
+    lines = []
+    for f in sorted(f.replace("file://", "") for f in whole.inputFiles()):
+        lines += [(r["date"], r["stock_id"]) for r in csv.DictReader(io.StringIO(open(f).read()))]
+    assert lines == sorted(lines)
