@@ -83,10 +83,25 @@ def read_prices(spark: SparkSession, prices_root: str, start=None, end=None) ->
     return df
 
 
+def seq_midpoint(df: DataFrame, seq: str = "seq") -> int | None:
+    """An approximate median of the arrival sequence (one number to the driver)."""
+    q = df.approxQuantile(seq, [0.5], 0.01)
+    return int(q[0]) if q else None
+
+
 def prices_incremental_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the landed feed and merge it into a fresh prices table in arrival order.
+
+    The rows landed up to the median ``seq`` are merged first; then the whole
+    feed is merged, which brings the newer rows and replays the ones already
+    merged.  The result equals a single merge of everything.
+    """
     out = run_dir(spark, "prices-upsert")
     valid, quarantine = validate_feed(tables.bar_feed(spark, root))
     quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    mid = seq_midpoint(valid)
+    if mid is not None:
+        merge_prices(spark, valid.where(F.col("seq") <= mid), f"{out}/prices")
     merge_prices(spark, valid, f"{out}/prices")
     return read_prices(spark, f"{out}/prices")
 
@@ -122,8 +137,13 @@ def merge_dimension(spark: SparkSession, updates: DataFrame, dim_root: str) -> N
 
 
 def ticker_dim_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge change records into a fresh dimension in arrival order, as the prices load does."""
     out = run_dir(spark, "ticker-dim")
-    merge_dimension(spark, tables.ticker_updates(spark, root), f"{out}/ticker_dim")
+    updates = tables.ticker_updates(spark, root)
+    mid = seq_midpoint(updates)
+    if mid is not None:
+        merge_dimension(spark, updates.where(F.col("seq") <= mid), f"{out}/ticker_dim")
+    merge_dimension(spark, updates, f"{out}/ticker_dim")
     return store.read(spark, f"{out}/ticker_dim").select("symbol", *DIM_ATTRIBUTES)
 
 
