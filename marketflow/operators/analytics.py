@@ -94,32 +94,35 @@ def symbol_gap_audit(bars: DataFrame) -> DataFrame:
 def forward_filled_closes(bars: DataFrame) -> DataFrame:
     """Close on every market day of each symbol's span, carrying the last known close.
 
-    ``filled`` is true where the day has no own non-null close and an earlier
-    one was carried over.
+    One window pass per symbol: each bar yields its own day plus the calendar
+    days up to its next bar, and a single equi-join with the (small,
+    run-time broadcast) market-day set keeps the market days.  ``filled`` is
+    true where the day has no own non-null close and an earlier one was
+    carried over.
     """
-    carried = F.last("close", ignorenulls=True).over(
-        _by_symbol().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = _by_symbol()
+    carry = F.last("close", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    nxt = F.lead("date").over(w)
+    r = bars.select("stock_id", "date", F.col("close").alias("own"), carry.alias("carry"), nxt.alias("_next"))
+    gap_days = F.when(
+        F.datediff("_next", "date") > 1, F.sequence(F.date_add("date", 1), F.date_sub("_next", 1))
+    ).otherwise(F.array().cast("array<date>"))
+    days = F.concat(
+        F.array(F.struct(F.col("date").alias("day"), F.lit(False).alias("gap"))),
+        F.transform(gap_days, lambda d: F.struct(d.alias("day"), F.lit(True).alias("gap"))),
     )
-    own = bars.select("stock_id", "date", F.col("close").alias("own_close"), carried.alias("carry"))
-    present = own.select(
-        "stock_id",
-        "date",
-        F.coalesce("own_close", "carry").alias("close"),
-        (F.col("own_close").isNull() & F.col("carry").isNotNull()).alias("filled"),
-    )
-    nxt = F.lead("date").over(_by_symbol())
-    gaps = own.select("stock_id", "date", "carry", nxt.alias("_next")).where(
-        F.datediff("_next", "date") > 1
+    rows = r.select("stock_id", "own", "carry", F.explode(days).alias("_d")).select(
+        "stock_id", F.col("_d.day").alias("date"), F.col("_d.gap").alias("gap"), "own", "carry"
     )
-    gap_days = gaps.select(
+    kept = rows.join(market_days(bars), F.col("date") == F.col("market_day"))
+    return kept.select(
         "stock_id",
-        "carry",
-        F.explode(F.sequence(F.date_add("date", 1), F.date_sub("_next", 1))).alias("date"),
-    ).join(market_days(bars), F.col("date") == F.col("market_day"))
-    filled = gap_days.select(
-        "stock_id", "date", F.col("carry").alias("close"), F.col("carry").isNotNull().alias("filled")
+        "date",
+        F.when(F.col("gap"), F.col("carry")).otherwise(F.coalesce("own", "carry")).alias("close"),
+        F.when(F.col("gap"), F.col("carry").isNotNull())
+        .otherwise(F.col("own").isNull() & F.col("carry").isNotNull())
+        .alias("filled"),
     )
-    return present.unionByName(filled)
 
 
 def stale_symbols(bars: DataFrame, min_days_behind: int = 5) -> DataFrame:
