@@ -236,14 +236,31 @@ def posts_raw_csv_log(spark: SparkSession, root: str) -> DataFrame:
     return export.read_csv(spark, f"{out}/raw_log", LOG_SCHEMA)
 
 
+def publish_to_kafka(msgs: DataFrame, servers: str) -> None:
+    """Send keyless messages (``topic``, ``value``) to a broker (needs the Kafka connector)."""
+    msgs.select("topic", F.col("value").cast("binary").alias("value")).write.format("kafka").option(
+        "kafka.bootstrap.servers", servers
+    ).save()
+
+
 def posts_publish_json(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every post observation as a keyless JSON message.
+
+    Messages land as a text folder per topic (one JSON object per line, the
+    file form of a topic) and as keyless records with the observation's
+    keys; the records are read back.
+    """
     out = run_dir(spark, "posts-publish")
     obs = posts.posts_table(posts.observations(posts.hot_top(tables.post_polls(spark, root))))
-    msgs = posts.publish_messages(obs)
-    record = msgs.select(
-        "poll_id", "id", "topic", F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value")
-    )
-    record.write.mode("errorifexists").partitionBy("topic").parquet(f"{out}/topics")
+    msgs = posts.publish_messages(obs).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        msgs.select("topic", "value").write.mode("errorifexists").partitionBy("topic").text(f"{out}/topic_text")
+        record = msgs.select(
+            "poll_id", "id", "topic", F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value")
+        )
+        record.write.mode("errorifexists").partitionBy("topic").parquet(f"{out}/topics")
+    finally:
+        msgs.unpersist()
     back = spark.read.parquet(f"{out}/topics")
     return back.select("poll_id", "id", "topic", F.col("value").cast("string").alias("value"))
 
