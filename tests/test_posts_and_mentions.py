@@ -244,3 +244,18 @@ def test_raw_log_has_a_header_in_every_file(spark, scratch):
     header = "title,url,subreddit,score,num_comments,ups,id,date_created_utc,downvotes"
     for f in log.inputFiles():
         assert open(f.replace("file://", "")).readline().strip() == header
+
+
+def test_published_text_topic_matches_records(spark, scratch):
+    import glob
+    import os
+
+    land(scratch, "post_polls", polls())
+    records = sinks.posts_publish_json(spark, scratch)
+    run = os.path.dirname(os.path.dirname(os.path.dirname(records.inputFiles()[0].replace("file://", ""))))
+    lines = []
+    for f in glob.glob(f"{run}/topic_text/topic=reddit-stream/*.txt"):
+        lines += [json.loads(x) for x in open(f).read().splitlines() if x]
+    assert sorted(json.dumps(x, sort_keys=True) for x in lines) == sorted(
+        json.dumps(json.loads(r.value), sort_keys=True) for r in records.collect()
+    )
