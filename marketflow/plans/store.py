@@ -21,12 +21,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketflow.operators.bars import newest_per_key
+from marketflow.plans import files
 
 COMMITS = "_commits"
 PART_DIR = "_part"
@@ -36,42 +36,25 @@ def _root(root: str) -> str:
     return root.rstrip("/")
 
 
-def _list_files(spark: SparkSession, folder: str) -> list[str]:
-    try:
-        rows = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .load(folder)
-            .select("path")
-            .collect()
-        )
-    except AnalysisException:
-        return []
-    return sorted(r.path for r in rows)
-
-
 def _latest_commit(spark: SparkSession, root: str) -> tuple[int, dict[str, str]]:
     """Number and content (partition value -> folder) of the newest manifest."""
-    files = [p for p in _list_files(spark, f"{_root(root)}/{COMMITS}") if p.endswith(".txt")]
-    if not files:
+    names = [p for p in files.list_files(spark, f"{_root(root)}/{COMMITS}") if p.endswith(".txt")]
+    if not names:
         return 0, {}
-    newest = max(files, key=lambda p: p.rsplit("/", 2)[-2])
-    number = int(newest.rsplit("/", 2)[-2].split("-")[0])
-    lines = spark.read.text(newest).collect()
+    newest = max(names, key=lambda p: p.rsplit("/", 1)[-1])
+    number = int(newest.rsplit("/", 1)[-1].split("-")[0])
     parts = {}
-    for r in lines:
-        if "\t" in r.value:
-            k, v = r.value.split("\t", 1)
+    for line in files.read_text(spark, newest).splitlines():
+        if "\t" in line:
+            k, v = line.split("\t", 1)
             parts[k] = v
     return number, parts
 
 
 def _publish(spark: SparkSession, root: str, number: int, parts: dict[str, str]) -> None:
-    lines = [(f"{k}\t{v}",) for k, v in sorted(parts.items())] or [("",)]
-    name = f"{number:010d}-{uuid.uuid4().hex[:8]}"
-    spark.createDataFrame(lines, "value string").coalesce(1).write.mode("errorifexists").text(
-        f"{_root(root)}/{COMMITS}/{name}"
-    )
+    text = "".join(f"{k}\t{v}\n" for k, v in sorted(parts.items()))
+    name = f"{number:010d}-{uuid.uuid4().hex[:8]}.txt"
+    files.write_text_atomically(spark, f"{_root(root)}/{COMMITS}/{name}", text)
 
 
 def read(
@@ -126,7 +109,7 @@ def _write_parts(
         .parquet(folder)
     )
     parts = {}
-    for path in _list_files(spark, folder):
+    for path in files.list_files(spark, folder):
         seg = [s for s in path.split("/") if s.startswith(PART_DIR + "=")]
         if seg:
             parts[seg[-1]] = f"{folder}/{seg[-1]}"

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from marketflow.plans import files
 from marketflow.session import use_utc
 
 
@@ -47,13 +48,6 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, starting: str =
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch-{batch_id:012d}"
 
@@ -61,7 +55,7 @@ def batch_folder(root: str, batch_id: int) -> str:
 def write_batch_once(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet", **options) -> None:
     """Write one micro-batch's rows to its own folder, at most once."""
     path = batch_folder(root, batch_id)
-    if _exists(df.sparkSession, f"{path}/_SUCCESS"):
+    if files.exists(df.sparkSession, f"{path}/_SUCCESS"):
         return
     df.write.mode("append").format(fmt).options(**options).save(path)
 
