@@ -158,7 +158,7 @@ def direction_classifier(features: DataFrame, split_date) -> DataFrame:
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
             StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01),
         ]
     )
     model = pipe.fit(train)
