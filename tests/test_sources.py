@@ -109,7 +109,8 @@ def test_vendor_payloads(spark, scratch):
     day = {"1. open": "10.0", "2. high": "12.0", "3. low": "9.0", "4. close": "11.0", "5. volume": "100"}
     rows = [
         {"payload_id": 1, "symbol": " aaa", "series": "daily", "interval": None, "requested_at": ts(2024, 1, 5),
-         "payload": payload("Time Series (Daily)", {"2024-01-02": day, "2024-01-03": {**day, "4. close": "None", "5. volume": ""}, "bad": day})},
+         "payload": payload("Time Series (Daily)", {"2024-01-02": day, "2024-01-03": {**day, "4. close": "None", "5. volume": ""},
+                                                    "bad": day, "2024-01-04": "not a bar"})},
         {"payload_id": 2, "symbol": "AAA", "series": "daily", "interval": None, "requested_at": ts(2024, 1, 6),
          "payload": payload("Time Series (Daily)", {"2024-01-02": {**day, "4. close": "11.5"}})},
         {"payload_id": 3, "symbol": "AAA", "series": "daily", "interval": None, "requested_at": ts(2024, 1, 7),
@@ -124,7 +125,8 @@ def test_vendor_payloads(spark, scratch):
     daily = {(r.stock_id, r.date): r for r in sinks.vendor_daily_load(spark, scratch).collect()}
     assert daily[("AAA", dt.date(2024, 1, 2))].close == 11.5 and daily[("AAA", dt.date(2024, 1, 2))].payload_id == 2
     assert daily[("AAA", dt.date(2024, 1, 3))].close is None and daily[("AAA", dt.date(2024, 1, 3))].volume is None
-    assert len(daily) == 2
+    assert daily[("AAA", dt.date(2024, 1, 4))].open is None and daily[("AAA", dt.date(2024, 1, 4))].payload_id == 1
+    assert len(daily) == 3
     intra = {r.bar_ts: r for r in sinks.vendor_intraday_load(spark, scratch).collect()}
     assert intra[dt.datetime(2024, 1, 3)].open is None and len(intra) == 3
     on = jobs.intraday_on_date(spark, scratch, dt.date(2024, 1, 2)).collect()
@@ -135,7 +137,7 @@ def test_vendor_payloads(spark, scratch):
     assert math.isclose(v[dt.date(2024, 1, 2)], 11.0)
     land(scratch, "bar_feed", [])
     union = jobs.prices_union_all(spark, scratch).collect()
-    assert sum(1 for r in union if r.source == "vendor") == 3
+    assert sum(1 for r in union if r.source == "vendor") == 4
 
 
 def test_dimension_upsert_history_and_lookup(spark, scratch):
