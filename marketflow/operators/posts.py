@@ -134,14 +134,26 @@ def latest_observation(polls: DataFrame) -> DataFrame:
 
 
 def lifecycle(polls: DataFrame) -> DataFrame:
-    """First and last sighting, polls, best rank and peak score of each post."""
-    return polls.groupBy("id").agg(
-        F.min("polled_at").alias("first_seen"),
-        F.max("polled_at").alias("last_seen"),
-        F.count_distinct("poll_id").alias("n_polls"),
-        F.min("hot_rank").alias("best_rank"),
+    """First and last sighting, polls, best rank and peak score of each post.
+
+    Two plain aggregation levels, per (post, poll) and then per post, in
+    place of two distinct counts (which Spark would run by doubling every
+    row).  Both levels combine map-side, so even the pinned post reaches
+    the final step as one row per task.
+    """
+    per_poll = polls.groupBy("id", "poll_id").agg(
+        F.min("polled_at").alias("first"),
+        F.max("polled_at").alias("last"),
+        F.min("hot_rank").alias("rank"),
+        F.max("score").alias("score"),
+    )
+    return per_poll.groupBy("id").agg(
+        F.min("first").alias("first_seen"),
+        F.max("last").alias("last_seen"),
+        F.count(F.lit(1)).alias("n_polls"),
+        F.min("rank").alias("best_rank"),
         F.max("score").alias("peak_score"),
-        F.count_distinct(F.when(F.col("hot_rank") <= 10, F.col("poll_id"))).alias("top10_polls"),
+        F.count_if(F.col("rank") <= 10).alias("top10_polls"),
     )
 
 
