@@ -123,6 +123,9 @@ def warehouse_full_refresh(spark: SparkSession, root: str) -> DataFrame:
         store.replace(spark, with_month(long), f"{out}/prices", partition_by="month", keys=PRICE_KEYS)
         complete = long.select(F.col("stock_id").alias("symbol"))
         store.replace(spark, universe.bare_dimension_rows(complete), f"{out}/ticker_dim", keys=["symbol"])
+        # The posts table is created (empty, typed) only when missing; an
+        # existing one is left exactly as it is.
+        spark.createDataFrame([], schemas.POSTS).write.mode("ignore").parquet(f"{out}/posts")
     finally:
         long.unpersist()
     return read_prices(spark, f"{out}/prices")
