@@ -7,6 +7,7 @@ table read back, so what is returned is what a reader of the store sees.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -89,6 +90,17 @@ def seq_midpoint(df: DataFrame, seq: str = "seq") -> int | None:
     return int(q[0]) if q else None
 
 
+def load_prices(spark: SparkSession, root: str, warehouse: str) -> None:
+    """Validate the landed feed of ``root`` and merge it into ``warehouse``'s prices.
+
+    Invalid rows land in ``warehouse/quarantine`` (one folder per load);
+    valid rows are merged into ``warehouse/prices`` (newest ``seq`` wins).
+    """
+    valid, quarantine = validate_feed(tables.bar_feed(spark, root))
+    quarantine.write.mode("errorifexists").parquet(f"{warehouse}/quarantine/{uuid.uuid4().hex}")
+    merge_prices(spark, valid, f"{warehouse}/prices")
+
+
 def prices_incremental_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Validate the landed feed and merge it into a fresh prices table in arrival order.
 
@@ -106,28 +118,35 @@ def prices_incremental_upsert(spark: SparkSession, root: str) -> DataFrame:
     return read_prices(spark, f"{out}/prices")
 
 
-def warehouse_full_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Replace prices with the latest wide download; rewrite the dimension.
+def refresh_warehouse(spark: SparkSession, root: str, warehouse: str) -> None:
+    """Replace ``warehouse``'s prices with the latest wide download of ``root``.
 
-    The new prices are written completely before the table pointer moves,
-    so a failure leaves the old prices readable.  The posts table is not
-    touched.
+    The new prices are written completely before the table's manifest moves,
+    so a failure leaves the old prices readable.  Incomplete requested
+    symbols go to rejects, the ticker dimension is rewritten with one bare
+    row per complete symbol, and the posts table is only created when
+    missing, never changed.
     """
-    out = run_dir(spark, "full-refresh")
     latest = panels.latest_download(tables.read_panels(spark, root))
     # One download (its requested symbols times its days) feeds the rejects,
     # the prices and the dimension: reshaped once and kept for the three.
     long = panels.unpivot(latest).select(*PRICE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        panels.missing_symbols(latest).write.mode("errorifexists").parquet(f"{out}/rejects")
-        store.replace(spark, with_month(long), f"{out}/prices", partition_by="month", keys=PRICE_KEYS)
+        panels.missing_symbols(latest).write.mode("errorifexists").parquet(
+            f"{warehouse}/rejects/{uuid.uuid4().hex}"
+        )
+        store.replace(spark, with_month(long), f"{warehouse}/prices", partition_by="month", keys=PRICE_KEYS)
         complete = long.select(F.col("stock_id").alias("symbol"))
-        store.replace(spark, universe.bare_dimension_rows(complete), f"{out}/ticker_dim", keys=["symbol"])
-        # The posts table is created (empty, typed) only when missing; an
-        # existing one is left exactly as it is.
-        spark.createDataFrame([], schemas.POSTS).write.mode("ignore").parquet(f"{out}/posts")
+        store.replace(spark, universe.bare_dimension_rows(complete), f"{warehouse}/ticker_dim", keys=["symbol"])
+        spark.createDataFrame([], schemas.POSTS).write.mode("ignore").parquet(f"{warehouse}/posts")
     finally:
         long.unpersist()
+
+
+def warehouse_full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The full refresh into a fresh warehouse folder, returning the new prices."""
+    out = run_dir(spark, "full-refresh")
+    refresh_warehouse(spark, root, out)
     return read_prices(spark, f"{out}/prices")
 
 
@@ -139,6 +158,11 @@ def merge_dimension(spark: SparkSession, updates: DataFrame, dim_root: str) -> N
     store.upsert(spark, keyed, dim_root, ["symbol"], "seq")
 
 
+def load_ticker_updates(spark: SparkSession, root: str, warehouse: str) -> None:
+    """Merge the ticker change records of ``root`` into ``warehouse``'s dimension."""
+    merge_dimension(spark, tables.ticker_updates(spark, root), f"{warehouse}/ticker_dim")
+
+
 def ticker_dim_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge change records into a fresh dimension in arrival order, as the prices load does."""
     out = run_dir(spark, "ticker-dim")

@@ -219,3 +219,13 @@ def test_export_layouts(spark, scratch):
     for f in sorted(f.replace("file://", "") for f in whole.inputFiles()):
         lines += [(r["date"], r["stock_id"]) for r in csv.DictReader(io.StringIO(open(f).read()))]
     assert lines == sorted(lines)
+
+
+def test_loads_into_a_named_warehouse(spark, scratch):
+    land(scratch, "bar_feed", feed_rows())
+    warehouse = run_dir(spark, "t-warehouse")
+    sinks.load_prices(spark, scratch, warehouse)
+    first = sorted(map(tuple, sinks.read_prices(spark, f"{warehouse}/prices").collect()), key=str)
+    sinks.load_prices(spark, scratch, warehouse)  # the same landing again
+    assert sorted(map(tuple, sinks.read_prices(spark, f"{warehouse}/prices").collect()), key=str) == first
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{warehouse}/quarantine").count() == 8
