@@ -14,7 +14,20 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.operators import analytics, bars, dimension, mentions, panels, posts, universe, vendor
+from marketflow.functions.columns import epoch_seconds
+from marketflow.operators import (
+    analytics,
+    bars,
+    correlation,
+    dimension,
+    mentions,
+    models,
+    panels,
+    posts,
+    sketches,
+    universe,
+    vendor,
+)
 from marketflow.operators import messages as msg
 from marketflow.operators.ordinals import with_global_index, with_local_index
 from marketflow.schemas import PRICE_COLUMNS
@@ -332,8 +345,6 @@ def epoch_to_local_time(spark, root, zone: str = "UTC") -> DataFrame:
     latest = tables.post_polls(spark, root).groupBy("id").agg(
         F.max(F.struct("poll_id", (-F.col("hot_rank")).alias("r"), "created_utc")).alias("s")
     )
-    from marketflow.functions.columns import epoch_seconds
-
     ts = epoch_seconds(F.col("s.created_utc"))
     local = F.convert_timezone(F.lit("UTC"), F.lit(zone), ts.cast("timestamp_ntz"))
     # A zone ahead of UTC can carry the last instants of year 9999 past it.
@@ -404,7 +415,6 @@ def mentions_vs_returns(spark, root) -> DataFrame:
 
 
 def approx_top_mentioned(spark, root, share: float = 0.01) -> DataFrame:
-    from marketflow.operators import sketches
 
     latest = _latest_posts(spark, root).withColumn("month", F.date_format("last_polled_at", "yyyy-MM"))
     m = mentions.mentions(latest, _symbols(spark, root), keep=["month"])
@@ -412,13 +422,11 @@ def approx_top_mentioned(spark, root, share: float = 0.01) -> DataFrame:
 
 
 def approx_return_quantiles(spark, root) -> DataFrame:
-    from marketflow.operators import sketches
 
     return sketches.return_quantiles(bars.with_returns(current(spark, root)))
 
 
 def return_correlation_pairs(spark, root, min_common: int = 60) -> DataFrame:
-    from marketflow.operators import correlation
 
     return correlation.pairwise(bars.with_returns(current(spark, root)), min_common)
 
@@ -441,13 +449,11 @@ CLASSIFIER_SPLIT = _dt.date(2024, 7, 1)
 
 
 def mention_sentiment_daily(spark, root) -> DataFrame:
-    from marketflow.operators import models
 
     return models.mention_sentiment(_mention_days(spark, root), _latest_posts(spark, root))
 
 
 def next_day_close_forecast(spark, root) -> DataFrame:
-    from marketflow.operators import models
 
     feed = tables.bar_feed(spark, root)
     as_of = feed.agg(F.max("landed_at")).first()[0]
@@ -455,7 +461,6 @@ def next_day_close_forecast(spark, root) -> DataFrame:
 
 
 def price_direction_classifier(spark, root, split=CLASSIFIER_SPLIT) -> DataFrame:
-    from marketflow.operators import models
 
     counts = daily_mention_counts(spark, root)
     feats = models.direction_features(current(spark, root), counts)
