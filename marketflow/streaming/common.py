@@ -48,6 +48,25 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, starting: str =
     )
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+IN_MEMORY_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+CHANGELOG_CONF = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    The default provider holds every key in executor heap; deduplication
+    state grows with the stream, so it must be able to spill to local disk.
+    A checkpoint records its provider, so a restarted query keeps its own.
+    """
+    if spark.conf.get(STATE_STORE_CONF, IN_MEMORY_STATE_STORE) == IN_MEMORY_STATE_STORE:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+        # Commit each batch as a change log rather than a full snapshot.
+        spark.conf.set(CHANGELOG_CONF, "true")
+
+
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch-{batch_id:012d}"
 

@@ -17,7 +17,7 @@ from marketflow.operators import messages as msg
 from marketflow.operators import posts
 from marketflow.plans import export, sinks, store
 from marketflow.schemas import POST_MESSAGE_FIELDS
-from marketflow.streaming.common import write_batch_once
+from marketflow.streaming.common import use_disk_backed_state, write_batch_once
 
 
 def _trigger(writer, trigger: dict | None):
@@ -62,6 +62,7 @@ def start_posts_ingest(polls: DataFrame, out: str, checkpoint: str, trigger: dic
     top ten per poll and writes the raw log, the time rejects and the posts
     rows, each to a folder of that batch written at most once.
     """
+    use_disk_backed_state(polls.sparkSession)
     deduped = polls.dropDuplicates(["poll_id", "hot_rank"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -135,6 +136,7 @@ def start_message_dedup(
     written, each to its batch's folder at most once, so a value repeated in
     a later batch or after a restart is never written again.
     """
+    use_disk_backed_state(records.sparkSession)
     rows = records.where(F.col("topic") == topic).select("timestamp", "partition", "offset", "value")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -159,6 +161,7 @@ def start_hourly_counts(
     result as a new version of ``table_root``.  The state is one entry per
     hour and community.
     """
+    use_disk_backed_state(records.sparkSession)
     ev = msg.event_time(records, topic).where(F.col("event_time").isNotNull() & F.col("subreddit").isNotNull())
     counts = ev.groupBy(F.window("event_time", "1 hour"), F.lower("subreddit").alias("subreddit")).agg(
         F.count(F.lit(1)).alias("n_messages"), F.collect_set("id").alias("_ids")
