@@ -273,22 +273,21 @@ def publish_to_kafka(msgs: DataFrame, servers: str) -> None:
 def posts_publish_json(spark: SparkSession, root: str) -> DataFrame:
     """Publish every post observation as a keyless JSON message.
 
-    Messages land as a text folder per topic (one JSON object per line, the
-    file form of a topic) and as keyless records with the observation's
-    keys; the records are read back.
+    Messages are written once as keyless records with the observation's
+    keys; the text folder per topic (one JSON object per line, the file form
+    of a topic) is then produced from those written records, so the
+    messages are neither computed twice nor held in memory.
     """
     out = run_dir(spark, "posts-publish")
     obs = posts.posts_table(posts.observations(posts.hot_top(tables.post_polls(spark, root))))
-    msgs = posts.publish_messages(obs).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        msgs.select("topic", "value").write.mode("errorifexists").partitionBy("topic").text(f"{out}/topic_text")
-        record = msgs.select(
-            "poll_id", "id", "topic", F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value")
-        )
-        record.write.mode("errorifexists").partitionBy("topic").parquet(f"{out}/topics")
-    finally:
-        msgs.unpersist()
+    record = posts.publish_messages(obs).select(
+        "poll_id", "id", "topic", F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value")
+    )
+    record.write.mode("errorifexists").partitionBy("topic").parquet(f"{out}/topics")
     back = spark.read.parquet(f"{out}/topics")
+    back.select("topic", F.col("value").cast("string").alias("value")).write.mode("errorifexists").partitionBy(
+        "topic"
+    ).text(f"{out}/topic_text")
     return back.select("poll_id", "id", "topic", F.col("value").cast("string").alias("value"))
 
 
