@@ -109,3 +109,20 @@ def test_message_streams_restart(spark, scratch):
         F.count(F.lit(1)).alias("n"), F.count_distinct("id").alias("d"))
     assert hourly == {(r.h, r.s): (r.n, r.d) for r in want.collect()}
     stop(None)
+
+
+def test_state_store_choice_is_respected(spark):
+    from marketflow.streaming import common
+
+    key = common.STATE_STORE_CONF
+    before = spark.conf.get(key, common.IN_MEMORY_STATE_STORE)
+    try:
+        spark.conf.set(key, common.IN_MEMORY_STATE_STORE)
+        common.use_disk_backed_state(spark)
+        assert spark.conf.get(key) == common.ROCKSDB_STATE_STORE
+        custom = "org.example.MyStateStoreProvider"  # a made-up provider name for the test
+        spark.conf.set(key, custom)
+        common.use_disk_backed_state(spark)
+        assert spark.conf.get(key) == custom
+    finally:
+        spark.conf.set(key, before)
