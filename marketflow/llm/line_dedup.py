@@ -42,25 +42,25 @@ def repeated_windows(docs: DataFrame, size: int = 3) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, size: int = 3) -> DataFrame:
     """``docs`` with the lines of repeated windows taken out of ``text``.
 
-    Returns ``doc_id``, ``text``, ``n_lines`` (before) and ``n_removed`` for
-    every input row.  A text shorter than a window, a null text (0 lines) and a
-    row without ``doc_id`` stay as they are.  Rows that share a ``doc_id``
-    count as one place, so repeated rows do not remove each other.
+    Every input row comes back with its columns, and with ``n_lines`` (before)
+    and ``n_removed``, which replace columns of those names.  A text shorter
+    than a window, a null text (0 lines) and a row without ``doc_id`` stay as
+    they are.  Rows that share a ``doc_id`` count as one place, so repeated
+    rows do not remove each other.
     """
     starts = repeated_windows(docs, size).groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+    lines = F.split("row.text", "\n")
     covered = F.flatten(F.transform("starts", lambda s: F.sequence(s, s + size - 1)))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), covered)
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered)
+    rebuilt = F.array_join(F.transform("kept", lambda i: F.get("lines", i)), "\n")
+    others = {name: F.col(f"row.`{name}`") for name in docs.columns if name not in ("n_lines", "n_removed")}
     return (
-        docs.select("doc_id", "text")
+        docs.select("doc_id", F.struct("*").alias("row"))
         .join(starts, "doc_id", "left")
-        .withColumn("lines", F.when(F.col("text").isNotNull(), F.split("text", "\n")))
-        .withColumn("kept", F.when(F.col("starts").isNotNull(), kept))
+        .select("row", lines.alias("lines"), F.when(F.col("starts").isNotNull(), kept).alias("kept"))
         .select(
-            "doc_id",
-            F.when(F.col("kept").isNull(), F.col("text"))
-            .otherwise(F.array_join(F.transform("kept", lambda i: F.get("lines", i)), "\n"))
-            .alias("text"),
+            *(column.alias(name) for name, column in (others | {"text": F.coalesce(rebuilt, "row.text")}).items()),
             F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"),
-            F.when(F.col("kept").isNull(), 0).otherwise(F.size("lines") - F.size("kept")).alias("n_removed"),
+            F.coalesce(F.size("lines") - F.size("kept"), F.lit(0)).alias("n_removed"),
         )
     )

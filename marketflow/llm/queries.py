@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.llm import decontamination, line_dedup, near_duplicates
+from marketflow.llm import decontamination, language_id, line_dedup, near_duplicates, sentencepiece_codec, web_pages
 from marketflow.llm.common import read_table
 
 
@@ -24,9 +24,27 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 
 def lines_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines of passages that an earlier place already has."""
-    return line_dedup.remove_repeated_lines(read_table(spark, root, "documents"))
+    cleaned = line_dedup.remove_repeated_lines(read_table(spark, root, "documents"))
+    return cleaned.select("doc_id", "text", "n_lines", "n_removed")
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return near_duplicates.near_duplicates(read_table(spark, root, "documents"), words=3, percent=85)
+
+
+def sentencepiece_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """The SentencePiece ids of every document, and the text that they decode to."""
+    tokens = sentencepiece_codec.encode(read_table(spark, root, "documents"))
+    return sentencepiece_codec.decode(tokens).withColumn("n_tokens", F.size("tokens"))
+
+
+def page_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every web page, from its text, markup and address."""
+    pages = read_table(spark, root, "pages").select(
+        F.col("page_id").alias("id"),
+        web_pages.visible_text("html").alias("text"),
+        F.nullif(F.regexp_extract("html", r"(?i)<html[^>]*\slang=[\"']?([a-z]+)", 1), F.lit("")).alias("declared"),
+        F.nullif(F.regexp_extract("url", r"^[a-zA-Z]+://(?:[^/@?#]*@)?([^/:?#]+)", 1), F.lit("")).alias("host"),
+    )
+    return language_id.identify(pages).withColumnRenamed("id", "page_id")
