@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.llm import decontamination, fingerprints, language_id, licences, line_dedup, near_duplicates, sentencepiece_codec, web_pages
+from marketflow.llm import decontamination, fingerprints, hidden_markov, language_id, licences, line_dedup, near_duplicates, sentencepiece_codec, web_pages
 from marketflow.llm.common import read_table
 
 
@@ -59,3 +59,10 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def licence_notices(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices in every document."""
     return licences.licence_matches(read_table(spark, root, "documents"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of every document under a model of the others; one in seven is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = hidden_markov.scores(read_table(spark, root, "documents"), ~F.coalesce(held_out, F.lit(False)))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), *scored.columns[1:])
