@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.llm import decontamination, fingerprints, hidden_markov, language_id, licences, line_dedup, near_duplicates, sentencepiece_codec, web_pages
+from marketflow.llm import decontamination, fingerprints, hidden_markov, language_id, licences, line_dedup, near_duplicates, quality, sentencepiece_codec, web_pages
 from marketflow.llm.common import read_table
 
 
@@ -66,3 +66,8 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scored = hidden_markov.scores(read_table(spark, root, "documents"), ~F.coalesce(held_out, F.lit(False)))
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), *scored.columns[1:])
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learnt from the labelled ones."""
+    return quality.quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
