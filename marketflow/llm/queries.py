@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.llm import decontamination, fingerprints, hidden_markov, language_id, licences, line_dedup, near_duplicates, quality, sentencepiece_codec, web_pages
+from marketflow.llm import decontamination, fingerprints, hidden_markov, language_id, licences, line_dedup, near_duplicates, quality, sentencepiece_codec, suffix_dedup, web_pages
 from marketflow.llm.common import read_table
 
 
@@ -71,3 +71,9 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, learnt from the labelled ones."""
     return quality.quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def text_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats an earlier one byte for byte, with a digest of the rest."""
+    cleaned = suffix_dedup.remove_repeats(read_table(spark, root, "documents"))
+    return cleaned.withColumn("kept", F.sha2("kept", 256)).withColumnRenamed("kept", "kept_sha256")
