@@ -48,8 +48,8 @@ def hashes(raw: np.ndarray, *lengths: int) -> list[np.ndarray]:
     return found
 
 
-def suffixes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The chosen suffixes of a text: their position, the first and last string looked up there, and all string hashes."""
+def suffixes(raw: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The chosen suffixes of a text: their position, the first and last string looked up there; and all hashes of leading bytes and of strings."""
     leading, strings = hashes(raw, LEADING, LENGTH)
     lowest, place, width, window = leading, np.arange(len(leading), dtype=np.int32), 1, LENGTH - LEADING + 1
     while width < window:
@@ -58,7 +58,7 @@ def suffixes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
         lowest, place = np.where(later, lowest[step:], lowest[:-step]), np.where(later, place[step:], place[:-step])
         width += step
     first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-    return place[first], first, np.append(first[1:], len(place)) - 1, strings
+    return place[first], first, np.append(first[1:], len(place)) - 1, leading, strings
 
 
 def as_bytes(text: str | None) -> np.ndarray:
@@ -66,7 +66,12 @@ def as_bytes(text: str | None) -> np.ndarray:
 
 
 def suffix_table(docs: DataFrame) -> DataFrame:
-    """``(lead, next, around, doc_id, first, last)``: 16 leading bytes as two numbers, a hash of all strings looked up there, and where those start."""
+    """``(lead, around, doc_id, spot)`` of every chosen suffix.
+
+    ``lead`` is its first four bytes and then a hash of the first 16, so that
+    it sorts by leading bytes; ``around`` is a hash of all strings looked up
+    there; ``spot`` packs where the first of those starts and how many follow.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -75,15 +80,16 @@ def suffix_table(docs: DataFrame) -> DataFrame:
                 for doc_id, text in zip(batch["doc_id"].iloc[at : at + 200], batch["text"].iloc[at : at + 200]):
                     raw = as_bytes(text)
                     if len(raw) >= LENGTH:
-                        place, first, last, strings = suffixes(raw)
-                        eight = np.lib.stride_tricks.sliding_window_view(raw, 8)
-                        lead, after = (np.ascontiguousarray(eight[place + i]).view(">i8").ravel().astype(np.int64) for i in (0, 8))
+                        place, first, last, leading, strings = suffixes(raw)
+                        lead = leading[place] >> np.uint64(32)
+                        for i in range(4):
+                            lead |= raw[place + i].astype(np.uint64) << np.uint64(56 - 8 * i)
                         around = mix(strings[first] * ODD + strings[last] + (last - first).astype(np.uint64))
-                        parts.append((lead, after, around.view(np.int64), np.full(len(place), doc_id), first, last))
+                        parts.append((lead.view(np.int64), around.view(np.int64), np.full(len(place), doc_id), first * LENGTH + last - first))
                 if parts:
-                    yield pd.DataFrame(dict(zip(("lead", "next", "around", "doc_id", "first", "last"), map(np.concatenate, zip(*parts)))))
+                    yield pd.DataFrame(dict(zip(("lead", "around", "doc_id", "spot"), map(np.concatenate, zip(*parts)))))
 
-    return docs.mapInPandas(run, "lead long, next long, around long, doc_id long, first int, last int")
+    return docs.mapInPandas(run, "lead long, around long, doc_id long, spot long")
 
 
 def shared_suffixes(docs: DataFrame) -> DataFrame:
@@ -92,13 +98,16 @@ def shared_suffixes(docs: DataFrame) -> DataFrame:
     sample = suffix_table(docs.sample(SAMPLE, seed=5)).select(F.col("lead").cast("double").alias("at"))
     splitters = sorted(set(sample.approxQuantile("at", [i / ranges for i in range(1, ranges)], 0.1 / ranges)))
     split = Bucketizer(splits=[-float("inf"), *splitters, float("inf")], inputCol="at", outputCol="range")
-    placed = split.transform(suffix_table(docs).withColumn("at", F.col("lead").cast("double"))).drop("at")
-    same = Window.partitionBy("range", "lead", "next")
+    placed = split.transform(suffix_table(docs).withColumn("at", F.col("lead").cast("double"))).drop("at").withColumn("range", F.col("range").cast("int"))
+    same = Window.partitionBy("range", "lead")
     compared = placed.repartition("range").select(
         "*", F.min("doc_id").over(same).alias("earliest"), F.max("doc_id").over(same).alias("latest"),
         (F.min("around").over(same) == F.max("around").over(same)).alias("settled"),
     )
-    return compared.filter("earliest < latest").select("lead", "next", "doc_id", "first", "last", "settled", "earliest")
+    first = F.floor(F.col("spot") / LENGTH).cast("int")
+    return compared.filter("earliest < latest").select(
+        "lead", "doc_id", first.alias("first"), (first + F.col("spot") % LENGTH).cast("int").alias("last"), "settled", "earliest"
+    )
 
 
 def repeated_strings(docs: DataFrame, suspects: DataFrame) -> DataFrame:
