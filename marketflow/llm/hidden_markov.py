@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -128,16 +129,26 @@ def expectations(symbols: np.ndarray, model: Model) -> np.ndarray:
     return np.concatenate([seen[0].sum(axis=0), (moves * model.move).ravel(), *emitted])
 
 
-def baum_welch(texts: DataFrame, vocabulary: Vocabulary, model: Model) -> Model:
-    """One pass over all texts; expected counts are summed across partitions."""
+def encoded(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Every text as the classes of its tokens, two bytes each."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encode = Encoder(vocabulary)
+        for batch in batches:
+            yield pd.DataFrame({"classes": [encode(tokens(t)).astype(np.int16).tobytes() for t in batch["text"]]})
+
+    return texts.mapInPandas(run, "classes binary")
+
+
+def baum_welch(sequences: DataFrame, model: Model) -> Model:
+    """One pass over all encoded texts; expected counts are summed across partitions."""
     states, classes = len(model.start), len(model.emit)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, total = Encoder(vocabulary), np.zeros(states + states**2 + states * classes)
-        rest = np.empty(0, np.int32)
+        total, rest = np.zeros(states + states**2 + states * classes), np.empty(0, np.int16)
         for batch in batches:
             for at in range(0, len(batch), 500):
-                stream = np.concatenate([rest, *(encode(tokens(t)) for t in batch["text"].iloc[at : at + 500])])
+                stream = np.concatenate([rest, *(np.frombuffer(x, np.int16) for x in batch["classes"].iloc[at : at + 500])])
                 whole = len(stream) // SEGMENT * SEGMENT
                 rest = stream[whole:]
                 for segments in np.array_split(stream[:whole].reshape(-1, SEGMENT), whole // SEGMENT // 2_000 + 1):
@@ -145,7 +156,7 @@ def baum_welch(texts: DataFrame, vocabulary: Vocabulary, model: Model) -> Model:
         total += expectations(rest[None, :], model) if len(rest) else 0
         yield pd.DataFrame({"at": np.flatnonzero(total), "n": total[total > 0]})
 
-    sums = texts.mapInPandas(run, "at int, n double").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    sums = sequences.mapInPandas(run, "at int, n double").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
     total = np.zeros(states + states**2 + states * classes)
     total[sums["at"]] = sums["n"]
     start, move, emit = np.split(total, [states, states + states**2])
@@ -181,8 +192,9 @@ def learn(texts: DataFrame, words: DataFrame, states: int, passes: int) -> tuple
     emit = (sizes[:, None] * np.exp(random.normal(0, 1, (len(sizes), states)))).astype(np.float32)
     move = np.full((states, states), 0.1 / states, np.float32) + 0.9 * np.eye(states, dtype=np.float32)
     model = Model(np.full(states, 1 / states, np.float32), move, emit / emit.sum(axis=0))
+    sequences = stored(encoded(texts, vocabulary), "sequences")
     for _ in range(passes if total else 0):
-        model = baum_welch(texts, vocabulary, model)
+        model = baum_welch(sequences, model)
     return vocabulary, model, sizes
 
 
@@ -203,20 +215,23 @@ def scores(docs: DataFrame, training: Column, states: int = 8, passes: int = 5)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary, model, sizes = shared.value
-        encode, own = Encoder(vocabulary), vocabulary.classes()
+        own = vocabulary.classes()
         logs = np.append(np.log10(vocabulary.counts + 1), 0.0)
         # Within a shared class a word has its count; a class of one word adds nothing.
         inside = np.append(np.where(own < OWN_CLASSES, 0.0, logs[:-1]), 0.0)
         below = np.where(np.arange(len(sizes)) < OWN_CLASSES, 0.0, np.log10(sizes))
-        code = vocabulary.codes.get
+        code, unknown = vocabulary.codes.get, repeat(-1)
         for batch in batches:
-            for at in range(0, len(batch), 1_000):
-                part, sequences, out = batch.iloc[at : at + 1_000], [], []
+            for at in range(0, len(batch), 5_000):
+                part, sequences, out = batch.iloc[at : at + 5_000], [], []
                 for row, doc_id, text in zip(part["row"], part["doc_id"], part["text"]):
                     own_tokens = tokens(text)
-                    found = np.fromiter((code(w, -1) for w in own_tokens), np.int32, len(own_tokens))
-                    rare = Counter([own_tokens[i] for i in np.flatnonzero(found < 0)])
-                    sequences.append(encode(own_tokens))
+                    found = np.fromiter(map(code, own_tokens, unknown), np.int32, len(own_tokens))
+                    others = np.flatnonzero(found < 0)
+                    rare = Counter([own_tokens[i] for i in others])
+                    classes = own[found] if len(own) else np.zeros(len(found), np.int32)
+                    classes[others] = [vocabulary.shared_class(own_tokens[i]) for i in others]
+                    sequences.append(classes)
                     out.append((row, doc_id, len(found), int((found >= 0).sum()), logs[found].sum(), inside[found].sum() - below[sequences[-1]].sum(), list(rare), list(rare.values())))
                 result = pd.DataFrame(out, columns=["row", "doc_id", "n_tokens", "n_known", "logs", "score", "rare", "times"])
                 result["doc_id"] = result["doc_id"].astype("Int64")
