@@ -7,11 +7,12 @@ import re
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 MARKUP = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.DOTALL | re.IGNORECASE)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def visible_text(pages: pd.Series) -> pd.Series:
     """Text outside tags, scripts, styles and comments, with entities decoded; null stays null."""
     return pages.map(lambda page: html.unescape(MARKUP.sub(" ", page)), na_action="ignore")
