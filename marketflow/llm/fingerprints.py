@@ -74,7 +74,7 @@ def beside_next(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), place.alias("place"))
     ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = sorted(set(rows.select(F.col("place").cast("double").alias("x")).approxQuantile("x", [i / ranges for i in range(1, ranges)], 0.1 / ranges)))
-    split = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="at", outputCol="range")
+    split = Bucketizer(splits=[-float("inf"), *(cuts or [0.0]), float("inf")], inputCol="at", outputCol="range")
     placed = split.transform(rows.withColumn("at", F.col("place").cast("double"))).drop("at")
     # One row per range: its first document also goes to the range before it.
     heads = placed.groupBy("range").agg(F.max("place").alias("place")).orderBy(F.desc("range")).collect()

@@ -60,7 +60,9 @@ def trigram_model(pages: DataFrame, languages: tuple[str, ...]) -> np.ndarray:
     table = np.full((BUCKETS, len(languages)), 0.5)
     table[counts["bucket"], counts["language"]] += counts["n"]
     even = np.full((BUCKETS, 1), -np.log(BUCKETS))
-    return np.hstack([np.log(table / table.sum(axis=0)), even]).astype(np.float32)
+    known = np.log(table / table.sum(axis=0))
+    known[:, np.setdiff1d(range(len(languages)), counts["language"])] = even - 1  # no text to learn from
+    return np.hstack([known, even]).astype(np.float32)
 
 
 def text_evidence(pages: DataFrame, model: np.ndarray) -> DataFrame:

@@ -97,7 +97,7 @@ def shared_suffixes(docs: DataFrame) -> DataFrame:
     ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = suffix_table(docs.sample(SAMPLE, seed=5)).select(F.col("lead").cast("double").alias("at"))
     splitters = sorted(set(sample.approxQuantile("at", [i / ranges for i in range(1, ranges)], 0.1 / ranges)))
-    split = Bucketizer(splits=[-float("inf"), *splitters, float("inf")], inputCol="at", outputCol="range")
+    split = Bucketizer(splits=[-float("inf"), *(splitters or [0.0]), float("inf")], inputCol="at", outputCol="range")
     placed = split.transform(suffix_table(docs).withColumn("at", F.col("lead").cast("double"))).drop("at").withColumn("range", F.col("range").cast("int"))
     same = Window.partitionBy("range", "lead")
     compared = placed.repartition("range").select(
