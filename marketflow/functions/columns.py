@@ -13,12 +13,26 @@ from pyspark.sql import functions as F
 MAX_EPOCH_SECONDS = 253402300799
 
 # Bar dates land as 'YYYY-MM-DD', optionally followed by a midnight time.
-BAR_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$"
+BAR_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?\z"
 
 # Post times that name a wall-clock instant: year, month, day, hour, minute and
 # second, each field padded or not.
-POST_TIME_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
-POST_TIME_TEXT_T = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+POST_TIME_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
+POST_TIME_TEXT_T = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
+
+
+# A decimal number with an optional exponent.
+DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def is_json_object(text: str | Column) -> Column:
+    """Whether the whole text is one valid JSON object; false for null.
+
+    Inside brackets, text after the object makes the array invalid or longer.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), col_(text), F.lit("]")))
+    one = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.coalesce(one & F.json_object_keys(col_(text)).isNotNull(), F.lit(False))
 
 
 def col_(c: str | Column) -> Column:
@@ -46,7 +60,7 @@ def text_to_double(c: str | Column) -> Column:
     """Numeric text to DOUBLE; empty, 'None' and other non-numeric text give null."""
     x = F.trim(col_(c))
     v = x.try_cast("double")
-    return F.when(~F.isnan(v) & ~F.lower(x).isin("nan", "inf", "+inf", "-inf", "infinity", "+infinity", "-infinity"), v)
+    return F.when(x.rlike(DECIMAL_TEXT) & (F.abs(v) < float("inf")), v)
 
 
 def text_to_long(c: str | Column) -> Column:
@@ -73,7 +87,7 @@ def post_time(text: str | Column, allow_t: bool = False, allow_digits: bool = Tr
     read.  Anything else gives null.
     """
     t = col_(text)
-    digits = t.rlike(r"^[0-9]+$")
+    digits = t.rlike(r"^[0-9]+\z")
     secs = t.try_cast("decimal(38,0)")
     from_digits = F.when(
         digits & (secs <= F.lit(MAX_EPOCH_SECONDS)), F.timestamp_seconds(secs.cast("bigint"))

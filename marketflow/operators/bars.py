@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 from marketflow.functions.columns import bar_date, nan_to_null, plain_decimal_text, truncate_to_long
 from marketflow.schemas import MEASURES, PRICE_COLUMNS
 
-# Longest symbol list kept as a literal IN filter rather than a join.
-MAX_LITERAL_SYMBOLS = 1000
-
 
 def normalize_feed(feed: DataFrame) -> DataFrame:
     """Typed landed rows: parsed day, canonical symbol, NaN as null.
@@ -68,29 +65,27 @@ def current_bars(feed: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
     most one row per trading day.
     """
     typed = normalize_feed(feed).where(F.col("date").isNotNull()).select("seq", *PRICE_COLUMNS, *extra)
-    return newest_per_key(typed, ["stock_id", "date"], ["seq"]).select(*PRICE_COLUMNS, *extra)
+    # ``seq`` is unique, so every column comes from the same row; one plain
+    # aggregate per column can be hashed, where a struct would have to be sorted.
+    measures = [c for c in (*PRICE_COLUMNS, *extra) if c not in ("stock_id", "date")]
+    newest = typed.groupBy("stock_id", "date").agg(*[F.max_by(c, "seq").alias(c) for c in measures])
+    return newest.select(*PRICE_COLUMNS, *extra)
 
 
 def range_scan(bars: DataFrame, symbols: Iterable[str] | DataFrame, start, end) -> DataFrame:
     """Bars of the listed symbols with ``start <= date < end``.
 
     ``symbols`` is either a list of text or a one-column DataFrame of symbols;
-    both are compared after trimming and upper-casing, repeats ignored.  A
-    short list becomes a literal ``IN`` filter that reaches the scan; a long
-    list or a DataFrame becomes a left-semi join, which never repeats bars.
+    both are compared after trimming and upper-casing, repeats ignored, by a
+    left-semi join, which never repeats bars.
     """
     in_range = bars.where(
         (F.col("date") >= F.lit(start).cast("date")) & (F.col("date") < F.lit(end).cast("date"))
     )
-    if isinstance(symbols, DataFrame):
-        wanted = symbols.select(F.upper(F.trim(symbols.columns[0])).alias("stock_id"))
-        return in_range.join(wanted, "stock_id", "left_semi")
-    listed = sorted({s.strip().upper() for s in symbols})
-    if len(listed) <= MAX_LITERAL_SYMBOLS:
-        return in_range.where(F.col("stock_id").isin(listed))
-    wanted = bars.sparkSession.createDataFrame([(s,) for s in listed], "stock_id string")
-    # The list came from the caller, so its size is known here: safe to broadcast.
-    return in_range.join(F.broadcast(wanted), "stock_id", "left_semi")
+    if not isinstance(symbols, DataFrame):
+        symbols = bars.sparkSession.createDataFrame([(s,) for s in symbols], "stock_id string")
+    wanted = symbols.select(F.upper(F.trim(symbols.columns[0])).alias("stock_id"))
+    return in_range.join(wanted, "stock_id", "left_semi")
 
 
 def by_symbol(bars: DataFrame, ticker: str) -> DataFrame:
@@ -170,14 +165,14 @@ def with_returns(bars: DataFrame) -> DataFrame:
     """Adds ``prev_close`` and ``daily_return`` (close / previous bar's close - 1).
 
     The previous bar is the same symbol's bar with the next smaller date;
-    the return is null when either close is null or the previous close is zero.
+    the return is null when either close is null or zero.
     """
     w = Window.partitionBy("stock_id").orderBy("date")
     prev = F.lag("close").over(w)
     return bars.withColumn("prev_close", prev).withColumn(
         "daily_return",
         F.when(
-            F.col("close").isNotNull() & F.col("prev_close").isNotNull() & (F.col("prev_close") != 0),
+            (F.col("close") != 0) & (F.col("prev_close") != 0),
             F.col("close") / F.col("prev_close") - 1,
         ),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketflow.functions.columns import post_time
+from marketflow.functions.columns import is_json_object, post_time
 from marketflow.schemas import POST_MESSAGE_FIELDS
 
 POST_TOPIC = "reddit-stream"
@@ -20,10 +20,6 @@ def text_value(records: DataFrame) -> F.Column:
     return F.when(F.is_valid_utf8(F.col("value").cast("string")), F.col("value").cast("string"))
 
 
-def is_json_object(text: F.Column) -> F.Column:
-    return F.json_object_keys(text).isNotNull()
-
-
 def decode(records: DataFrame, schema: StructType = POST_MESSAGE_FIELDS, topic: str = POST_TOPIC) -> DataFrame:
     """One row per record of ``topic`` with the value's fields as typed by ``schema``.
 

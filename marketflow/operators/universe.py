@@ -88,7 +88,7 @@ def page_symbols(pages: DataFrame) -> DataFrame:
         "page_id",
         "fetched_at",
         (F.row_number().over(w) - 1).cast("bigint").alias("row_pos"),
-        F.regexp_replace(F.element_at("cells", F.col("sym_col").cast("int")), _TAG, "").alias("raw"),
+        F.regexp_replace(F.try_element_at("cells", F.col("sym_col").cast("int")), _TAG, "").alias("raw"),
     )
     return raw.select("page_id", "fetched_at", "row_pos", F.coalesce(unescape_text(F.col("raw")), F.lit("")).alias("symbol"))
 

@@ -21,6 +21,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder; an error if that is not possible."""
+    fs, old = _fs(spark, source)
+    if not fs.rename(old, _fs(spark, target)[1]):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def list_files(spark: SparkSession, folder: str) -> list[str]:
     """Every visible file below ``folder`` (names starting with '_' or '.' skipped), sorted."""
     fs, p = _fs(spark, folder)

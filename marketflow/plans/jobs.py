@@ -250,8 +250,7 @@ def universe_changes(spark, root) -> DataFrame:
 
 def prices_for_universe(spark, root) -> DataFrame:
     u = universe_list(spark, root).select(F.col("symbol").alias("stock_id"))
-    # One page's list: its size is bounded by the page, so it is broadcast.
-    return current(spark, root).join(F.broadcast(u), "stock_id", "left_semi")
+    return current(spark, root).join(u, "stock_id", "left_semi")
 
 
 # ---- dimension -------------------------------------------------------------------

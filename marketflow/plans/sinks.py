@@ -102,18 +102,10 @@ def load_prices(spark: SparkSession, root: str, warehouse: str) -> None:
 
 
 def prices_incremental_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Validate the landed feed and merge it into a fresh prices table in arrival order.
-
-    The rows landed up to the median ``seq`` are merged first; then the whole
-    feed is merged, which brings the newer rows and replays the ones already
-    merged.  The result equals a single merge of everything.
-    """
+    """Validate the landed feed and merge it into a fresh prices table."""
     out = run_dir(spark, "prices-upsert")
     valid, quarantine = validate_feed(tables.bar_feed(spark, root))
     quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    mid = seq_midpoint(valid)
-    if mid is not None:
-        merge_prices(spark, valid.where(F.col("seq") <= mid), f"{out}/prices")
     merge_prices(spark, valid, f"{out}/prices")
     return read_prices(spark, f"{out}/prices")
 
@@ -121,8 +113,9 @@ def prices_incremental_upsert(spark: SparkSession, root: str) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, root: str, warehouse: str) -> None:
     """Replace ``warehouse``'s prices with the latest wide download of ``root``.
 
-    The new prices are written completely before the table's manifest moves,
-    so a failure leaves the old prices readable.  Incomplete requested
+    All new data is written before any table's manifest moves, the prices'
+    last, so a failure leaves the old prices readable.  Refreshed rows have no
+    arrival number, so any later load of the same key replaces them.  Incomplete requested
     symbols go to rejects, the ticker dimension is rewritten with one bare
     row per complete symbol, and the posts table is only created when
     missing, never changed.
@@ -135,10 +128,16 @@ def refresh_warehouse(spark: SparkSession, root: str, warehouse: str) -> None:
         panels.missing_symbols(latest).write.mode("errorifexists").parquet(
             f"{warehouse}/rejects/{uuid.uuid4().hex}"
         )
-        store.replace(spark, with_month(long), f"{warehouse}/prices", partition_by="month", keys=PRICE_KEYS)
+        unnumbered = F.lit(None).cast("bigint")
         complete = long.select(F.col("stock_id").alias("symbol"))
-        store.replace(spark, universe.bare_dimension_rows(complete), f"{warehouse}/ticker_dim", keys=["symbol"])
+        names = universe.bare_dimension_rows(complete).withColumn("seq", unnumbered)
+        publish = [
+            store.prepare(spark, names, f"{warehouse}/ticker_dim", keys=["symbol"]),
+            store.prepare(spark, with_month(long.withColumn("seq", unnumbered)), f"{warehouse}/prices", partition_by="month", keys=PRICE_KEYS),
+        ]
         spark.createDataFrame([], schemas.POSTS).write.mode("ignore").parquet(f"{warehouse}/posts")
+        for table in publish:
+            table()
     finally:
         long.unpersist()
 
@@ -224,8 +223,8 @@ def symbol_csv_export(spark: SparkSession, root: str, ticker: str | None = None)
     t = jobs.first_symbol(spark, root) if ticker is None else ticker
     one = bars.by_symbol(jobs.current(spark, root), t)
     numbered = with_local_index(one, ["stock_id"], ["date"], "row_id").select("row_id", *PRICE_COLUMNS)
-    export.write_single_csv(numbered.orderBy("date"), f"{out}/{t.strip().upper() or 'unknown'}")
-    return export.read_csv(spark, f"{out}/{t.strip().upper() or 'unknown'}", export.PRICES_CSV)
+    export.write_single_csv(numbered.orderBy("date"), f"{out}/ticker")
+    return export.read_csv(spark, f"{out}/ticker", export.PRICES_CSV)
 
 
 # ---- posts ------------------------------------------------------------------------------------
@@ -304,11 +303,11 @@ def post_messages_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     return _write(msg.dead_letters(tables.post_messages(spark, root)), f"{out}/dead_letters")
 
 
-def price_gap_audit(spark: SparkSession, root: str) -> DataFrame:
+def price_gap_audit(spark: SparkSession, root: str, start=jobs.AUDIT_START, end=jobs.AUDIT_END) -> DataFrame:
     """Missing calendar days of the audit range, with the summary and latest-20 report written."""
     out = run_dir(spark, "gap-audit")
-    missing = _write(jobs.price_gap_audit(spark, root), f"{out}/missing_dates")
-    jobs.calendar_gap_summary(spark, root).write.parquet(f"{out}/summary")
+    missing = _write(jobs.price_gap_audit(spark, root, start, end), f"{out}/missing_dates")
+    jobs.calendar_gap_summary(spark, root, start, end).write.parquet(f"{out}/summary")
     missing.orderBy(F.col("missing_dates").desc()).limit(20).orderBy("missing_dates").write.parquet(
         f"{out}/latest_missing"
     )

@@ -25,7 +25,7 @@ ret AS (
   FROM cur
 ), rets AS (
   SELECT stock_id, date, close,
-         CASE WHEN close IS NOT NULL AND prev_close IS NOT NULL AND prev_close <> 0
+         CASE WHEN close IS NOT NULL AND prev_close IS NOT NULL AND close <> 0 AND prev_close <> 0
               THEN close / prev_close - 1 END AS daily_return
   FROM ret
 )

@@ -19,6 +19,7 @@ removes them.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -124,9 +125,20 @@ def replace(
     keys: list[str] | None = None,
 ) -> None:
     """Make ``df`` the table's whole content."""
+    prepare(spark, df, root, partition_by, keys)()
+
+
+def prepare(
+    spark: SparkSession,
+    df: DataFrame,
+    root: str,
+    partition_by: str | None = None,
+    keys: list[str] | None = None,
+) -> Callable[[], None]:
+    """Write ``df`` beside the table; the returned call makes it the whole content."""
     number, _ = _latest_commit(spark, root)
     parts = _write_parts(df, root, partition_by, keys)
-    _publish(spark, root, number + 1, parts)
+    return lambda: _publish(spark, root, number + 1, parts)
 
 
 def merge_newest(stored: DataFrame, incoming: DataFrame, keys: list[str], seq: str) -> DataFrame:

@@ -9,7 +9,6 @@ step on each other and nothing has to be cleaned up by pattern.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -50,10 +49,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never-before-used folder under the shared folder for one run."""
-    path = f"{shared_dir(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{shared_dir(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@ safe start/stop.
 
 Micro-batch writers run inside ``foreachBatch``, which may replay a batch
 after a failure.  ``write_batch_once`` makes each batch's output a folder named
-by the batch id that is written at most once: a folder that already has a
-commit marker is skipped on replay, and an attempt that died before its commit
-left only Spark's hidden temporary files, which readers ignore.
+by the batch id that appears at once, when it is complete, and is skipped on
+replay; an attempt that died before leaves only a hidden folder.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -72,11 +73,17 @@ def batch_folder(root: str, batch_id: int) -> str:
 
 
 def write_batch_once(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet", **options) -> None:
-    """Write one micro-batch's rows to its own folder, at most once."""
+    """Write one micro-batch's rows to its own folder, at most once.
+
+    The folder appears by a rename when it is complete, so a batch that broke
+    off half-way leaves nothing that a reader or a replay could take for it.
+    """
     path = batch_folder(root, batch_id)
-    if files.exists(df.sparkSession, f"{path}/_SUCCESS"):
+    if files.exists(df.sparkSession, path):
         return
-    df.write.mode("append").format(fmt).options(**options).save(path)
+    unfinished = f"{root.rstrip('/')}/_writing-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").format(fmt).options(**options).save(unfinished)
+    files.move(df.sparkSession, unfinished, path)
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
