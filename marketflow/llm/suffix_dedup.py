@@ -7,9 +7,10 @@ hash lowest.  That choice depends on the string alone, so equal strings meet,
 and about one suffix in seventeen is enough.
 
 Splitters sampled from the corpus cut the suffixes into ranges of leading
-bytes.  Every range is sorted on its own.  Suffixes that share their leading
-bytes and everything around them are settled there; the others, mostly at the
-edges of a repeated passage, are compared string by string.
+bytes.  Every range is sorted on its own.  A suffix that an earlier document
+has with everything around it is settled there.  Where the same leading bytes
+stand in different surroundings, mostly at the edges of a repeated passage, the
+first holder of each is compared string by string.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ from marketflow.llm.near_duplicates import mix
 LENGTH, LEADING = 50, 16
 # Share of documents from which splitters are drawn.
 SAMPLE = 0.01
+# Places that a task holds before it passes them on.
+GATHERED = 1_000_000
+BLOCKS = "range int, lead array<long>, around array<long>, doc_id array<long>, first array<int>, more array<int>"
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -65,66 +69,108 @@ def as_bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode(), np.uint8)
 
 
-def suffix_table(docs: DataFrame) -> DataFrame:
-    """``(lead, around, doc_id, spot)`` of every chosen suffix.
+def blocks(parts: list[tuple[np.ndarray, ...]], splitters: np.ndarray) -> pd.DataFrame:
+    """Gathered ``(lead, around, doc_id, first, more)`` arrays as one row of arrays per range of leading bytes.
 
-    ``lead`` is its first four bytes and then a hash of the first 16, so that
-    it sorts by leading bytes; ``around`` is a hash of all strings looked up
-    there; ``spot`` packs where the first of those starts and how many follow.
+    Where a document that was gathered too has the same surroundings and a
+    smaller id, the outcome is known.  Such places are joined into runs and need
+    no ``lead``, so that copies of one text do not meet in one range.
     """
+    lead, around, doc_id, first, more = map(np.concatenate, zip(*parts))
+    order = np.lexsort((doc_id, around, lead))
+    new = np.append(True, (np.diff(lead[order]) != 0) | (np.diff(around[order]) != 0))
+    holder = np.empty_like(doc_id)
+    holder[order] = doc_id[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+    place = np.where(doc_id > holder, -1, np.searchsorted(splitters, lead, side="right"))
+    order = np.lexsort((first, doc_id, place))
+    out = []
+    for at in np.split(order, np.flatnonzero(np.diff(place[order])) + 1):
+        part = int(place[at[0]])
+        if part >= 0:
+            out.append((part, lead[at], around[at], doc_id[at], first[at], more[at]))
+            continue
+        end = first[at] + more[at]
+        run = np.flatnonzero(np.append(True, (np.diff(doc_id[at]) != 0) | (first[at][1:] != end[:-1] + 1)))
+        start = first[at][run]
+        out.append((-1 - int(doc_id[at[0]] % 100_003), lead[:0], around[:0], doc_id[at][run], start, end[np.append(run[1:], len(at)) - 1] - start))
+    return pd.DataFrame(out, columns=["range", "lead", "around", "doc_id", "first", "more"])
+
+
+def in_blocks(parts: Iterator[tuple[np.ndarray, ...]], splitters: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Blocks of about ``GATHERED`` places each."""
+    held, n = [], 0
+    for part in parts:
+        held.append(part)
+        n += len(part[0])
+        if n >= GATHERED:
+            yield blocks(held, splitters)
+            held, n = [], 0
+    if n:
+        yield blocks(held, splitters)
+
+
+def suffix_parts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
+    """``(lead, around, doc_id, first, more)`` of the chosen suffixes of every text.
+
+    ``lead`` is the first four bytes and then a hash of the first 16, so that it
+    sorts by leading bytes; ``around`` is a hash of all strings looked up there:
+    the one that starts at ``first`` and ``more`` after it.
+    """
+    for batch in batches:
+        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            raw = as_bytes(text)
+            if len(raw) >= LENGTH:
+                place, first, last, leading, strings = suffixes(raw)
+                lead = leading[place] >> np.uint64(32)
+                for i in range(4):
+                    lead |= raw[place + i].astype(np.uint64) << np.uint64(56 - 8 * i)
+                around = mix(strings[first] * ODD + strings[last] + (last - first).astype(np.uint64))
+                yield lead.view(np.int64), around.view(np.int64), np.full(len(place), doc_id), first.astype(np.int32), (last - first).astype(np.int32)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 200):
-                parts = []
-                for doc_id, text in zip(batch["doc_id"].iloc[at : at + 200], batch["text"].iloc[at : at + 200]):
-                    raw = as_bytes(text)
-                    if len(raw) >= LENGTH:
-                        place, first, last, leading, strings = suffixes(raw)
-                        lead = leading[place] >> np.uint64(32)
-                        for i in range(4):
-                            lead |= raw[place + i].astype(np.uint64) << np.uint64(56 - 8 * i)
-                        around = mix(strings[first] * ODD + strings[last] + (last - first).astype(np.uint64))
-                        parts.append((lead.view(np.int64), around.view(np.int64), np.full(len(place), doc_id), first * LENGTH + last - first))
-                if parts:
-                    yield pd.DataFrame(dict(zip(("lead", "around", "doc_id", "spot"), map(np.concatenate, zip(*parts)))))
-
-    return docs.mapInPandas(run, "lead long, around long, doc_id long, spot long")
+
+def with_holder(table: DataFrame) -> DataFrame:
+    """One row per place, with the smallest ``doc_id`` that has the same ``lead`` and ``around``; ``lead`` is null where the outcome is known."""
+    rows = table.repartition("range").select("range", F.inline(F.arrays_zip("lead", "around", "doc_id", "first", "more")))
+    return rows.withColumn("holder", F.min("doc_id").over(Window.partitionBy("range", "lead", "around")))
 
 
 def shared_suffixes(docs: DataFrame) -> DataFrame:
-    """Suffixes whose leading bytes occur in several documents; ``settled`` when all that is around them is equal too."""
+    """Places that an earlier document has with all that is around them (``settled``), and one holder of each of several surroundings of the same leading bytes."""
     ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = suffix_table(docs.sample(SAMPLE, seed=5)).select(F.col("lead").cast("double").alias("at"))
-    splitters = sorted(set(sample.approxQuantile("at", [i / ranges for i in range(1, ranges)], 0.1 / ranges)))
-    split = Bucketizer(splits=[-float("inf"), *(splitters or [0.0]), float("inf")], inputCol="at", outputCol="range")
-    placed = split.transform(suffix_table(docs).withColumn("at", F.col("lead").cast("double"))).drop("at").withColumn("range", F.col("range").cast("int"))
+
+    def leads(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (pd.DataFrame({"lead": part[0]}) for part in suffix_parts(batches))
+
+    sample = docs.sample(SAMPLE, seed=5).mapInPandas(leads, "lead long")
+    splitters = np.array(sorted({int(x) for x in sample.approxQuantile("lead", [i / ranges for i in range(1, ranges)], 0.1 / ranges)}), np.int64)
+    placed = with_holder(docs.mapInPandas(lambda batches: in_blocks(suffix_parts(batches), splitters), BLOCKS))
     same = Window.partitionBy("range", "lead")
-    compared = placed.repartition("range").select(
-        "*", F.min("doc_id").over(same).alias("earliest"), F.max("doc_id").over(same).alias("latest"),
-        (F.min("around").over(same) == F.max("around").over(same)).alias("settled"),
-    )
-    first = F.floor(F.col("spot") / LENGTH).cast("int")
-    return compared.filter("earliest < latest").select(
-        "lead", "doc_id", first.alias("first"), (first + F.col("spot") % LENGTH).cast("int").alias("last"), "settled", "earliest"
+    settled = F.col("lead").isNull() | (F.col("doc_id") > F.col("holder"))
+    compared = placed.select(
+        "lead", "doc_id", "first", "more", settled.alias("settled"),
+        ((F.min("doc_id").over(same) < F.max("doc_id").over(same)) & (F.min("around").over(same) < F.max("around").over(same))).alias("open"),
     )
+    return compared.filter("settled OR open").select("doc_id", "first", "more", F.when(~F.col("settled"), F.col("lead")).alias("lead"))
 
 
 def repeated_strings(docs: DataFrame, suspects: DataFrame) -> DataFrame:
-    """``(doc_id, first, last)`` of single strings, looked up at unsettled suffixes, that an earlier document has."""
-    wanted = suspects.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last", "lead")).alias("at"))
+    """``(doc_id, first, more)`` of single strings, looked up at the suspected suffixes, that an earlier document has."""
+    wanted = suspects.groupBy("doc_id").agg(*(F.collect_list(name).alias(name) for name in ("lead", "first", "more")))
+    ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    splitters = np.linspace(-(2.0**63), 2.0**63, ranges + 1)[1:-1].astype(np.int64)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
-            for doc_id, text, at in zip(batch["doc_id"], batch["text"], batch["at"]):
-                starts = np.concatenate([np.arange(x["first"], x["last"] + 1) for x in at])
-                lead = np.repeat([x["lead"] for x in at], [x["last"] + 1 - x["first"] for x in at])
-                strings = hashes(as_bytes(text), LENGTH)[0][starts].view(np.int64)
-                yield pd.DataFrame({"string": strings, "lead": lead, "doc_id": doc_id, "first": starts})
+            for doc_id, text, lead, first, more in batch[["doc_id", "text", "lead", "first", "more"]].itertuples(index=False):
+                found = hashes(as_bytes(text), LENGTH)[0].view(np.int64)
+                each = more + 1
+                start = np.repeat(first - np.cumsum(each) + each, each) + np.arange(each.sum())
+                inside = start < len(found)  # false only where rows with different texts share a doc_id
+                start = start[inside].astype(np.int32)
+                yield found[start], np.repeat(lead, each)[inside], np.full(len(start), doc_id), start, np.zeros(len(start), np.int32)
 
-    strings = docs.join(wanted, "doc_id").mapInPandas(run, "string long, lead long, doc_id long, first int")
-    earliest = F.min("doc_id").over(Window.partitionBy("string", "lead"))
-    return strings.withColumn("earliest", earliest).filter("doc_id > earliest").select("doc_id", "first", F.col("first").alias("last"))
+    table = docs.join(wanted, "doc_id").mapInPandas(lambda batches: in_blocks(strings(batches), splitters), BLOCKS)
+    return with_holder(table).filter("lead IS NULL OR doc_id > holder").select("doc_id", "first", "more")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -139,19 +185,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     shared = stored(shared_suffixes(texts.filter("doc_id IS NOT NULL")), "suffixes")
-    settled = shared.filter("settled AND doc_id > earliest").select("doc_id", "first", "last")
-    single = repeated_strings(texts, shared.filter("NOT settled"))
-    spans = settled.union(single).groupBy("doc_id").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
+    settled = shared.filter("lead IS NULL").drop("lead")
+    single = repeated_strings(texts, shared.filter("lead IS NOT NULL"))
+    spans = settled.union(single).groupBy("doc_id").agg(F.collect_list("first").alias("first"), F.collect_list("more").alias("more"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for doc_id, text, first, last in zip(batch["doc_id"], batch["text"], batch["first"], batch["last"]):
+            for doc_id, text, first, more in zip(batch["doc_id"], batch["text"], batch["first"], batch["more"]):
                 raw, cover = as_bytes(text), np.zeros(len(as_bytes(text)) + 1, np.int64)
                 if first is not None:
-                    inside = last + LENGTH <= len(raw)
+                    end = first + more + LENGTH
+                    inside = end <= len(raw)
                     np.add.at(cover, first[inside], 1)
-                    np.add.at(cover, last[inside] + LENGTH, -1)
+                    np.add.at(cover, end[inside], -1)
                 gone = np.cumsum(cover[:-1]) > 0
                 out.append((doc_id, len(raw), gone.sum(), np.count_nonzero(gone & ~np.append(False, gone[:-1])), raw[~gone].tobytes()))
             result = pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
