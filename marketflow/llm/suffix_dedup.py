@@ -4,7 +4,7 @@ A sorted list of all suffixes would show every repeated string, but there are as
 many suffixes as bytes.  So every string of the wanted length is looked up
 under one suffix only: the one among its first positions whose leading bytes
 hash lowest.  That choice depends on the string alone, so equal strings meet,
-and about one suffix in seventeen is enough.
+and about one suffix in sixteen is enough.
 
 Splitters sampled from the corpus cut the suffixes into ranges of leading
 bytes.  Every range is sorted on its own.  A suffix that an earlier document
@@ -15,7 +15,6 @@ first holder of each is compared string by string.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,11 +27,13 @@ from pyspark.sql.window import Window
 from marketflow.llm.common import stored
 from marketflow.llm.near_duplicates import mix
 
-LENGTH, LEADING = 50, 16
+LENGTH, LEADING = 50, 20
 # Share of documents from which splitters are drawn.
 SAMPLE = 0.01
 # Places that a task holds before it passes them on.
 GATHERED = 1_000_000
+# Bytes of text that are hashed at a time.
+TOGETHER = 1 << 20
 BLOCKS = "range int, lead array<long>, around array<long>, doc_id array<long>, first array<int>, more array<int>"
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -52,23 +53,6 @@ def hashes(raw: np.ndarray, *lengths: int) -> list[np.ndarray]:
     return found
 
 
-def suffixes(raw: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The chosen suffixes of a text: their position, the first and last string looked up there; and all hashes of leading bytes and of strings."""
-    leading, strings = hashes(raw, LEADING, LENGTH)
-    lowest, place, width, window = leading, np.arange(len(leading), dtype=np.int32), 1, LENGTH - LEADING + 1
-    while width < window:
-        step = min(width, window - width)
-        later = lowest[step:] < lowest[:-step]
-        lowest, place = np.where(later, lowest[step:], lowest[:-step]), np.where(later, place[step:], place[:-step])
-        width += step
-    first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-    return place[first], first, np.append(first[1:], len(place)) - 1, leading, strings
-
-
-def as_bytes(text: str | None) -> np.ndarray:
-    return np.frombuffer((text or "").encode(), np.uint8)
-
-
 def blocks(parts: list[tuple[np.ndarray, ...]], splitters: np.ndarray) -> pd.DataFrame:
     """Gathered ``(lead, around, doc_id, first, more)`` arrays as one row of arrays per range of leading bytes.
 
@@ -109,29 +93,47 @@ def in_blocks(parts: Iterator[tuple[np.ndarray, ...]], splitters: np.ndarray) ->
         yield blocks(held, splitters)
 
 
-def suffix_parts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
-    """``(lead, around, doc_id, first, more)`` of the chosen suffixes of every text.
-
-    ``lead`` is the first four bytes and then a hash of the first 16, so that it
-    sorts by leading bytes; ``around`` is a hash of all strings looked up there:
-    the one that starts at ``first`` and ``more`` after it.
-    """
+def joined(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, bytes and sizes of texts that are long enough, about ``TOGETHER`` bytes at a time."""
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            raw = as_bytes(text)
+        ids, texts, n = [], [], 0
+        for i, (doc_id, text) in enumerate(zip(batch["doc_id"], batch["text"]), 1):
+            raw = (text or "").encode()
             if len(raw) >= LENGTH:
-                place, first, last, leading, strings = suffixes(raw)
-                lead = leading[place] >> np.uint64(32)
-                for i in range(4):
-                    lead |= raw[place + i].astype(np.uint64) << np.uint64(56 - 8 * i)
-                around = mix(strings[first] * ODD + strings[last] + (last - first).astype(np.uint64))
-                yield lead.view(np.int64), around.view(np.int64), np.full(len(place), doc_id), first.astype(np.int32), (last - first).astype(np.int32)
+                ids.append(doc_id)
+                texts.append(raw)
+                n += len(raw)
+            if ids and (n >= TOGETHER or i == len(batch)):
+                yield np.array(ids, np.int64), np.frombuffer(b"".join(texts), np.uint8), np.array([len(x) for x in texts])
+                ids, texts, n = [], [], 0
 
 
-def with_holder(table: DataFrame) -> DataFrame:
-    """One row per place, with the smallest ``doc_id`` that has the same ``lead`` and ``around``; ``lead`` is null where the outcome is known."""
-    rows = table.repartition("range").select("range", F.inline(F.arrays_zip("lead", "around", "doc_id", "first", "more")))
-    return rows.withColumn("holder", F.min("doc_id").over(Window.partitionBy("range", "lead", "around")))
+def suffix_parts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
+    """``(lead, around, doc_id, first, more)`` of the chosen suffixes of every text.
+
+    ``lead`` is the first four bytes and then a hash of the leading ones, so that
+    it sorts by leading bytes; ``around`` is a hash of all strings looked up
+    there: the one that starts at ``first`` and ``more`` after it.
+    """
+    for ids, raw, size in joined(batches):
+        leading, strings = hashes(raw, LEADING, LENGTH)
+        lowest, place, width, window = leading, np.arange(len(leading), dtype=np.int32), 1, LENGTH - LEADING + 1
+        while width < window:
+            step = min(width, window - width)
+            later = lowest[step:] < lowest[:-step]
+            lowest, place = np.where(later, lowest[step:], lowest[:-step]), np.where(later, place[step:], place[:-step])
+            width += step
+        end = np.cumsum(size)
+        text = np.repeat(np.arange(len(ids)), size)[: len(strings)]
+        inside = np.flatnonzero(np.arange(LENGTH, LENGTH + len(strings)) <= end[text])
+        new = np.flatnonzero(np.append(True, (np.diff(place[inside]) != 0) | (np.diff(inside) != 1)))
+        first, last = inside[new], inside[np.append(new[1:], len(inside)) - 1]
+        place, text = place[first], text[first]
+        lead = leading[place] >> np.uint64(32)
+        for i in range(4):
+            lead |= raw[place + i].astype(np.uint64) << np.uint64(56 - 8 * i)
+        around = mix(strings[first] * ODD + strings[last] + (last - first).astype(np.uint64))
+        yield lead.view(np.int64), around.view(np.int64), ids[text], (first - (end - size)[text]).astype(np.int32), (last - first).astype(np.int32)
 
 
 def shared_suffixes(docs: DataFrame) -> DataFrame:
@@ -143,7 +145,9 @@ def shared_suffixes(docs: DataFrame) -> DataFrame:
 
     sample = docs.sample(SAMPLE, seed=5).mapInPandas(leads, "lead long")
     splitters = np.array(sorted({int(x) for x in sample.approxQuantile("lead", [i / ranges for i in range(1, ranges)], 0.1 / ranges)}), np.int64)
-    placed = with_holder(docs.mapInPandas(lambda batches: in_blocks(suffix_parts(batches), splitters), BLOCKS))
+    table = docs.mapInPandas(lambda batches: in_blocks(suffix_parts(batches), splitters), BLOCKS).repartition("range")
+    rows = table.select("range", F.inline(F.arrays_zip("lead", "around", "doc_id", "first", "more")))
+    placed = rows.withColumn("holder", F.min("doc_id").over(Window.partitionBy("range", "lead", "around")))
     same = Window.partitionBy("range", "lead")
     settled = F.col("lead").isNull() | (F.col("doc_id") > F.col("holder"))
     compared = placed.select(
@@ -154,23 +158,25 @@ def shared_suffixes(docs: DataFrame) -> DataFrame:
 
 
 def repeated_strings(docs: DataFrame, suspects: DataFrame) -> DataFrame:
-    """``(doc_id, first, more)`` of single strings, looked up at the suspected suffixes, that an earlier document has."""
+    """``(doc_id, first, more)`` of single strings, looked up at the suspected suffixes, that an earlier document has.
+
+    The bytes around a suffix travel as one row and are cut into strings where
+    all rows with the same leading bytes have met.
+    """
     wanted = suspects.groupBy("doc_id").agg(*(F.collect_list(name).alias(name) for name in ("lead", "first", "more")))
-    ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    splitters = np.linspace(-(2.0**63), 2.0**63, ranges + 1)[1:-1].astype(np.int64)
 
-    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
+    def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for doc_id, text, lead, first, more in batch[["doc_id", "text", "lead", "first", "more"]].itertuples(index=False):
-                found = hashes(as_bytes(text), LENGTH)[0].view(np.int64)
-                each = more + 1
-                start = np.repeat(first - np.cumsum(each) + each, each) + np.arange(each.sum())
-                inside = start < len(found)  # false only where rows with different texts share a doc_id
-                start = start[inside].astype(np.int32)
-                yield found[start], np.repeat(lead, each)[inside], np.full(len(start), doc_id), start, np.zeros(len(start), np.int32)
+                raw = (text or "").encode()
+                yield pd.DataFrame({"lead": lead, "doc_id": doc_id, "first": first, "bytes": [raw[i : i + n + LENGTH] for i, n in zip(first, more)]})
 
-    table = docs.join(wanted, "doc_id").mapInPandas(lambda batches: in_blocks(strings(batches), splitters), BLOCKS)
-    return with_holder(table).filter("lead IS NULL OR doc_id > holder").select("doc_id", "first", "more")
+    around = docs.join(wanted, "doc_id").mapInPandas(surroundings, "lead long, doc_id long, first int, bytes binary").repartition("lead")
+    # Too short only where rows with different texts share a doc_id.
+    each = around.filter(F.length("bytes") >= LENGTH).select("*", F.explode(F.sequence(F.lit(0), F.length("bytes") - LENGTH)).alias("i"))
+    strings = each.select("lead", "doc_id", (F.col("first") + F.col("i")).alias("first"), F.xxhash64(F.substring("bytes", F.col("i") + 1, F.lit(LENGTH))).alias("string"))
+    holder = F.min("doc_id").over(Window.partitionBy("lead", "string"))
+    return strings.withColumn("holder", holder).filter("doc_id > holder").select("doc_id", "first", F.lit(0).alias("more"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -193,7 +199,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for batch in batches:
             out = []
             for doc_id, text, first, more in zip(batch["doc_id"], batch["text"], batch["first"], batch["more"]):
-                raw, cover = as_bytes(text), np.zeros(len(as_bytes(text)) + 1, np.int64)
+                raw = np.frombuffer((text or "").encode(), np.uint8)
+                cover = np.zeros(len(raw) + 1, np.int64)
                 if first is not None:
                     end = first + more + LENGTH
                     inside = end <= len(raw)
