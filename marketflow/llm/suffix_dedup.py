@@ -31,9 +31,9 @@ LENGTH, LEADING = 50, 20
 # Share of documents from which splitters are drawn.
 SAMPLE = 0.01
 # Places that a task holds before it passes them on.
-GATHERED = 1_000_000
+GATHERED = 400_000
 # Bytes of text that are hashed at a time.
-TOGETHER = 1 << 20
+TOGETHER = 1 << 18
 BLOCKS = "range int, lead array<long>, around array<long>, doc_id array<long>, first array<int>, more array<int>"
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
