@@ -13,6 +13,11 @@ candidate strings once (JVM-side regular expressions and higher-order
 functions), and the candidates are equi-joined with the symbol set.  A hot
 symbol is handled by the join's broadcast or by adaptive skew splitting; no
 title is ever paired with every symbol.
+
+A symbol with other characters (``BRK-B``, ``^GSPC``) is joined through its first
+run of letters, digits and dots, which is a candidate of every title that
+mentions it; the whole symbol is then counted in those titles only.  A symbol
+without any letter, digit or dot is not looked for.
 """
 
 from __future__ import annotations
@@ -23,10 +28,8 @@ from pyspark.sql import functions as F
 # A run of letters, digits and dots that starts where a mention may start: not
 # right after a letter, digit or dot, and, when right after a '$', with that
 # '$' itself not right after a letter, digit or dot.
-_RUN = (
-    r"(?:(?<![\p{L}\p{Nd}.$])|(?<=(?<![\p{L}\p{Nd}.])\$))"
-    r"([\p{L}\p{Nd}.]+)"
-)
+_START = r"(?:(?<![\p{L}\p{Nd}.$])|(?<=(?<![\p{L}\p{Nd}.])\$))"
+_RUN = _START + r"([\p{L}\p{Nd}.]+)"
 
 
 def candidate_strings(title: str | Column) -> Column:
@@ -59,6 +62,17 @@ def mentions(posts: DataFrame, symbols: DataFrame, id_col: str = "id", keep: lis
     Each run yields a candidate at most once per symbol, so counting the
     matching candidates counts the mentions.
     """
+    plain = F.col("stock_id").rlike(r"^[\p{L}\p{Nd}.]+\z")
     cands = posts.select(id_col, *keep, F.explode(candidate_strings("title")).alias("stock_id"))
-    matched = cands.join(symbols, "stock_id")
-    return matched.groupBy(id_col, "stock_id", *keep).agg(F.count(F.lit(1)).alias("mentions"))
+    matched = cands.join(symbols.where(plain), "stock_id")
+    counted = matched.groupBy(id_col, "stock_id", *keep).agg(F.count(F.lit(1)).alias("mentions"))
+
+    others = symbols.where(~plain).select("stock_id", F.regexp_extract("stock_id", r"[\p{L}\p{Nd}.]+", 0).alias("_run"))
+    titles = posts.select(
+        id_col, *keep, F.upper("title").alias("_title"), F.explode(F.array_distinct(candidate_strings("title"))).alias("_run")
+    )
+    # The whole symbol stands in a lookahead, so overlapping occurrences count too.
+    quoted = F.regexp_replace("stock_id", r"([^\p{L}\p{Nd}])", r"\\$1")
+    whole = F.concat(F.lit(_START + "(?="), quoted, F.lit(r"(?![\p{L}\p{Nd}]|\.\p{L}))"))
+    found = titles.where("_run != ''").join(others, "_run").withColumn("mentions", F.regexp_count("_title", whole).cast("bigint"))
+    return counted.unionByName(found.where("mentions > 0").select(*counted.columns))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marketflow.functions.columns import stable_key
 from marketflow.operators.bars import with_returns
+from marketflow.session import cut_lineage
 
 # Words that read as bullish (+1) or bearish (-1) in post titles.
 BULLISH_WORDS = ["moon", "buy", "bull", "rally", "calls", "long", "squeeze", "beat", "buyback", "up", "breakout"]
@@ -79,8 +80,9 @@ def next_day_forecast(bars: DataFrame, as_of_ts, n: int = 20) -> DataFrame:
     The close follows the trailing mean log return of the last ``n`` bars;
     the open follows the mean overnight gap; high and low keep the mean
     relative distance of high and low from the close.  Confidence falls with
-    the trailing return volatility.  Rows lacking a full window get no
-    forecast.
+    the trailing return volatility, and with every bar that the window lacks.
+    A bar without a positive close continues from the last one; only bars
+    before a symbol's first positive close get no forecast.
     """
     w = Window.partitionBy("stock_id").orderBy("date")
     trail = w.rowsBetween(-(n - 1), Window.currentRow)
@@ -92,15 +94,16 @@ def next_day_forecast(bars: DataFrame, as_of_ts, n: int = 20) -> DataFrame:
     feats = r.select(
         "stock_id",
         "date",
-        "close",
+        F.last(F.when(F.col("close") > 0, F.col("close")), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("close"),
         F.count(logret).over(trail).alias("_n"),
         F.avg(logret).over(trail).alias("drift"),
         F.stddev_samp(logret).over(trail).alias("vol"),
         F.avg(gap).over(trail).alias("gap"),
         F.avg(up).over(trail).alias("up"),
         F.avg(down).over(trail).alias("down"),
-    ).where((F.col("_n") >= n - 1) & F.col("close").isNotNull() & (F.col("close") > 0))
-    pclose = F.col("close") * F.exp("drift")
+    ).where(F.col("close").isNotNull())
+    pclose = F.col("close") * F.exp(F.coalesce("drift", F.lit(0.0)))
+    filled = (F.least("_n", F.lit(n - 1)) + 1) / n
     pred_date = _next_weekday(F.col("date"))
     return feats.select(
         stable_key(F.col("stock_id"), F.date_format(pred_date, "yyyy-MM-dd"), F.lit(FORECAST_MODEL)).alias("prediction_id"),
@@ -114,7 +117,7 @@ def next_day_forecast(bars: DataFrame, as_of_ts, n: int = 20) -> DataFrame:
         pclose.alias("predicted_close"),
         F.lit(as_of_ts).cast("timestamp").alias("prediction_timestamp"),
         F.lit(FORECAST_MODEL).alias("model_version"),
-        (1 / (1 + 100 * F.coalesce("vol", F.lit(0.0)))).alias("confidence_level"),
+        (filled / (1 + 100 * F.coalesce("vol", F.lit(0.0)))).alias("confidence_level"),
     )
 
 
@@ -122,11 +125,19 @@ FEATURES = ["ret_1", "ret_5", "sma_gap", "vol_20", "range_1", "mentions_1", "men
 
 
 def direction_features(bars: DataFrame, mention_counts: DataFrame) -> DataFrame:
-    """Per current bar: trailing return features, mention counts and the next-day label."""
+    """Per current bar: trailing return features, mention counts and the next-day label.
+
+    Mentions on a day without a bar, such as a weekend, count for the symbol's
+    next bar.  A feature that a bar lacks is 0, so every bar is kept.
+    """
     w = Window.partitionBy("stock_id").orderBy("date")
     r = with_returns(bars)
     m = mention_counts.select("stock_id", F.col("day").alias("date"), F.col("n_posts").alias("_m"))
-    j = r.join(m, ["stock_id", "date"], "left").withColumn("_m", F.coalesce("_m", F.lit(0)).cast("double"))
+    days = r.withColumn("_bar", F.lit(True)).join(m, ["stock_id", "date"], "full")
+    so_far = F.sum(F.coalesce("_m", F.lit(0))).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    j = days.withColumn("_so_far", so_far).where("_bar").withColumn(
+        "_m", (F.col("_so_far") - F.lag("_so_far", 1, 0).over(w)).cast("double")
+    )
     sma = F.avg("close").over(w.rowsBetween(-19, 0))
     feats = j.select(
         "stock_id",
@@ -141,7 +152,7 @@ def direction_features(bars: DataFrame, mention_counts: DataFrame) -> DataFrame:
         F.lead("daily_return").over(w).alias("_next"),
     )
     label = F.when(F.col("_next").isNotNull(), (F.col("_next") > 0).cast("double"))
-    return feats.withColumn("label", label).drop("_next").na.drop(subset=FEATURES)
+    return feats.withColumn("label", label).drop("_next").na.fill(0.0, subset=FEATURES)
 
 
 def direction_classifier(features: DataFrame, split_date) -> DataFrame:
@@ -151,8 +162,8 @@ def direction_classifier(features: DataFrame, split_date) -> DataFrame:
     label (null for the newest bar) and which side of the split it lies on.
     """
     # Features feed the scaler fit, every optimizer pass and the scoring:
-    # computed once and kept (memory, spilling to disk) for the duration.
-    features = features.persist()
+    # computed once and kept in the shared folder.
+    features = cut_lineage(features)
     train = features.where((F.col("date") < F.lit(split_date).cast("date")) & F.col("label").isNotNull())
     pipe = Pipeline(
         stages=[

@@ -59,7 +59,7 @@ def message_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "messages-dedup")
     q = p.start_message_dedup(_landed(spark, root, "post_messages"), f"{out}/distinct", f"{out}/_checkpoint")
     run_to_end(q)
-    return p.read_batches(spark, f"{out}/distinct", StructType.fromDDL(p.DEDUP_OUTPUT))
+    return p.read_distinct_messages(spark, f"{out}/distinct")
 
 
 def mention_counts_stream_hourly(spark: SparkSession, root: str) -> DataFrame:

@@ -27,29 +27,22 @@ def _trigger(writer, trigger: dict | None):
 # ---- posts ingest -------------------------------------------------------------------
 
 
-def first_seen_rows(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """Streaming aggregate of ``stream`` by ``keys`` that marks first sightings.
-
-    Each key keeps its smallest row (copies are equal, so any one stands for
-    all) and the first and last micro-batch time in which it was seen;
-    ``current_timestamp()`` is fixed per micro-batch.  In update mode a batch
-    emits the keys it saw, and a key is new in that batch exactly when both
-    times are equal.  The aggregate's partial step runs map-side, so copies
-    are collapsed before they are shuffled, and its state lives in the
-    checkpoint.
+def earliest_rows(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Streaming aggregate that keeps the smallest row of each key.
+
+    The row is marked with the time of the micro-batch that brought it;
+    ``current_timestamp()`` is fixed per micro-batch.  The aggregate's partial
+    step runs map-side, so copies are collapsed before they are shuffled, and
+    its state lives in the checkpoint.
     """
     cols = [c for c in stream.columns if c not in keys]
     marked = stream.withColumn("_batch", F.current_timestamp())
-    return marked.groupBy(*keys).agg(
-        F.min(F.struct(*cols)).alias("_row"),
-        F.min("_batch").alias("_first_batch"),
-        F.max("_batch").alias("_last_batch"),
-    )
+    return marked.groupBy(*keys).agg(F.min(F.struct(*cols, "_batch")).alias("_row"), F.max("_batch").alias("_last_batch"))
 
 
-def new_in_batch(batch: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of an update-mode ``first_seen_rows`` batch whose keys are new."""
-    return batch.where(F.col("_first_batch") == F.col("_last_batch")).select(*keys, "_row.*")
+def changed_in_batch(batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of an update-mode ``earliest_rows`` batch that are new or earlier than before."""
+    return batch.where(F.col("_row._batch") == F.col("_last_batch")).select(*keys, "_row.*").drop("_batch")
 
 
 def start_posts_ingest(polls: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -131,19 +124,19 @@ def start_message_dedup(
 ) -> StreamingQuery:
     """Keep each distinct message value once: its earliest record.
 
-    Keyed streaming state per value (``first_seen_rows``) keeps the earliest
-    (timestamp, partition, offset); only values first seen in a batch are
-    written, each to its batch's folder at most once, so a value repeated in
-    a later batch or after a restart is never written again.
+    Keyed streaming state per value (``earliest_rows``) keeps the earliest
+    (timestamp, partition, offset).  A batch writes a value only when it is new
+    or when an earlier record of it arrived late; ``read_distinct_messages``
+    then takes the earliest.
     """
     use_disk_backed_state(records.sparkSession)
     rows = records.where(F.col("topic") == topic).select("timestamp", "partition", "offset", "value")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(new_in_batch(batch, ["value"]).select(*DEDUP_OUTPUT_COLUMNS), table, batch_id)
+        write_batch_once(changed_in_batch(batch, ["value"]).select(*DEDUP_OUTPUT_COLUMNS), table, batch_id)
 
     writer = (
-        first_seen_rows(rows, ["value"])
+        earliest_rows(rows, ["value"])
         .writeStream.outputMode("update")
         .foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint)
@@ -151,6 +144,13 @@ def start_message_dedup(
     return _trigger(writer, trigger).start()
 
 
+def read_distinct_messages(spark, table: str) -> DataFrame:
+    """The earliest record of each message value that ``start_message_dedup`` wrote."""
+    rows = read_batches(spark, table, StructType.fromDDL(DEDUP_OUTPUT))
+    earliest = rows.groupBy("value").agg(F.min(F.struct("timestamp", "partition", "offset")).alias("_row"))
+    return earliest.select("value", "_row.*").select(*DEDUP_OUTPUT_COLUMNS)
+
+
 def start_hourly_counts(
     records: DataFrame, table_root: str, checkpoint: str, topic: str = msg.POST_TOPIC, trigger: dict | None = None
 ) -> StreamingQuery:

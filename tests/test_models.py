@@ -36,10 +36,27 @@ def test_forecast_matches_brute_force(spark, scratch):
     assert math.isclose(got[last].predicted_close, expect, rel_tol=1e-12)
     assert math.isclose(got[last].predicted_high, expect * 1.02 / 1.0, rel_tol=1e-9)
     assert got[last].prediction_date == dt.date(2024, 1, 31)
-    assert min(got) == dt.date(2024, 1, 20)  # the first bar with 19 earlier returns in its window
+    assert min(got) == dt.date(2024, 1, 1) and got[min(got)].predicted_close == closes[0]  # nothing to go by yet
+    assert got[min(got)].confidence_level == 1 / 20
     assert 0 < got[last].confidence_level <= 1
 
 
+def test_forecast_continues_from_the_last_close(spark, scratch):
+    land(scratch, "bar_feed", [bar(1, "AAA", "2024-01-02", close=10.0), bar(2, "AAA", "2024-01-03", close=None)])
+    got = {r.as_of_date.day: r.predicted_close for r in jobs.next_day_close_forecast(spark, scratch).collect()}
+    assert got == {2: 10.0, 3: 10.0}
+
+
+def test_weekend_mentions_count_for_the_next_bar(spark):
+    day = [dt.date(2024, 1, d) for d in range(5, 10)]  # Friday to Tuesday
+    bars = spark.createDataFrame([("AAA", d, 1.0, 2.0, 1.0, c) for d, c in ((day[0], 1.0), (day[3], 1.5), (day[4], None))],
+                                 "stock_id string, date date, open double, high double, low double, close double")
+    counts = spark.createDataFrame([("AAA", day[0], 1), ("AAA", day[1], 2), ("AAA", day[2], 3), ("AAA", day[3], 4)],
+                                   "stock_id string, day date, n_posts long")
+    got = {r.date: r.mentions_1 for r in models.direction_features(bars, counts).collect()}
+    assert got == {day[0]: 1, day[3]: 9, day[4]: 0}
+
+
 def test_classifier_held_out_accuracy(spark, scratch):
     rng = np.random.default_rng(5)
     rows, polls, seq, price = [], [], 0, {}

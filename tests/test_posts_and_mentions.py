@@ -259,3 +259,13 @@ def test_published_text_topic_matches_records(spark, scratch):
     assert sorted(json.dumps(x, sort_keys=True) for x in lines) == sorted(
         json.dumps(json.loads(r.value), sort_keys=True) for r in records.collect()
     )
+
+
+def test_symbols_with_other_characters_are_found(spark):
+    titles = ["brk-b or $BRK-B?", "XBRK-B, BRK-BA, BRK-B.A", "^gspc up", "A^GSPC", "BTC-USD-USD and BTC-USD.", "A-A-A", None]
+    symbols = ["BRK-B", "^GSPC", "BTC-USD", "A-A", "BRK"]
+    posts = spark.createDataFrame(list(enumerate(titles)), "id int, title string")
+    table = spark.createDataFrame([(x,) for x in symbols], "stock_id string")
+    got = {(r.id, r.stock_id): r.mentions for r in M.mentions(posts, table).collect()}
+    want = {(i, x): n for i, t in enumerate(titles) if t for x, n in brute_mentions(t, symbols).items()}
+    assert got == want and got[(0, "BRK-B")] == 2 and got[(5, "A-A")] == 2 and (3, "^GSPC") not in got

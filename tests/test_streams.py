@@ -92,7 +92,7 @@ def test_message_streams_restart(spark, scratch):
     assert consumed.select("partition", "offset").distinct().count() == consumed.count()
     times = {(r.partition, r.offset): r.date_created_utc for r in consumed.collect()}
     assert times[(0, 1)] == dt.datetime(2024, 1, 2, 3, 4, 5) and times[(1, 0)] is None
-    distinct_rows = p.read_batches(spark, f"{out}/distinct", schemas.POST_MESSAGES).collect()
+    distinct_rows = p.read_distinct_messages(spark, f"{out}/distinct").collect()
     distinct = {(r.partition, r.offset) for r in distinct_rows}
     assert len(distinct) == len(distinct_rows)
     first = {}
@@ -126,3 +126,12 @@ def test_state_store_choice_is_respected(spark):
         assert spark.conf.get(key) == custom
     finally:
         spark.conf.set(key, before)
+
+
+def test_a_late_file_with_an_earlier_record_wins(spark, scratch):
+    landing, out = f"{scratch}/in", f"{scratch}/out"
+    for offset, minute in ((7, 30), (3, 10), (9, 50)):  # read in this order; the message is made up
+        rec = message("reddit-stream", 0, offset, "same text", when=ts(2024, 1, 1) + dt.timedelta(minutes=minute))
+        spark.createDataFrame([rec], schemas.POST_MESSAGES).write.mode("append").parquet(landing)
+        run_to_end(p.start_message_dedup(file_stream(spark, landing, schemas.POST_MESSAGES), f"{out}/distinct", f"{out}/cp"))
+    assert [r.offset for r in p.read_distinct_messages(spark, f"{out}/distinct").collect()] == [3]
