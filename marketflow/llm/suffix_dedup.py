@@ -161,17 +161,20 @@ def repeated_strings(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     """``(doc_id, first, more)`` of single strings, looked up at the suspected suffixes, that an earlier document has.
 
     The bytes around a suffix travel as one row and are cut into strings where
-    all rows with the same leading bytes have met.
+    all rows with the same leading bytes have met.  The left join shuffles the
+    texts just as the last join of ``remove_repeats`` does, so Spark does it once.
     """
     wanted = suspects.groupBy("doc_id").agg(*(F.collect_list(name).alias(name) for name in ("lead", "first", "more")))
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for doc_id, text, lead, first, more in batch[["doc_id", "text", "lead", "first", "more"]].itertuples(index=False):
+                if lead is None:
+                    continue
                 raw = (text or "").encode()
                 yield pd.DataFrame({"lead": lead, "doc_id": doc_id, "first": first, "bytes": [raw[i : i + n + LENGTH] for i, n in zip(first, more)]})
 
-    around = docs.join(wanted, "doc_id").mapInPandas(surroundings, "lead long, doc_id long, first int, bytes binary").repartition("lead")
+    around = docs.join(wanted, "doc_id", "left").mapInPandas(surroundings, "lead long, doc_id long, first int, bytes binary").repartition("lead")
     # Too short only where rows with different texts share a doc_id.
     each = around.filter(F.length("bytes") >= LENGTH).select("*", F.explode(F.sequence(F.lit(0), F.length("bytes") - LENGTH)).alias("i"))
     strings = each.select("lead", "doc_id", (F.col("first") + F.col("i")).alias("first"), F.xxhash64(F.substring("bytes", F.col("i") + 1, F.lit(LENGTH))).alias("string"))
