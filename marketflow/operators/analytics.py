@@ -224,11 +224,9 @@ def revision_log(typed_feed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("landings"),
         F.min_by("close", "seq").alias("first_close"),
         F.max_by("close", "seq").alias("last_close"),
-        F.count_distinct(F.to_json(vals, {"ignoreNullFields": "false"})).alias("_versions"),
-    )
-    return agg.where(F.col("landings") > 1).select(
-        "stock_id", "date", "landings", "first_close", "last_close", (F.col("_versions") > 1).alias("changed")
+        (~F.min(vals).eqNullSafe(F.max(vals))).alias("changed"),
     )
+    return agg.where(F.col("landings") > 1)
 
 
 def landing_lag(typed_feed: DataFrame, late_days: int = 2) -> DataFrame:

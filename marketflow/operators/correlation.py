@@ -1,8 +1,8 @@
 """Pairwise Pearson correlation of daily returns over common days.
 
-Symbols are numbered and cut into blocks of ``block`` symbols.  Every return
-row is sent to the block pairs its symbol takes part in (a replicated join for
-a blocked matrix product), and each block pair is one group: at most
+Symbols are numbered and cut into blocks of ``block`` symbols.  The returns of a
+symbol are packed into one row, which is sent to the block pairs its symbol takes
+part in (a replicated join for a blocked matrix product), and each block pair is one group: at most
 2 x ``block`` symbols times the trading days of the calendar, whatever the
 table size.  Inside a group the six masked sums of every symbol pair
 (common days, sums, sums of squares and cross products) are dense matrix
@@ -27,17 +27,16 @@ def _block_pair(min_common: int):
         bj = int(pdf["bj"].iloc[0])
         side_a = pdf[pdf["blk"] == bi]
         side_b = pdf[pdf["blk"] == bj]
-        days = np.union1d(side_a["d"].to_numpy(), side_b["d"].to_numpy())
+        days = np.unique(np.concatenate(pdf["d"].to_list()))
 
         def dense(side):
-            names = np.sort(side["stock_id"].unique())
-            x = np.zeros((len(days), len(names)))
-            m = np.zeros((len(days), len(names)))
-            r = np.searchsorted(days, side["d"].to_numpy())
-            c = np.searchsorted(names, side["stock_id"].to_numpy())
-            x[r, c] = side["ret"].to_numpy()
-            m[r, c] = 1.0
-            return names, x, m
+            x = np.zeros((len(days), len(side)))
+            m = np.zeros((len(days), len(side)))
+            for c, (d, ret) in enumerate(zip(side["d"], side["ret"])):
+                r = np.searchsorted(days, d)
+                x[r, c] = ret
+                m[r, c] = 1.0
+            return side["stock_id"].to_numpy(), x, m
 
         na, xa, ma = dense(side_a)
         nb, xb, mb = dense(side_b)
@@ -70,7 +69,7 @@ def _block_pair(min_common: int):
     return run
 
 
-def pairwise(returns: DataFrame, min_common: int = 60, block: int = 64) -> DataFrame:
+def pairwise(returns: DataFrame, min_common: int = 60, block: int = 256) -> DataFrame:
     """Correlation of every symbol pair a < b with at least ``min_common`` common days."""
     r = returns.where(F.col("daily_return").isNotNull()).select(
         "stock_id", F.datediff("date", F.lit("1970-01-01")).alias("d"), F.col("daily_return").alias("ret")
@@ -79,7 +78,9 @@ def pairwise(returns: DataFrame, min_common: int = 60, block: int = 64) -> DataF
     n_symbols = names.count()
     n_blocks = max(1, -(-n_symbols // block))
     blocks = names.select("stock_id", (F.col("sym_idx") / block).cast("int").alias("blk"))
-    tagged = r.join(blocks, "stock_id")
+    # One row per symbol, as long as its trading days.
+    packed = r.groupBy("stock_id").agg(F.collect_list(F.struct("d", "ret")).alias("days"))
+    tagged = packed.select("stock_id", "days.d", "days.ret").join(blocks, "stock_id")
     other = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("other")
     fanned = tagged.select("*", other).select(
         "stock_id", "d", "ret", "blk",

@@ -1,7 +1,7 @@
 """Wide vendor downloads: one row per download and day, one column per
-(field, symbol).  Reshaped to long bars in a single projection straight after
-the scan: each row builds a map from symbol key to its five measures, and the
-download's requested symbols are looked up in it.  Which symbols are complete
+(field, symbol).  Every row is taken apart into one row per symbol with its five
+measures, and joined with the positions of the symbols in the download's
+request.  Which symbols are complete
 is a property of the schema, so it is decided once on the driver from the
 column names, never from the data.
 """
@@ -42,21 +42,6 @@ def requested_symbols(panels: DataFrame) -> DataFrame:
     return panels.withColumn("_req", F.array_distinct(F.filter(parts, lambda x: x != "")))
 
 
-def _measure_map(panels: DataFrame, complete: list[str]) -> F.Column:
-    cols = {c.lower(): c for c in panels.columns}
-    entries = []
-    for key in complete:
-        entries.append(F.lit(key))
-        entries.append(
-            F.struct(
-                *[nan_to_null(F.col(f"`{cols[f + '__' + key]}`")).alias(f) for f in FIELDS]
-            )
-        )
-    if not entries:
-        return F.create_map().cast("map<string,struct<open:double,high:double,low:double,close:double,volume:double>>")
-    return F.create_map(*entries)
-
-
 def unpivot(panels: DataFrame) -> DataFrame:
     """Long bars of every download: one row per panel row and complete requested symbol.
 
@@ -65,27 +50,31 @@ def unpivot(panels: DataFrame) -> DataFrame:
     """
     fields = symbol_fields(panels.columns)
     complete = sorted(k for k, f in fields.items() if set(FIELDS) <= f)
-    req = requested_symbols(panels).select(
-        "download_id", "downloaded_at", "date", _measure_map(panels, complete).alias("_m"), "_req"
+    columns = {c.lower(): c for c in panels.columns}
+    measures = [
+        F.struct(F.lit(key).alias("key"), *[nan_to_null(F.col(f"`{columns[f + '__' + key]}`")).alias(f) for f in FIELDS])
+        for key in complete
+    ]
+    nothing = F.array().cast("array<struct<key:string,open:double,high:double,low:double,close:double,volume:double>>")
+    request = F.md5("requested").alias("request")
+    each = panels.select(
+        "download_id", "downloaded_at", "date", request, F.explode(F.array(*measures) if measures else nothing).alias("bar")
+    ).select("download_id", "downloaded_at", "date", "request", "bar.*")
+    wanted = (
+        requested_symbols(panels.select("requested").distinct())
+        .select(request, F.posexplode("_req").alias("pos", "stock_id"))
+        .withColumn("key", column_key(F.col("stock_id")))
     )
-    long = req.select(
-        "download_id",
-        "downloaded_at",
-        "date",
-        "_m",
-        F.posexplode("_req").alias("pos", "stock_id"),
-    )
-    bar = F.element_at("_m", column_key(F.col("stock_id")))
-    return long.where(bar.isNotNull()).select(
+    return each.join(wanted, ["request", "key"]).select(
         "download_id",
         F.col("pos").cast("bigint").alias("pos"),
         "stock_id",
         "date",
-        bar["open"].alias("open"),
-        bar["high"].alias("high"),
-        bar["low"].alias("low"),
-        bar["close"].alias("close"),
-        truncate_to_long(bar["volume"]).alias("volume"),
+        "open",
+        "high",
+        "low",
+        "close",
+        truncate_to_long(F.col("volume")).alias("volume"),
         "downloaded_at",
     )
 
@@ -112,10 +101,7 @@ def missing_symbols(panels: DataFrame) -> DataFrame:
 def latest_download(panels: DataFrame) -> DataFrame:
     """Rows of the latest download (greatest downloaded_at, then download_id).
 
-    The winner is found by a global max over a two-field struct (a partial
-    aggregate per task), then kept with a broadcast semi-join of one row.
+    Its id is found first, so that the scan can skip the files of all others.
     """
-    best = panels.agg(F.max(F.struct("downloaded_at", "download_id")).alias("b")).select(
-        F.col("b.download_id").alias("_best")
-    )
-    return panels.join(F.broadcast(best), panels.download_id == best._best, "left_semi")
+    latest = panels.agg(F.max(F.struct("downloaded_at", "download_id")).alias("latest")).first()["latest"]
+    return panels.where(F.col("download_id") == F.lit(latest["download_id"] if latest else None))

@@ -28,20 +28,10 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """Every visible file below ``folder`` (names starting with '_' or '.' skipped), sorted."""
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders directly in ``folder``, in one call; none if it is missing."""
     fs, p = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    out = []
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        path = it.next().getPath()
-        rel = path.toString()[len(p.toString()):].strip("/").split("/")
-        if any(part.startswith(("_", ".")) and "=" not in part for part in rel):
-            continue
-        out.append(path.toString())
-    return sorted(out)
+    return [found.getPath().getName() for found in fs.listStatus(p)] if fs.exists(p) else []
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -64,19 +64,24 @@ def merge_prices(spark: SparkSession, valid: DataFrame, prices_root: str) -> Non
     store.upsert(spark, with_month(valid), prices_root, PRICE_KEYS, "seq", partition_by="month")
 
 
+def compact_prices(spark: SparkSession, prices_root: str) -> None:
+    """Join the loads of every month that has several; run it now and then to keep reads fast."""
+    store.compact(spark, prices_root, PRICE_KEYS, "seq", partition_by="month")
+
+
 def read_prices(spark: SparkSession, prices_root: str, start=None, end=None) -> DataFrame:
     """Stored prices; with ``start``/``end`` (dates, end excluded) only the
     month partitions overlapping the range are read, and the date filter
     itself is pushed into the Parquet scan."""
     if start is None and end is None:
-        return store.read(spark, prices_root, schema=PRICES_STORED).select(*PRICE_COLUMNS)
+        return store.read(spark, prices_root, PRICES_STORED, keys=PRICE_KEYS, seq="seq").select(*PRICE_COLUMNS)
     lo = start.strftime("%Y-%m") if start is not None else None
     hi = (end - dt.timedelta(days=1)).strftime("%Y-%m") if end is not None else None
 
     def overlaps(month: str) -> bool:
         return (lo is None or month >= lo) and (hi is None or month <= hi)
 
-    df = store.read(spark, prices_root, schema=PRICES_STORED, keep_partition=overlaps).select(*PRICE_COLUMNS)
+    df = store.read(spark, prices_root, PRICES_STORED, overlaps, PRICE_KEYS, "seq").select(*PRICE_COLUMNS)
     if start is not None:
         df = df.where(F.col("date") >= F.lit(start))
     if end is not None:
@@ -157,6 +162,11 @@ def merge_dimension(spark: SparkSession, updates: DataFrame, dim_root: str) -> N
     store.upsert(spark, keyed, dim_root, ["symbol"], "seq")
 
 
+def read_dimension(spark: SparkSession, dim_root: str) -> DataFrame:
+    """The stored ticker dimension."""
+    return store.read(spark, dim_root, keys=["symbol"], seq="seq").select("symbol", *DIM_ATTRIBUTES)
+
+
 def load_ticker_updates(spark: SparkSession, root: str, warehouse: str) -> None:
     """Merge the ticker change records of ``root`` into ``warehouse``'s dimension."""
     merge_dimension(spark, tables.ticker_updates(spark, root), f"{warehouse}/ticker_dim")
@@ -170,7 +180,7 @@ def ticker_dim_upsert(spark: SparkSession, root: str) -> DataFrame:
     if mid is not None:
         merge_dimension(spark, updates.where(F.col("seq") <= mid), f"{out}/ticker_dim")
     merge_dimension(spark, updates, f"{out}/ticker_dim")
-    return store.read(spark, f"{out}/ticker_dim").select("symbol", *DIM_ATTRIBUTES)
+    return read_dimension(spark, f"{out}/ticker_dim")
 
 
 # ---- vendor loads -------------------------------------------------------------------

@@ -1,16 +1,17 @@
 """Stored warehouse tables on plain Parquet with atomic, append-only commits.
 
 A table folder holds data folders and numbered commit manifests.  A manifest
-lists, for every partition value, the folder that holds that partition's
-current rows; readers read the newest manifest only.  Writers never delete or
-overwrite files: they write new data folders first and publish a new manifest
+lists, for every partition value, the folders that hold that partition's rows,
+one for each load; readers read the newest manifest only.  Writers never delete
+or overwrite files: they write new data folders first and publish a new manifest
 last, so a failed load leaves the previous contents fully readable.
 
 * ``replace`` publishes a manifest that lists only the new data.
-* ``upsert`` merges incoming rows into the partitions they touch (per key the
-  highest sequence wins, so replaying merged rows changes nothing) and
-  publishes a manifest that swaps just those partitions; untouched partitions
-  keep their folders and are never read or rewritten.
+* ``upsert`` writes the incoming rows alone, beside what is stored, so its cost
+  depends on the load and not on the table.  Readers take the row with the
+  highest sequence of every key where a partition has several loads.
+* ``compact`` joins the loads of such partitions into one, after which they are
+  read as they are.
 
 One writer per table is assumed.  Superseded folders stay until an operator
 removes them.
@@ -20,72 +21,89 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from marketflow.operators.bars import newest_per_key
 from marketflow.plans import files
 
 COMMITS = "_commits"
 PART_DIR = "_part"
+LOAD = "_load"  # number of the commit that brought a row
 
 
 def _root(root: str) -> str:
     return root.rstrip("/")
 
 
-def _latest_commit(spark: SparkSession, root: str) -> tuple[int, dict[str, str]]:
-    """Number and content (partition value -> folder) of the newest manifest."""
-    names = [p for p in files.list_files(spark, f"{_root(root)}/{COMMITS}") if p.endswith(".txt")]
+def _latest_commit(spark: SparkSession, root: str) -> tuple[int, dict[str, list[str]]]:
+    """Number and content (partition value -> folders) of the newest manifest."""
+    folder = f"{_root(root)}/{COMMITS}"
+    names = [name for name in files.list_names(spark, folder) if name.endswith(".txt")]
     if not names:
         return 0, {}
-    newest = max(names, key=lambda p: p.rsplit("/", 1)[-1])
-    number = int(newest.rsplit("/", 1)[-1].split("-")[0])
-    parts = {}
-    for line in files.read_text(spark, newest).splitlines():
+    newest = max(names)
+    parts: dict[str, list[str]] = {}
+    for line in files.read_text(spark, f"{folder}/{newest}").splitlines():
         if "\t" in line:
-            k, v = line.split("\t", 1)
-            parts[k] = v
-    return number, parts
+            value, path = line.split("\t", 1)
+            parts.setdefault(value, []).append(path)
+    return int(newest.split("-")[0]), parts
 
 
-def _publish(spark: SparkSession, root: str, number: int, parts: dict[str, str]) -> None:
-    text = "".join(f"{k}\t{v}\n" for k, v in sorted(parts.items()))
+def _publish(spark: SparkSession, root: str, number: int, parts: dict[str, list[str]]) -> None:
+    text = "".join(f"{value}\t{path}\n" for value, paths in sorted(parts.items()) for path in paths)
     name = f"{number:010d}-{uuid.uuid4().hex[:8]}.txt"
     files.write_text_atomically(spark, f"{_root(root)}/{COMMITS}/{name}", text)
 
 
+def newest_rows(rows: DataFrame, keys: list[str], seq: str) -> DataFrame:
+    """Per key the row with the highest ``seq``; on equal ``seq`` the one that was loaded first.
+
+    So loading the same rows again changes nothing.
+    """
+    return newest_per_key(rows, keys, [seq, -F.col(LOAD)])
+
+
 def read(
     spark: SparkSession,
     root: str,
     schema: StructType | None = None,
-    keep_partition=None,
+    keep_partition: Callable[[str], bool] | None = None,
+    keys: list[str] | None = None,
+    seq: str | None = None,
 ) -> DataFrame:
     """The table's current rows; an empty frame of ``schema`` when it has none.
 
     ``keep_partition`` (a predicate on the partition value as text) prunes
-    partitions before anything is listed or read.
+    partitions before anything is listed or read.  Tables that are loaded by
+    ``upsert`` need its ``keys`` and ``seq``.
     """
     _, parts = _latest_commit(spark, root)
     if keep_partition is not None:
-        prefix = PART_DIR + "="
-        parts = {k: v for k, v in parts.items() if keep_partition(k[len(prefix):] if k.startswith(prefix) else k)}
-    folders = sorted(set(parts.values()))
-    if not folders:
+        parts = {k: v for k, v in parts.items() if keep_partition(k.removeprefix(PART_DIR + "="))}
+    if not parts:
         if schema is None:
             raise FileNotFoundError(root)
         return spark.createDataFrame([], schema)
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(*folders)
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(StructType([*schema.fields, StructField(LOAD, LongType())]))
+    single = {paths[0] for paths in parts.values() if len(paths) == 1}
+    several = {path for paths in parts.values() if len(paths) > 1 for path in paths}
+    found = [reader.parquet(*sorted(single))] if single else []
+    if several:
+        found.append(newest_rows(reader.parquet(*sorted(several)), keys, seq))
+    return reduce(DataFrame.unionByName, found).drop(LOAD)
 
 
 def _write_parts(
-    df: DataFrame, root: str, partition_by: str | None, keys: list[str] | None = None
-) -> dict[str, str]:
-    """Write ``df`` to a fresh data folder; return partition value -> folder.
+    df: DataFrame, root: str, number: int, partition_by: str | None, keys: list[str] | None = None
+) -> dict[str, list[str]]:
+    """Write ``df`` to a fresh data folder as load ``number``; return partition value -> folders.
 
     Rows are range-partitioned and sorted on (partition, keys) first, so each
     storage partition is written by a few tasks as a few large files sorted
@@ -98,9 +116,10 @@ def _write_parts(
     order = ([partition_by] if partition_by else []) + list(keys or [])
     if order:
         df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    df = df.withColumn(LOAD, F.lit(number).cast("bigint"))
     if partition_by is None:
         df.write.mode("errorifexists").parquet(folder)
-        return {"": folder}
+        return {"": [folder]}
     # The partition value is kept inside the files too, so each partition
     # folder can be read on its own.
     (
@@ -109,12 +128,7 @@ def _write_parts(
         .partitionBy(PART_DIR)
         .parquet(folder)
     )
-    parts = {}
-    for path in files.list_files(spark, folder):
-        seg = [s for s in path.split("/") if s.startswith(PART_DIR + "=")]
-        if seg:
-            parts[seg[-1]] = f"{folder}/{seg[-1]}"
-    return parts
+    return {name: [f"{folder}/{name}"] for name in files.list_names(spark, folder) if name.startswith(PART_DIR + "=")}
 
 
 def replace(
@@ -136,18 +150,9 @@ def prepare(
     keys: list[str] | None = None,
 ) -> Callable[[], None]:
     """Write ``df`` beside the table; the returned call makes it the whole content."""
-    number, _ = _latest_commit(spark, root)
-    parts = _write_parts(df, root, partition_by, keys)
-    return lambda: _publish(spark, root, number + 1, parts)
-
-
-def merge_newest(stored: DataFrame, incoming: DataFrame, keys: list[str], seq: str) -> DataFrame:
-    """Stored rows overlaid with incoming rows: per key the highest ``seq`` wins.
-
-    On equal ``seq`` the stored row is kept, so a replay is a no-op.
-    """
-    both = stored.withColumn("_stored", F.lit(1)).unionByName(incoming.withColumn("_stored", F.lit(0)))
-    return newest_per_key(both, keys, [seq, "_stored"]).drop("_stored")
+    number = _latest_commit(spark, root)[0] + 1
+    parts = _write_parts(df, root, number, partition_by, keys)
+    return lambda: _publish(spark, root, number, parts)
 
 
 def upsert(
@@ -158,49 +163,16 @@ def upsert(
     seq: str,
     partition_by: str | None = None,
 ) -> None:
-    """Merge ``incoming`` into the table at ``root`` (see module notes).
-
-    The incoming batch feeds several steps (the touched-partition lookup,
-    the range sampling of the write, the write itself), so its newest rows
-    are computed once and kept, spilling to disk, until the commit is
-    published.
-    """
-    incoming = newest_per_key(incoming, keys, [seq]).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _upsert(spark, incoming, root, keys, seq, partition_by)
-    finally:
-        incoming.unpersist()
+    """Merge ``incoming`` into the table at ``root`` without touching what is stored there."""
+    number, parts = _latest_commit(spark, root)
+    new = _write_parts(newest_per_key(incoming, keys, [seq]), root, number + 1, partition_by, keys)
+    _publish(spark, root, number + 1, parts | {value: parts.get(value, []) + paths for value, paths in new.items()})
 
 
-def _upsert(
-    spark: SparkSession,
-    incoming: DataFrame,
-    root: str,
-    keys: list[str],
-    seq: str,
-    partition_by: str | None,
-) -> None:
+def compact(spark: SparkSession, root: str, keys: list[str], seq: str, partition_by: str | None = None) -> None:
+    """Join the loads of every partition that has several, so that reading need not merge them."""
     number, parts = _latest_commit(spark, root)
-    if number == 0 or not parts:
-        _publish(spark, root, number + 1, _write_parts(incoming, root, partition_by, keys))
-        return
-    if partition_by is None:
-        stored = spark.read.parquet(*sorted(set(parts.values())))
-        merged = merge_newest(stored, incoming.select(*stored.columns), keys, seq)
-        _publish(spark, root, number + 1, _write_parts(merged, root, None, keys))
-        return
-    touched_values = [
-        r[0] for r in incoming.select(F.col(partition_by).cast("string")).distinct().collect()
-    ]
-    touched = {f"{PART_DIR}={v}" for v in touched_values}
-    old = sorted(parts[t] for t in touched if t in parts)
-    columns = incoming.columns
-    if old:
-        stored = spark.read.parquet(*old).select(*columns)
-        merged = merge_newest(stored, incoming, keys, seq)
-    else:
-        merged = incoming
-    new_parts = _write_parts(merged, root, partition_by, keys)
-    parts = dict(parts)
-    parts.update(new_parts)
-    _publish(spark, root, number + 1, parts)
+    several = sorted(path for paths in parts.values() if len(paths) > 1 for path in paths)
+    if several:
+        rows = newest_rows(spark.read.parquet(*several), keys, seq)
+        _publish(spark, root, number + 1, parts | _write_parts(rows, root, number + 1, partition_by, keys))

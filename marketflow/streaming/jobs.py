@@ -8,7 +8,6 @@ returns the stored result read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from marketflow import schemas
@@ -28,8 +27,6 @@ CONSUMED = StructType(
     ]
 )
 
-HOURLY = "window_start timestamp, window_end timestamp, subreddit string, n_messages bigint, n_posts bigint"
-
 
 def _landed(spark: SparkSession, root: str, table: str) -> DataFrame:
     return file_stream(spark, root, schemas.INPUTS[table], glob=f"{table}.parquet")
@@ -66,6 +63,4 @@ def mention_counts_stream_hourly(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "hourly-counts")
     q = p.start_hourly_counts(_landed(spark, root, "post_messages"), f"{out}/hourly", f"{out}/_checkpoint")
     run_to_end(q)
-    return p.read_table_version(spark, f"{out}/hourly", StructType.fromDDL(HOURLY)).select(
-        "window_start", "window_end", "subreddit", "n_messages", "n_posts"
-    ).where(F.lit(True))
+    return p.read_hourly_counts(spark, f"{out}/hourly")

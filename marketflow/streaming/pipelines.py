@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from marketflow.operators import messages as msg
 from marketflow.operators import posts
-from marketflow.plans import export, sinks, store
+from marketflow.plans import export, sinks
 from marketflow.schemas import POST_MESSAGE_FIELDS
 from marketflow.streaming.common import use_disk_backed_state, write_batch_once
 
@@ -151,36 +151,43 @@ def read_distinct_messages(spark, table: str) -> DataFrame:
     return earliest.select("value", "_row.*").select(*DEDUP_OUTPUT_COLUMNS)
 
 
+HOURLY_PARTS = "window struct<start: timestamp, end: timestamp>, subreddit string, id string, n_messages bigint"
+
+
 def start_hourly_counts(
-    records: DataFrame, table_root: str, checkpoint: str, topic: str = msg.POST_TOPIC, trigger: dict | None = None
+    records: DataFrame, table: str, checkpoint: str, topic: str = msg.POST_TOPIC, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Hourly event-time message and distinct-post counts per community.
+    """Hourly event-time message counts of every post, for ``read_hourly_counts`` to add up.
 
-    Late records of any delay must still count, so no watermark drops them;
-    the aggregation runs in complete mode and each batch publishes the full
-    result as a new version of ``table_root``.  The state is one entry per
-    hour and community.
+    Late records of any delay must still count, so no watermark drops them.
+    The state is one number per hour, community and post, and a batch writes
+    only the numbers that it changed.
     """
     use_disk_backed_state(records.sparkSession)
     ev = msg.event_time(records, topic).where(F.col("event_time").isNotNull() & F.col("subreddit").isNotNull())
-    counts = ev.groupBy(F.window("event_time", "1 hour"), F.lower("subreddit").alias("subreddit")).agg(
-        F.count(F.lit(1)).alias("n_messages"), F.collect_set("id").alias("_ids")
-    )
-    shaped = counts.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "subreddit",
-        "n_messages",
-        F.size("_ids").cast("bigint").alias("n_posts"),
+    counts = ev.groupBy(F.window("event_time", "1 hour"), F.lower("subreddit").alias("subreddit"), "id").agg(
+        F.count(F.lit(1)).alias("n_messages")
     )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        store.replace(batch.sparkSession, batch, table_root)
+        write_batch_once(batch, table, batch_id)
 
-    writer = shaped.writeStream.outputMode("complete").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    writer = counts.writeStream.outputMode("update").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
+def read_hourly_counts(spark, table: str) -> DataFrame:
+    """Messages and distinct posts per hour and community; a post's count only grows, so its highest is the current one."""
+    parts = read_batches(spark, table, StructType.fromDDL(HOURLY_PARTS))
+    current = parts.groupBy("window", "subreddit", "id").agg(F.max("n_messages").alias("n_messages"))
+    return current.groupBy("window", "subreddit").agg(
+        F.sum("n_messages").alias("n_messages"), F.count("id").alias("n_posts")
+    ).select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+        "subreddit", "n_messages", "n_posts",
+    )
+
+
 # ---- prices ---------------------------------------------------------------------------------
 
 
@@ -213,10 +220,6 @@ def read_batches(spark, root: str, schema: StructType, fmt: str = "parquet", **o
     )
 
 
-def read_table_version(spark, root: str, schema: StructType) -> DataFrame:
-    return store.read(spark, root, schema)
-
-
 __all__ = [
     "start_posts_ingest",
     "start_messages_consume",

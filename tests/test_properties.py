@@ -5,6 +5,8 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from marketflow.plans import store
 
 KEYS = st.tuples(st.sampled_from(["AAA", "BBB", "CCC"]), st.integers(1, 4))
@@ -29,10 +31,11 @@ def newest(rows):
 @given(first=ROWS, second=ROWS)
 def test_merge_keeps_newest_and_is_idempotent(spark, first, second):
     second = [r for r in second if r[1] not in {x[1] for x in first}]
-    merged = store.merge_newest(frame(spark, first), frame(spark, second), ["stock_id", "date"], "seq")
+    loads = [frame(spark, rows).withColumn(store.LOAD, F.lit(i)) for i, rows in enumerate((first, second, second))]
+    merged = store.newest_rows(loads[0].union(loads[1]), ["stock_id", "date"], "seq")
     got = {(r.stock_id, r.date.day): (r.seq, r.close) for r in merged.collect()}
     assert got == newest(first + second)
-    again = store.merge_newest(merged, frame(spark, second), ["stock_id", "date"], "seq")
+    again = store.newest_rows(merged.unionByName(loads[2]), ["stock_id", "date"], "seq")
     assert {(r.stock_id, r.date.day): (r.seq, r.close) for r in again.collect()} == got
 
 

@@ -103,7 +103,7 @@ def test_message_streams_restart(spark, scratch):
             first[k] = min(first.get(k, cand), cand)
     assert distinct == {(c[1], c[2]) for c in first.values()}
     hourly = {(r.window_start, r.subreddit): (r.n_messages, r.n_posts)
-              for r in p.read_table_version(spark, f"{out}/hourly", None).collect()}
+              for r in p.read_hourly_counts(spark, f"{out}/hourly").collect()}
     ev = msg.event_time(batch).where("event_time IS NOT NULL AND subreddit IS NOT NULL")
     want = ev.groupBy(F.date_trunc("hour", "event_time").alias("h"), F.lower("subreddit").alias("s")).agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("id").alias("d"))
