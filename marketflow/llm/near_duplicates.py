@@ -24,8 +24,8 @@ from marketflow.llm.graph import components
 
 BANDS, ROWS = 42, 6
 BINS = BANDS * ROWS
-# Shingles of one block of a candidate group; two blocks meet in one task.
-BLOCK_SHINGLES = 1_000_000
+# Shingles of one block of a candidate group; at most two blocks meet in one task.
+BLOCK_SHINGLES = 250_000
 EMPTY = np.uint64(2**64 - 1)
 
 
@@ -102,12 +102,13 @@ def sketched(docs: DataFrame, words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, n_shingles long, set_key binary, bands array<long>")
 
 
-def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
+def linked(sets: list[np.ndarray], percent: int, joined: np.ndarray) -> np.ndarray:
     """The group number of each set, when sets of at least ``percent`` similarity are linked.
 
-    Every pair of groups is compared through an index of the shingles.  Members
-    that are already in the group of the first ones need no look-up of their
-    own: whatever they could link to looks them up itself.
+    ``joined`` marks sets that are known to be in one group.  Every pair of
+    groups is compared through an index of the shingles.  Members that are
+    already in the largest group need no look-up of their own: whatever they
+    could link to looks them up itself.
     """
     sizes = np.array([len(s) for s in sets])
     flat, code = np.unique(np.concatenate(sets), return_inverse=True)
@@ -122,9 +123,10 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         shared = np.bincount(owner[at], minlength=len(sets))
         return np.flatnonzero(100 * shared >= percent * (sizes + sizes[x] - shared))
 
-    first = {x: partners(x) for x in range(min(16, len(sets)))}
-    hub = max(first, key=lambda x: len(first[x]))
     group = np.arange(len(sets))
+    first = {} if joined.any() else {x: partners(x) for x in range(min(16, len(sets)))}
+    hub = max(first, key=lambda x: len(first[x])) if first else int(joined.argmax())
+    group[joined] = hub
     for x in [hub, *range(len(sets))]:
         if x == hub or group[x] != group[hub]:
             group[np.isin(group, group[first[x] if x in first else partners(x)])] = group[x]
@@ -134,12 +136,20 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
 def confirmed_links(docs: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` that hold on the full shingle sets of candidate groups.
 
-    ``groups`` has ``(doc_id, cluster, n_shingles)``.  A large cluster is split
-    into blocks, and every two blocks meet in one task.
+    ``groups`` has ``(doc_id, cluster, n_shingles, ties)``.  A large cluster is
+    split into blocks.  First every block is compared within itself and with
+    the member that has the most ties, the hub.  Two members that are both
+    joined with the hub need no link of their own, so only the others are then
+    compared with all blocks.
     """
-    blocks = groups.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    members = groups.join(blocks, "cluster").select("doc_id", "cluster", "blocks", own.alias("block"))
+
+    def blocks(size):
+        return F.ceil(F.sum(size) / BLOCK_SHINGLES).cast("int")
+
+    clusters = groups.groupBy("cluster").agg(blocks("n_shingles").alias("blocks"), F.max(F.struct("ties", "doc_id"))["doc_id"].alias("hub"))
+    members = groups.join(clusters, "cluster").select(
+        "doc_id", "cluster", "blocks", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block"), (F.col("doc_id") == F.col("hub")).alias("hub")
+    )
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -148,21 +158,36 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, words: int, percent: int
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         part = part.drop_duplicates("doc_id")
-        group = linked([np.frombuffer(x, np.uint64) for x in part["items"]], percent)
+        sets = [np.frombuffer(x, np.uint64) for x in part["items"]]
+        group = linked(sets, percent, part["joined"].to_numpy(bool))
         lowest = part.groupby(group)["doc_id"].transform("min")
-        return pd.DataFrame({"a": part["doc_id"], "b": lowest})[lowest != part["doc_id"]]
+        joined = np.isin(group, group[part["hub"].to_numpy(bool)])
+        return pd.DataFrame({"a": part["doc_id"], "b": lowest, "cluster": part["cluster"], "blocks": part["blocks"], "size": [len(x) for x in sets], "joined": joined})
 
-    sets = (
+    found = "a long, b long, cluster long, blocks int, size long, joined boolean"
+    sets = stored(
         docs.select(F.col("doc_id").cast("long"), "text")
         .join(members, "doc_id")
-        .mapInPandas(full_sets, "doc_id long, cluster long, blocks int, block int, items binary")
+        .mapInPandas(full_sets, "doc_id long, cluster long, blocks int, block int, hub boolean, items binary"),
+        "sets",
     )
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    return (
-        sets.select("doc_id", "cluster", "block", "items", other.alias("other"))
-        .groupBy("cluster", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-        .applyInPandas(lambda part: compare(part), "a long, b long")
+    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
+    with_hub = sets.withColumn("joined", F.lit(False)).withColumn("block", F.explode(F.when(F.col("hub"), every_block).otherwise(F.array("block"))))
+    near_hub = stored(with_hub.groupBy("cluster", "block").applyInPandas(lambda part: compare(part), found), "near-hub")
+
+    others = near_hub.filter("blocks > 1 AND NOT joined")
+    rests = others.groupBy("cluster").agg(blocks("size").alias("rests"))
+    left = sets.join(rests, "cluster").join(others.select(F.col("a").alias("doc_id"), F.lit(False).alias("joined")).distinct(), "doc_id", "left")
+    own = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("rests")).cast("int")
+    to_rests = F.transform(F.sequence(F.lit(0), F.col("rests") - 1), lambda r: F.struct(r.alias("rest"), F.col("block").alias("block")))
+    to_blocks = F.transform(every_block, lambda b: F.struct(own.alias("rest"), b.alias("block")))
+    pairs = left.withColumn("to", F.explode(F.when(F.col("joined").isNull(), to_rests).otherwise(F.array_union(to_rests, to_blocks))))
+    far = (
+        pairs.select("doc_id", "cluster", "blocks", "hub", "items", F.coalesce("joined", F.lit(True)).alias("joined"), "to.rest", "to.block")
+        .groupBy("cluster", "rest", "block")
+        .applyInPandas(lambda part: compare(part), found)
     )
+    return near_hub.union(far).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -184,10 +209,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         every.join(one, ["set_key", "doc_id"]).select("doc_id", "set_key", "n_shingles", "bands").dropDuplicates(["doc_id"]), "single"
     )
     keys = single.select("doc_id", F.explode("bands").alias("band"))
-    shared = keys.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    clusters = components(keys.join(shared, "band").select(F.col("doc_id").alias("a"), F.col("low").alias("b")))
+    shared = keys.groupBy("band").agg(F.min("doc_id").alias("low"), F.count("doc_id").alias("n")).filter("n > 1")
+    matches = stored(keys.join(shared, "band").select("doc_id", "low", "n"), "matches")
+    clusters = components(matches.select(F.col("doc_id").alias("a"), F.col("low").alias("b")))
+    ties = matches.groupBy("doc_id").agg(F.sum("n").alias("ties"))
     groups = stored(
-        single.select("doc_id", "n_shingles").join(clusters.toDF("doc_id", "cluster"), "doc_id"), "clusters"
+        single.select("doc_id", "n_shingles").join(clusters.toDF("doc_id", "cluster"), "doc_id").join(ties, "doc_id"), "clusters"
     )
     found = components(confirmed_links(docs, groups, words, percent))
     named = one.withColumnRenamed("doc_id", "node").join(found, "node", "left")
