@@ -7,7 +7,7 @@ its bigrams, within the length that the coefficient allows.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +31,9 @@ TEMPLATES = {
 }
 WORDS_ONLY = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 
+#: Bounds are widened by this much, so that no stretch exactly at the threshold is lost.
+ROUNDING = 1e-6
+
 
 def words(text: str | None) -> list[bytes]:
     """Lower-case letters and digits; punctuation and white space part words."""
@@ -54,28 +57,50 @@ class Scanner:
         n = np.fromiter((self.numbers.get(w, 0) for w in tokens), np.int64, len(tokens))
         return np.where((n[:-1] > 0) & (n[1:] > 0), n[:-1] * self.base + n[1:], 0)
 
+    def best_stretch(self, at: np.ndarray, shared: np.ndarray, bigrams: Counter) -> tuple[float, int, int]:
+        """Best stretch of a text for one template: (Dice coefficient, first word, number of words).
+
+        ``at`` holds the places of the ``shared`` bigrams.  The best stretch
+        starts and ends at such places, and every pair of them that can reach
+        the threshold is scored; of equals, the first and then the longest wins.
+        """
+        size, number = bigrams.total(), np.arange(len(at))
+        best = (0.0, 0, 0)
+        # Place i can start a stretch only if 2 * number - threshold * at rises enough from there on.
+        gain = 2 * number - self.threshold * at
+        starts = np.flatnonzero(np.maximum.accumulate(gain[::-1])[::-1] - gain + 2 >= self.threshold * (size + 1) - ROUNDING)
+        if not len(starts):
+            return best
+        # A bigram counts as often as the template has it: not if that many equal ones stand between start and place.
+        seen, latest = defaultdict(list), np.full(len(at), -1)
+        for i, bigram in enumerate(shared.tolist()):
+            if len(seen[bigram]) >= bigrams[bigram]:
+                latest[i] = seen[bigram][-bigrams[bigram]]
+            seen[bigram].append(i)
+        longest = int(size * (2 - self.threshold) / self.threshold + ROUNDING)
+        for i, end in zip(starts.tolist(), np.searchsorted(at, at[starts] + longest).tolist()):
+            span = at[i:end] - at[i] + 1
+            dice = 2 * np.cumsum(latest[i:end] < i) / (span + size)
+            last = len(dice) - 1 - int(dice[::-1].argmax())
+            if dice[last] > best[0]:
+                best = (float(dice[last]), int(at[i]), int(span[last]) + 1)
+        return best
+
     def scan(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """Best stretch for each template: (name, Dice coefficient, first word, number of words)."""
         found, pairs = [], self.pairs(words(text))
         places = np.flatnonzero(pairs)
         places = places[np.isin(pairs[places], self.any)]
         for name, bigrams, known in zip(self.names, self.bigrams, self.known):
-            size = bigrams.total()
-            at = places[np.isin(pairs[places], known)] if len(places) >= self.threshold * size / (2 - self.threshold) else places[:0]
-            if len(at) < self.threshold * size / (2 - self.threshold):
+            fewest = self.threshold * bigrams.total() / (2 - self.threshold) - ROUNDING
+            if len(places) < fewest:
+                continue
+            at = places[np.isin(pairs[places], known)]
+            if len(at) < fewest:
                 continue  # too few shared bigrams for any stretch
-            # The longest stretch that could still reach the threshold, from each shared bigram on.
-            longest = int(size * (2 - self.threshold) / self.threshold)
-            best = (0.0, 0, 0)
-            for length in {size, longest}:
-                end = np.searchsorted(at, at + length)
-                span = at[end - 1] - at + 1
-                bound = 2 * (end - np.arange(len(at))) / (span + size)
-                for i in np.flatnonzero(bound >= max(self.threshold, best[0])):
-                    inside = Counter(pairs[at[i] : at[i] + span[i]].tolist())
-                    best = max(best, (2 * (inside & bigrams).total() / (int(span[i]) + size), -int(at[i]), int(span[i]) + 1))
-            if best[0] >= self.threshold:
-                found.append((name, best[0], -best[1], best[2]))
+            dice, first, length = self.best_stretch(at, pairs[at], bigrams)
+            if dice >= self.threshold:
+                found.append((name, dice, first, length))
         return sorted(found, key=lambda x: (-x[1], x[0]))
 
 

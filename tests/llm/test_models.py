@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -48,6 +49,38 @@ def test_licence_inside_a_text():
     assert scanner.scan("free software is mentioned here, not licensed") == []
 
 
+def best_by_brute_force(text, template):
+    """(Dice coefficient, first word, number of words) over all stretches; of equals the first, then the longest."""
+    words, wanted = licences.words(text), licences.words(template)
+    wanted, best = Counter(zip(wanted, wanted[1:])), (0.0, 0, 0)
+    for first in range(len(words) - 1):
+        inside, common = Counter(), 0
+        for end in range(first + 1, len(words)):
+            pair = (words[end - 1], words[end])
+            inside[pair] += 1
+            common += inside[pair] <= wanted[pair]
+            best = max(best, (2 * common / (end - first + wanted.total()), -first, end - first + 1))
+    return best[0], -best[1], best[2]
+
+
+def test_edited_notices_are_scored_over_all_stretches():
+    # Notices with words inserted, left out and repeated, made up for the test.
+    draw = random.Random(6)
+    gpl = licences.TEMPLATES["GPL-3.0"].split()
+    texts = [" ".join([*gpl[:22], *["foreign"] * 14, *gpl[22:], "and", "so", "much", "more", "of", "the", "rest"])]
+    for template in [*licences.TEMPLATES.values()] * 6:
+        notice = template.split()
+        for _ in range(draw.randint(0, 4)):
+            at = draw.randrange(len(notice))
+            notice[at : at + draw.randint(0, 2)] = draw.choice([["foreign"] * draw.randint(1, 8), notice[at : at + 5] * 2, []])
+        texts.append(" ".join(["of", "the", "one", *notice, "two", "of", "the", "software", "and", "the", "license"]))
+    scanner = licences.Scanner(licences.TEMPLATES, 0.8)
+    assert "GPL-3.0" in [name for name, *_ in scanner.scan(texts[0])]
+    for text in texts:
+        best = {name: best_by_brute_force(text, template) for name, template in licences.TEMPLATES.items()}
+        assert {name: tuple(rest) for name, *rest in scanner.scan(text)} == {n: b for n, b in best.items() if b[0] >= 0.8}
+
+
 def test_forward_recursion_is_exact():
     random_values = np.random.default_rng(1).random
     normal = lambda x, axis: x / x.sum(axis=axis, keepdims=True)
