@@ -14,8 +14,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+#: Says that nothing is permitted; licences often follow the same words, and then they decide.
+RESERVED = "All rights reserved"
 #: Wording of common licence notices, as their authors publish it.
 TEMPLATES = {
+    RESERVED: "All rights reserved.",
     "MIT notice": "Released under the MIT License.",
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
     "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
@@ -101,7 +104,7 @@ class Scanner:
             dice, first, length = self.best_stretch(at, pairs[at], bigrams)
             if dice >= self.threshold:
                 found.append((name, dice, first, length))
-        return sorted(found, key=lambda x: (-x[1], x[0]))
+        return sorted(found, key=lambda x: (x[0] == RESERVED, -x[1], x[0]))
 
 
 def licence_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
@@ -110,8 +113,8 @@ def licence_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES, thre
     Returns for every input row ``doc_id``, ``licence`` (the best match, or
     null), ``dice`` and ``matches``: for each template that reaches the
     threshold somewhere, its best stretch, given by first word and number of
-    words.  The best match comes first, ties by name.  Null and empty texts
-    match nothing.
+    words.  The best match comes first, ties by name, and reserved rights come
+    after any licence.  Null and empty texts match nothing.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

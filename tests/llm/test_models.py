@@ -49,6 +49,23 @@ def test_licence_inside_a_text():
     assert scanner.scan("free software is mentioned here, not licensed") == []
 
 
+@pytest.mark.parametrize("line, name", [
+    ("All rights reserved.", "All rights reserved"),
+    ("Released under the MIT License.", "MIT notice"),
+    ("Licensed under the Apache License, Version 2.0.", "Apache-2.0 notice"),
+    ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0 notice"),
+    ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0 notice"),
+])
+def test_short_notices_are_found(line, name):
+    scanner = licences.Scanner(licences.TEMPLATES, 0.8)
+    assert scanner.scan(f"The text ends here.\n{line}\nMore text.")[0][:2] == (name, 1.0)
+
+
+def test_a_licence_decides_over_reserved_rights():
+    found = licences.Scanner(licences.TEMPLATES, 0.8).scan("All rights reserved. " + licences.TEMPLATES["BSD"].replace("following", "next", 1))
+    assert [name for name, *_ in found] == ["BSD", "All rights reserved"]
+
+
 def best_by_brute_force(text, template):
     """(Dice coefficient, first word, number of words) over all stretches; of equals the first, then the longest."""
     words, wanted = licences.words(text), licences.words(template)
