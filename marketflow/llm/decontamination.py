@@ -54,11 +54,10 @@ def item_segments(benchmark: DataFrame, window: int) -> DataFrame:
 def index_corpus(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Store the postings (row, term, pos) of the vocabulary's terms in every document.
 
-    ``row`` numbers the input rows.  The posting of ``END`` holds the
-    document's length as its position, and alone carries ``doc_id``.
+    ``docs`` has ``row``, ``doc_id`` and ``text``.  The posting of ``END`` holds
+    the document's length as its position, and alone carries ``doc_id``.
     """
-    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    tokens = numbered.select(
+    tokens = docs.select(
         "doc_id", "row", F.posexplode(F.concat(words_of(F.col("text")), F.array(F.lit(END)))).alias("pos", "word")
     ).withColumn("word", lower_ascii(F.col("word")))
     return stored(
@@ -126,6 +125,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, share
     """
     segments = stored(item_segments(benchmark, window), "items")
     blocks = segments.count() // BLOCK_WORDS + 1
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    if blocks > 1:
+        docs = stored(docs, "numbered")  # another read could number the rows differently
     found, lengths = [], None
     for block in range(blocks):
         part = segments.filter(F.pmod(F.xxhash64("segment"), F.lit(blocks)) == block)

@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 
 from marketflow.llm import decontamination, line_dedup, near_duplicates, suffix_dedup
 from marketflow.llm.graph import components
@@ -57,6 +58,19 @@ def test_long_items_are_cut_without_losing_windows(spark, monkeypatch):
     assert (rows[0].n_hit, rows[0].item_ids) == (43, ["0"])
 
 
+def test_blocks_agree_on_documents_whose_order_changes(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 20)
+    items = [" ".join(f"w{item}x{i}" for i in range(15)) for item in range(4)]
+
+    def reordered(batches):
+        rows = pd.concat(batches)
+        yield rows.iloc[random.SystemRandom().sample(range(len(rows)), len(rows))]
+
+    docs = table(spark, [*items, *["nothing here"] * 40]).coalesce(1).mapInPandas(reordered, "doc_id long, text string")
+    rows = decontamination.contamination(docs, table(spark, items, "item_id")).collect()
+    assert {r.doc_id: r.item_ids for r in rows if r.n_hit} == {i: [str(i)] for i in range(4)}
+
+
 def test_later_copies_of_line_windows_go(spark):
     texts = ["a\nb\nc\nd\ne", "x\nb\nc\nd\ne\ny", "a\nb\nz", "p\nq\nr\np\nq\nr", "\n\n\n\n", "\n\n\n"]
     rows = {r.doc_id: r for r in line_dedup.remove_repeated_lines(table(spark, texts)).collect()}
