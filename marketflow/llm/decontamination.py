@@ -6,6 +6,9 @@ looked up from its rarest terms: their postings, shifted by the term's offset
 in the item, must meet on one alignment of item and document.  Surviving
 alignments are then compared word by word, so a hit is an exact phrase match.
 
+Edited passages are found by proximity in the same postings: most of the rarest
+terms of an item window stand close together in the document, in any order.
+
 The benchmark is a query set: it is cut into segments and handled in blocks of
 a bounded number of words, and only such a block is ever broadcast.
 """
@@ -26,6 +29,8 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 END = " "
 SEGMENT_WORDS = 4_000
 BLOCK_WORDS = 200_000
+# A proximity match has NEAR_MET of the NEAR_TERMS rarest terms of a window, so one changed word never hides it.
+NEAR_TERMS, NEAR_MET = 4, 3
 
 
 def words_of(text: Column) -> Column:
@@ -68,26 +73,61 @@ def index_corpus(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def rare_terms(items: DataFrame, postings: DataFrame, window: int) -> DataFrame:
-    """For each window of an item its two rarest terms: (segment, start, i, term, need)."""
-    counts = postings.groupBy("term").agg(F.count(F.lit(1)).alias("in_corpus"))
+def item_windows(items: DataFrame, window: int) -> DataFrame:
+    """The words of every window of an item: (segment, start, i, term, size, in_corpus)."""
     size = F.least(F.col("n"), F.lit(window))
     first = F.greatest(F.col("i") - (size - 1), F.lit(0))
     last = F.least(F.col("i"), F.col("n") - size)
+    return items.select("segment", "i", "term", size.alias("size"), "in_corpus", F.explode(F.sequence(first, last)).alias("start"))
+
+
+def rare_terms(items: DataFrame, window: int) -> DataFrame:
+    """For each window of an item its two rarest terms: (segment, start, i, term, need)."""
     order = Window.partitionBy("segment", "start").orderBy("in_corpus", "i")
     return (
-        items.join(counts, "term", "left")
-        .select("segment", "i", "term", size.alias("size"), F.coalesce("in_corpus", F.lit(0)).alias("in_corpus"), F.explode(F.sequence(first, last)).alias("start"))
+        item_windows(items, window)
         .withColumn("rank", F.row_number().over(order))
         .filter("rank <= 2")
         .select("segment", "start", "i", "term", F.least("size", F.lit(2)).alias("need"))
     )
 
 
+def proximity_matches(items: DataFrame, postings: DataFrame, window: int, distance: int) -> DataFrame:
+    """Documents with rare terms of an item window within ``distance`` words: (row, item_id)."""
+    line = Window.partitionBy("segment", "start")
+    rare = (
+        item_windows(items, window)
+        .groupBy("segment", "start", "term")
+        .agg(F.min("i").alias("i"), F.first("in_corpus").alias("in_corpus"))
+        .withColumn("need", F.least(F.count(F.lit(1)).over(line), F.lit(NEAR_MET)))
+        .withColumn("rank", F.row_number().over(line.orderBy("in_corpus", "i")))
+        .filter(F.col("rank") <= NEAR_TERMS)
+        .select("segment", "start", "term", "need")
+    )
+    # Places with too few others around them are in no match of any window.
+    around = Window.partitionBy("row", "segment").orderBy("pos").rangeBetween(1 - distance, distance - 1)
+    close = (
+        postings.select("row", "term", "pos")
+        .join(F.broadcast(rare.groupBy("segment", "term").agg(F.min("need").alias("least"))), "term")
+        .withColumn("around", F.count(F.lit(1)).over(around))
+        .filter("around >= least")
+    )
+    ahead = Window.partitionBy("row", "segment", "start").orderBy("pos").rangeBetween(0, distance - 1)
+    return (
+        close.join(F.broadcast(rare), ["segment", "term"])
+        .withColumn("met", F.size(F.collect_set("term").over(ahead)))
+        .filter("met >= need")
+        .select("row", "segment")
+        .distinct()
+        .join(F.broadcast(items.select("segment", "item_id").distinct()), "segment")
+        .select("row", "item_id")
+    )
+
+
 def phrase_hits(items: DataFrame, postings: DataFrame, window: int) -> DataFrame:
     """Document words inside an occurrence of an item window: (row, pos, item_id)."""
     alignments = (
-        postings.join(F.broadcast(rare_terms(items, postings, window)), "term")
+        postings.join(F.broadcast(rare_terms(items, window)), "term")
         .groupBy("row", "segment", "start", (F.col("pos") - F.col("i")).alias("shift"))
         .agg(F.count(F.lit(1)).alias("met"), F.first("need").alias("need"))
         .filter("met = need")
@@ -108,7 +148,7 @@ def phrase_hits(items: DataFrame, postings: DataFrame, window: int) -> DataFrame
     )
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, share: float = 0.05) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, share: float = 0.05, distance: int = 20) -> DataFrame:
     """Benchmark words found in each document.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
@@ -117,8 +157,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, share
     ``window`` consecutive item words; a shorter item counts as one window.
 
     Returns one row per input row: ``doc_id``, ``n_words``, ``n_hit``,
-    ``item_ids`` (the items found, as sorted strings) and ``contaminated``
-    (hit words make up at least ``share`` of the text).  A null or empty text
+    ``item_ids`` (the items found, as sorted strings), ``contaminated`` (hit
+    words make up at least ``share`` of the text) and ``near_ids`` (the items
+    with a proximity match: three of the four rarest terms of a window within
+    ``distance`` words, or all of fewer; they do not count as hits).  A null or empty text
     has no words and is never contaminated; an item without words is never
     found; an item without an id marks words but is not listed.  Repeated rows
     each get the same result.
@@ -128,7 +170,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, share
     docs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     if blocks > 1:
         docs = stored(docs, "numbered")  # another read could number the rows differently
-    found, lengths = [], None
+    found, near, lengths = [], [], None
     for block in range(blocks):
         part = segments.filter(F.pmod(F.xxhash64("segment"), F.lit(blocks)) == block)
         ends = docs.sparkSession.range(1).select(F.lit(END).alias("word"))
@@ -137,9 +179,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, share
             "vocabulary",
         )
         postings = index_corpus(docs, vocabulary)
-        items = part.join(F.broadcast(vocabulary), "word").drop("word")
-        hits = phrase_hits(items, postings, window)
-        found.append(hits)
+        counts = postings.groupBy("term").agg(F.count(F.lit(1)).alias("in_corpus"))
+        items = stored(
+            part.join(F.broadcast(vocabulary), "word").join(counts, "term", "left").drop("word").fillna(0, ["in_corpus"]),
+            "counted-items",
+        )
+        found.append(phrase_hits(items, postings, window))
+        near.append(proximity_matches(items, postings, window, distance))
         if lengths is None:
             lengths = postings.join(F.broadcast(vocabulary.filter(F.col("word") == END)), "term").select(
                 "row", "doc_id", F.col("pos").cast("long").alias("n_words")
@@ -147,10 +193,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, share
     hits = stored(reduce(DataFrame.union, found).distinct(), "hits")
     n_hit = hits.select("row", "pos").distinct().groupBy("row").agg(F.count(F.lit(1)).alias("n_hit"))
     listed = hits.groupBy("row").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
+    nearby = reduce(DataFrame.union, near).groupBy("row").agg(F.array_sort(F.collect_set("item_id")).alias("near_ids"))
     none = F.array().cast("array<string>")
     return (
         lengths.join(n_hit, "row", "left")
         .join(listed, "row", "left")
-        .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("item_ids", none).alias("item_ids"))
+        .join(nearby, "row", "left")
+        .withColumns({"n_hit": F.coalesce("n_hit", F.lit(0)), "item_ids": F.coalesce("item_ids", none), "near_ids": F.coalesce("near_ids", none)})
         .withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") >= F.lit(share) * F.col("n_words")))
+        .select("doc_id", "n_words", "n_hit", "item_ids", "contaminated", "near_ids")
     )

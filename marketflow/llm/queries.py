@@ -10,7 +10,7 @@ from marketflow.llm.common import read_table
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
-    """Benchmark passages in every document, with a digest of the items found."""
+    """Benchmark passages in every document, with a digest of the items found, and the items that have edited passages."""
     found = decontamination.contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
     return found.select(
         "doc_id",
@@ -19,6 +19,7 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
+        "near_ids",
     )
 
 

@@ -51,6 +51,17 @@ def test_benchmark_words_in_documents(spark):
         assert (r.n_words, r.n_hit, r.item_ids) == (len(words), len(hit), sorted(found))
 
 
+def test_edited_passages_are_found_by_proximity(spark):
+    item = [f"w{i}" for i in range(40)]
+    changed = ["other" if i % 10 == 5 else w for i, w in enumerate(item)]
+    apart = [w for word in item for w in [word, *["x"] * 10]]
+    texts = [" ".join(t) for t in (item, changed, apart, item[:2], item[12::-1])]
+    benchmark = table(spark, [" ".join(item), "river blue", "river river"], "item_id")
+    rows = decontamination.contamination(table(spark, [*texts, "blue stone river", "blue", None]), benchmark).collect()
+    assert {r.doc_id: r.near_ids for r in rows} == {0: ["0"], 1: ["0"], 2: [], 3: [], 4: ["0"], 5: ["1", "2"], 6: [], 7: []}
+    assert {r.doc_id for r in rows if r.n_hit} == {0}
+
+
 def test_long_items_are_cut_without_losing_windows(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "SEGMENT_WORDS", 5)
     words = [f"w{i}" for i in range(60)]
