@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.llm import decontamination, fingerprints, hidden_markov, language_id, licences, line_dedup, near_duplicates, quality, sentencepiece_codec, suffix_dedup, web_pages
+from marketflow.llm import decontamination, fingerprints, hidden_markov, language_id, licences, line_dedup, near_duplicates, personal_data, quality, sentencepiece_codec, suffix_dedup, web_pages
 from marketflow.llm.common import read_table
 
 
@@ -78,3 +78,15 @@ def text_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document repeats an earlier one byte for byte, with a digest of the rest."""
     cleaned = suffix_dedup.remove_repeats(read_table(spark, root, "documents"))
     return cleaned.withColumn("kept", F.sha2("kept", 256)).withColumnRenamed("kept", "kept_sha256")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what patterns find, and all spans."""
+    docs = read_table(spark, root, "documents")
+    found = personal_data.personal_data(docs, personal_data.trained(docs)).withColumn("known", F.filter("spans", lambda s: s["by_pattern"]))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("known", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("known"), 256).alias("base_sha256"), listed("spans").alias("spans"))
