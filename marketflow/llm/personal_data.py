@@ -100,11 +100,12 @@ def examples(docs: DataFrame, limit: int) -> DataFrame:
             for text in batch["text"]:
                 if not text or not SIGNS.search(text):
                     continue
-                every = list(matches(text))
+                # Long numbers that no pattern accepts may be anything, so they teach nothing.
+                every = [m for m in matches(text) if valid(m[2], text[m[0] : m[1]]) or len(digits(text[m[0] : m[1]])) >= 10]
                 known = [m for m in every if valid(m[2], text[m[0] : m[1]])]
                 free = list(outside(every, len(text)))
                 begins, ends = {b: a for a, b in free}, dict(free)
-                words = [(a + w.start(), a + w.end(), None) for a, b in free for w in re.finditer(r"\S*[0-9@]\S*", text[a:b])]
+                words = [(a + w.start(), a + w.end(), None) for a, b in free for w in re.finditer(r"(?<!\S)\S*?[0-9@]\S*", text[a:b])]
                 for start, end, kind in known + words:
                     left, right = (begins.get(start, start), ends.get(end, end)) if kind else (start, end)
                     rows.append((kind, text[start:end][:CONTEXT], text[max(left, start - CONTEXT) : start], text[end : min(right, end + CONTEXT)]))
