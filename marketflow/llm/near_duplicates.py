@@ -26,6 +26,8 @@ BANDS, ROWS = 42, 6
 BINS = BANDS * ROWS
 # Shingles of one block of a candidate group; at most two blocks meet in one task.
 BLOCK_SHINGLES = 250_000
+# Bitmaps of document ids, 4 KB each: at most 4 MB are broadcast, whatever the number of ids.
+ID_BITMAPS = 1_024
 EMPTY = np.uint64(2**64 - 1)
 
 
@@ -102,6 +104,20 @@ def sketched(docs: DataFrame, words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, n_shingles long, set_key binary, bands array<long>")
 
 
+def with_any_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents of ``docs`` that may be among ``ids``.
+
+    Drops nearly all others before their texts are shuffled.  Ids share the bits
+    of a fixed number of bitmaps, so some others pass; none of ``ids`` is lost.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITMAPS * 32_768))
+    bit = F.pmod("place", F.lit(32_768))
+    marked = ids.select(place.alias("place")).groupBy(F.floor(F.col("place") / 32_768).alias("bitmap")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    placed = docs.withColumn("place", place).withColumn("bitmap", F.floor(F.col("place") / 32_768))
+    return placed.join(F.broadcast(marked), "bitmap").filter(F.getbit(byte, F.pmod("place", F.lit(8)).cast("int")) == 1).select(docs.columns)
+
+
 def linked(sets: list[np.ndarray], percent: int, joined: np.ndarray) -> np.ndarray:
     """The group number of each set, when sets of at least ``percent`` similarity are linked.
 
@@ -165,8 +181,9 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, words: int, percent: int
         return pd.DataFrame({"a": part["doc_id"], "b": lowest, "cluster": part["cluster"], "blocks": part["blocks"], "size": [len(x) for x in sets], "joined": joined})
 
     found = "a long, b long, cluster long, blocks int, size long, joined boolean"
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
     sets = stored(
-        docs.select(F.col("doc_id").cast("long"), "text")
+        with_any_of(texts, groups)
         .join(members, "doc_id")
         .mapInPandas(full_sets, "doc_id long, cluster long, blocks int, block int, hub boolean, items binary"),
         "sets",

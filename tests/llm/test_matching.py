@@ -135,3 +135,23 @@ def test_repeated_byte_strings_go(spark):
         assert bytes(rows[i].kept) == bytes(b for p, b in enumerate(text) if p not in gone)
         assert (rows[i].n_bytes, rows[i].n_removed) == (len(text), len(gone))
         assert rows[i].n_spans == sum(p - 1 not in gone for p in gone)
+
+
+def test_no_candidate_is_lost_before_the_shuffle(spark, monkeypatch):
+    docs = spark.range(0, 40_000).selectExpr("id * 7919 - 100000 AS doc_id", "'x' AS text")
+    ids = docs.filter("doc_id % 13 = 0").select("doc_id")
+    for bitmaps, others in ((1_024, 100), (1, 4_000)):
+        monkeypatch.setattr(near_duplicates, "ID_BITMAPS", bitmaps)
+        found = near_duplicates.with_any_of(docs, ids)
+        assert found.join(ids, "doc_id").count() == ids.count()
+        assert found.count() <= ids.count() + others
+
+
+def test_similar_sets_share_a_band():
+    draw = np.random.default_rng(1)
+    for size in (7, 20, 100, 1_000):
+        for _ in range(300):
+            both = draw.integers(0, 2**63, size).astype(np.uint64)
+            changed = round(size * 0.15 / 1.85)  # 85 % of the union is shared
+            other = np.append(both[changed:], draw.integers(0, 2**63, changed).astype(np.uint64))
+            assert (near_duplicates.band_keys(both) == near_duplicates.band_keys(other)).any()
