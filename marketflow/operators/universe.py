@@ -1,42 +1,26 @@
 """Symbol universe from fetched index-constituent pages.
 
-The first ``<table>`` of each page is cut into rows and cells with JVM-side
-regular expressions; the column headed exactly 'Symbol' is located per page
-with ``array_position``.  HTML entities in the extracted cells are decoded on
-the JVM too, by commons-text's ``StringEscapeUtils.unescapeHtml4`` (shipped
-with Spark) called through the ``reflect`` SQL function.
+The first ``<table>`` of each page is laid out by Python's own HTML parser, page
+by page: nested tables and cells that span rows or columns can't be told apart
+by regular expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketflow.functions.columns import vendor_spelling
+from marketflow.functions.html_tables import column
 from marketflow.operators.ordinals import with_global_index
 
 # Constituents that the listing drops, compared in their raw dotted spelling.
 EXCLUDED_SYMBOLS = ["GEV", "SOLV", "VLTO", "BF.B", "BRK.B"]
 
 _HAS_TABLE = r"(?i)<table[\s>]"
-_FIRST_TABLE = r"(?is)<table\b[^>]*>(.*?)</table\s*>"
-_ROW = r"(?is)<tr\b[^>]*>(.*?)(?=<tr\b|$)"
-_CELL = r"(?is)<t[hd]\b[^>]*>(.*?)(?:</t[hd]\s*>|(?=<t[hd]\b)|$)"
-_TAG = r"(?s)<[^>]*>"
-
-
-# White space that surrounds a cell's text: Unicode white space (no-break
-# spaces from &nbsp; included) and the ASCII separator controls.
-_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
-
-
-def unescape_text(c: Column) -> Column:
-    """HTML entities decoded (HTML 4 names, numeric forms, and &apos;), edges trimmed."""
-    decoded = F.call_function(
-        "reflect", F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"),
-        F.regexp_replace(c, "&apos;", "'"),
-    )
-    return F.regexp_replace(decoded, _EDGE_SPACE, "")
 
 
 def pages_with_table(pages: DataFrame) -> DataFrame:
@@ -57,40 +41,17 @@ def page_symbols(pages: DataFrame) -> DataFrame:
     Columns: page_id, fetched_at, row_pos (0-based data row), symbol.
     Empty values and repeats are kept.
     """
-    t = pages_with_table(pages).select(
-        "page_id", "fetched_at", F.regexp_extract("html", _FIRST_TABLE, 1).alias("tbl")
-    )
-    rows = t.select(
-        "page_id",
-        "fetched_at",
-        F.posexplode(F.regexp_extract_all("tbl", F.lit(_ROW), 1)).alias("row_no", "row"),
-    )
-    cells = rows.select(
-        "page_id",
-        "fetched_at",
-        "row_no",
-        F.col("row").rlike(r"(?i)<th\b").alias("is_header"),
-        F.col("row").rlike(r"(?i)<td\b").alias("has_data"),
-        F.regexp_extract_all("row", F.lit(_CELL), 1).alias("cells"),
-    )
-    header_text = F.transform(
-        "cells", lambda c: F.trim(F.regexp_replace(F.regexp_replace(c, _TAG, ""), r"^\s+|\s+$", ""))
-    )
-    header = (
-        cells.where("is_header")
-        .select("page_id", "row_no", F.array_position(header_text, "Symbol").alias("sym_col"))
-        .where(F.col("sym_col") > 0)
-    )
-    first_header = header.groupBy("page_id").agg(F.min_by("sym_col", "row_no").alias("sym_col"), F.min("row_no").alias("hdr_row"))
-    data = cells.where("has_data").join(first_header, "page_id").where(F.col("row_no") > F.col("hdr_row"))
-    w = Window.partitionBy("page_id").orderBy("row_no")
-    raw = data.select(
-        "page_id",
-        "fetched_at",
-        (F.row_number().over(w) - 1).cast("bigint").alias("row_pos"),
-        F.regexp_replace(F.try_element_at("cells", F.col("sym_col").cast("int")), _TAG, "").alias("raw"),
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch["symbols"] = [column(html, "Symbol") for html in batch.pop("html")]
+            yield batch
+
+    listed = pages_with_table(pages).select("page_id", "fetched_at", "html").mapInPandas(
+        read, "page_id bigint, fetched_at timestamp, symbols array<string>"
     )
-    return raw.select("page_id", "fetched_at", "row_pos", F.coalesce(unescape_text(F.col("raw")), F.lit("")).alias("symbol"))
+    rows = listed.select("page_id", "fetched_at", F.posexplode("symbols").alias("row_pos", "symbol"))
+    return rows.withColumn("row_pos", F.col("row_pos").cast("bigint"))
 
 
 def exclude(symbols: DataFrame, deny: list[str] = EXCLUDED_SYMBOLS) -> DataFrame:
