@@ -20,6 +20,8 @@ from marketflow.operators import (
     bars,
     correlation,
     dimension,
+    forecasts,
+    indicators,
     mentions,
     models,
     panels,
@@ -472,3 +474,21 @@ def vendor_payload_rejects(spark, root) -> DataFrame:
 
 def intraday_session_gaps(spark, root) -> DataFrame:
     return vendor.session_gaps(intraday(spark, root))
+
+
+# ---- trading signals ----------------------------------------------------------
+
+
+def technical_indicators_daily(spark, root) -> DataFrame:
+    """RSI, MACD and Bollinger bands of every bar."""
+    return indicators.technical_indicators(current(spark, root))
+
+
+def crossover_backtest(spark, root) -> DataFrame:
+    """Returns of a moving-average crossover strategy per symbol, against buying and holding."""
+    return indicators.crossover_backtest(current(spark, root))
+
+
+def forecast_walk_forward(spark, root) -> DataFrame:
+    """Past closes beside forecasts that only knew earlier days."""
+    return forecasts.walk_forward(current(spark, root))
