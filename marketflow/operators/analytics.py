@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketflow.operators.bars import with_returns
+from marketflow.operators.indicators import with_price
 from marketflow.operators.ordinals import with_global_index
 
 
@@ -278,3 +279,30 @@ def next_bar_after(per_day: DataFrame, returns: DataFrame) -> DataFrame:
         F.col("_next.d").alias("next_date"),
         F.col("_next.r").alias("next_return"),
     )
+
+
+def sector_periods(updates: DataFrame) -> DataFrame:
+    """``(symbol, sector, since, until)``: which sector each symbol was in, from day to day.
+
+    On every day the newest record (highest seq) of those dated so far holds.
+    """
+    by_day = Window.partitionBy("symbol").orderBy("since")
+    days = updates.groupBy(F.trim("symbol").alias("symbol"), F.to_date("updated_at").alias("since")).agg(F.max(F.struct("seq", "sector")).alias("newest"))
+    known = days.withColumn("newest", F.max("newest").over(by_day)).withColumn("until", F.lead("since").over(by_day))
+    return known.select("symbol", "newest.sector", "since", "until")
+
+
+def sector_index(bars: DataFrame, updates: DataFrame) -> DataFrame:
+    """Daily index per sector: the mean return of its members, chained up from 1.
+
+    Each bar counts in the sector that its symbol was in on that day, so later
+    changes of sector leave the past alone; no sector is a sector of its own.
+    """
+    by_date = Window.partitionBy("stock_id").orderBy("date")
+    returns = with_price(bars).select("stock_id", "date", (F.col("close") / F.lag("close").over(by_date) - 1).alias("moved")).where("moved IS NOT NULL")
+    in_period = (F.col("stock_id") == F.col("symbol")) & (F.col("date") >= F.col("since")) & (F.col("until").isNull() | (F.col("date") < F.col("until")))
+    days = returns.join(sector_periods(updates), in_period, "left").groupBy("date", "sector").agg(
+        F.count(F.lit(1)).alias("n_symbols"), F.avg("moved").alias("avg_return")
+    )
+    level = F.product(1 + F.col("avg_return")).over(Window.partitionBy("sector").orderBy("date").rowsBetween(Window.unboundedPreceding, 0))
+    return days.withColumn("index_level", level)

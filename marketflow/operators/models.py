@@ -158,6 +158,9 @@ def direction_features(bars: DataFrame, mention_counts: DataFrame) -> DataFrame:
 def direction_classifier(features: DataFrame, split_date) -> DataFrame:
     """Fit logistic regression on bars before ``split_date``; score every bar.
 
+    Without up days and down days to learn from, an up day is as likely as the
+    labels so far say, or even odds when there are none.
+
     Output per bar: the probability of an up day, the 0/1 call, the actual
     label (null for the newest bar) and which side of the split it lies on.
     """
@@ -172,13 +175,18 @@ def direction_classifier(features: DataFrame, split_date) -> DataFrame:
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01),
         ]
     )
-    model = pipe.fit(train)
-    scored = model.transform(features)
+    lowest, highest = train.agg(F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        up = F.lit(0.5 if lowest is None else lowest)
+        scored = features
+    else:
+        up = vector_to_array("probability")[1]
+        scored = pipe.fit(train).transform(features)
     out = scored.select(
         "stock_id",
         "date",
-        vector_to_array("probability")[1].alias("prob_up"),
-        F.col("prediction").cast("int").alias("predicted_up"),
+        up.alias("prob_up"),
+        (up > 0.5).cast("int").alias("predicted_up"),
         F.col("label").cast("int").alias("actual_up"),
         F.when(F.col("date") < F.lit(split_date).cast("date"), F.lit("train")).otherwise(F.lit("test")).alias("split"),
         F.lit(CLASSIFIER_MODEL).alias("model_version"),

@@ -492,3 +492,8 @@ def crossover_backtest(spark, root) -> DataFrame:
 def forecast_walk_forward(spark, root) -> DataFrame:
     """Past closes beside forecasts that only knew earlier days."""
     return forecasts.walk_forward(current(spark, root))
+
+
+def sector_index_daily(spark, root) -> DataFrame:
+    """Daily index per sector, each stock counting where it belonged on that day."""
+    return analytics.sector_index(current(spark, root), tables.ticker_updates(spark, root))

@@ -32,6 +32,10 @@ PRICES_STORED = StructType(
 )
 
 
+# The same with the source of each bar; null stands for the landed feed.
+SOURCED_PRICES = StructType([*PRICES_STORED.fields, StructField("source", StringType(), True)])
+
+
 def _write(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -89,6 +93,22 @@ def read_prices(spark: SparkSession, prices_root: str, start=None, end=None) ->
     return df
 
 
+def backfill_prices(spark: SparkSession, payloads: DataFrame, prices_root: str) -> None:
+    """Repair the stored prices with the vendor's daily bars; readers see all repairs at once."""
+    stored = store.read(spark, prices_root, SOURCED_PRICES, keys=PRICE_KEYS, seq="seq")
+    repaired = vendor.backfilled(stored, vendor.daily_bars(payloads))
+    store.replace(spark, with_month(repaired), prices_root, partition_by="month", keys=PRICE_KEYS)
+
+
+def prices_vendor_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Load the landed feed, then fill its holes from the vendor's daily payloads."""
+    prices = f"{run_dir(spark, 'vendor-backfill')}/prices"
+    dated = bars.normalize_feed(tables.bar_feed(spark, root)).where("date IS NOT NULL")
+    merge_prices(spark, dated.select("seq", *PRICE_COLUMNS), prices)
+    backfill_prices(spark, tables.vendor_payloads(spark, root), prices)
+    return store.read(spark, prices, SOURCED_PRICES, keys=PRICE_KEYS, seq="seq").select(*PRICE_COLUMNS, "source")
+
+
 def seq_midpoint(df: DataFrame, seq: str = "seq") -> int | None:
     """An approximate median of the arrival sequence (one number to the driver)."""
     q = df.approxQuantile(seq, [0.5], 0.01)

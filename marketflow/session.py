@@ -17,10 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+# A JSON object may name a field twice; the last value counts.
+REPEATED_NAMES_CONF = "spark.sql.variant.allowDuplicateKeys"
+
+
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC (idempotent)."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Pin the session settings that reading depends on: UTC, and JSON with repeated names."""
+    for name, value in (("spark.sql.session.timeZone", "UTC"), (REPEATED_NAMES_CONF, "true")):
+        if spark.conf.get(name, None) != value:
+            spark.conf.set(name, value)
 
 
 def shared_dir(spark: SparkSession) -> str:

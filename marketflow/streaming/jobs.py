@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from marketflow import schemas
+from marketflow.operators.bars import current_bars
+from marketflow.operators.indicators import with_finite_close
 from marketflow.plans import sinks
 from marketflow.session import run_dir
+from marketflow.sources import tables
 from marketflow.streaming import pipelines as p
 from marketflow.streaming.common import file_stream, run_to_end
 
@@ -64,3 +67,19 @@ def mention_counts_stream_hourly(spark: SparkSession, root: str) -> DataFrame:
     q = p.start_hourly_counts(_landed(spark, root, "post_messages"), f"{out}/hourly", f"{out}/_checkpoint")
     run_to_end(q)
     return p.read_hourly_counts(spark, f"{out}/hourly")
+
+
+def post_bursts_stream(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "post-bursts")
+    run_to_end(p.start_post_bursts(_landed(spark, root, "post_messages"), f"{out}/parts", f"{out}/_checkpoint"))
+    return p.read_post_bursts(spark, f"{out}/parts")
+
+
+def live_price_change_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Load the bars once, then compare every tick of the broker stream with them."""
+    out = run_dir(spark, "live-prices")
+    bars = with_finite_close(current_bars(tables.bar_feed(spark, root))).select("stock_id", "date", "close")
+    bars.write.parquet(f"{out}/closes")
+    closes = spark.read.schema(bars.schema).parquet(f"{out}/closes")
+    run_to_end(p.start_price_changes(_landed(spark, root, "post_messages"), closes, out, f"{out}/_checkpoint"))
+    return p.read_price_changes(spark, out)

@@ -8,13 +8,13 @@ caller's choice, so the same code runs continuously in production and with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from marketflow.operators import messages as msg
-from marketflow.operators import posts
+from marketflow.operators import posts, ticks
 from marketflow.plans import export, sinks
 from marketflow.schemas import POST_MESSAGE_FIELDS
 from marketflow.streaming.common import use_disk_backed_state, write_batch_once
@@ -188,6 +188,48 @@ def read_hourly_counts(spark, table: str) -> DataFrame:
     )
 
 
+BURST_PARTS = "window struct<start: timestamp, end: timestamp>, subreddit string, id string, n_messages bigint, first timestamp, last timestamp"
+
+
+def start_post_bursts(
+    records: DataFrame, table: str, checkpoint: str, gap_minutes: int = 60, topic: str = msg.POST_TOPIC, trigger: dict | None = None
+) -> StreamingQuery:
+    """What ``read_post_bursts`` needs to find bursts of posts with pauses of at most ``gap_minutes``.
+
+    Messages of a community within a window of that length are always one
+    burst, so the state is one row per window, community and post.  Late
+    messages of any delay still count: there is no watermark, and a batch
+    writes only the rows that it changed.
+    """
+    use_disk_backed_state(records.sparkSession)
+    ev = msg.event_time(records, topic).where(F.col("event_time").isNotNull() & F.col("subreddit").isNotNull())
+    counts = ev.groupBy(F.window("event_time", f"{gap_minutes} minutes"), F.lower("subreddit").alias("subreddit"), "id").agg(
+        F.count(F.lit(1)).alias("n_messages"), F.min("event_time").alias("first"), F.max("event_time").alias("last")
+    )
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(batch, table, batch_id)
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
+def read_post_bursts(spark, table: str, gap_minutes: int = 60) -> DataFrame:
+    """The bursts of each community so far: a longer pause than ``gap_minutes`` ends one."""
+    parts = read_batches(spark, table, StructType.fromDDL(BURST_PARTS)).groupBy("subreddit", "window", "id").agg(
+        F.max("n_messages").alias("n_messages"), F.min("first").alias("first"), F.max("last").alias("last")
+    )
+    # One row per window: a community's group is bounded by the time span, not by its messages.
+    windows = parts.groupBy("subreddit", "window").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    by_time = Window.partitionBy("subreddit").orderBy("first")
+    opens = F.coalesce(F.col("first") > F.lag("last").over(by_time) + F.make_dt_interval(mins=F.lit(gap_minutes)), F.lit(True))
+    bursts = windows.withColumn("opens", opens.cast("int")).select("subreddit", "window", F.sum("opens").over(by_time).alias("burst"))
+    return parts.join(bursts, ["subreddit", "window"]).groupBy("subreddit", "burst").agg(
+        F.min("first").alias("burst_start"), F.max("last").alias("burst_end"),
+        F.sum("n_messages").alias("n_messages"), F.count_distinct("id").alias("n_posts"),
+    ).drop("burst")
+
+
 # ---- prices ---------------------------------------------------------------------------------
 
 
@@ -209,6 +251,30 @@ def start_prices_upsert(
     return _trigger(writer, trigger).start()
 
 
+TICK_CHANGES = "partition int, offset bigint, symbol string, tick_ts timestamp, price double, last_date date, last_close double, change double"
+
+
+def start_price_changes(records: DataFrame, bars: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Compare live ticks with the stored closes of ``bars`` as they arrive.
+
+    Each micro-batch writes its ticks to ``out/ticks`` and the records that are
+    no ticks to ``out/quarantine``, both at most once.
+    """
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        good, bad = ticks.read_ticks(batch)
+        write_batch_once(bad, f"{out}/quarantine", batch_id)
+        write_batch_once(ticks.price_changes(good, bars), f"{out}/ticks", batch_id)
+
+    writer = records.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
+def read_price_changes(spark, out: str) -> DataFrame:
+    """All ticks that ``start_price_changes`` has compared."""
+    return read_batches(spark, f"{out}/ticks", StructType.fromDDL(TICK_CHANGES))
+
+
 def read_batches(spark, root: str, schema: StructType, fmt: str = "parquet", **options) -> DataFrame:
     """All committed batch folders below ``root``."""
     return (
@@ -226,6 +292,8 @@ __all__ = [
     "start_messages_jdbc",
     "start_message_dedup",
     "start_hourly_counts",
+    "start_post_bursts",
+    "start_price_changes",
     "start_prices_upsert",
     "read_batches",
 ]
