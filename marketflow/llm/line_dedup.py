@@ -14,10 +14,11 @@ from marketflow.llm.common import stored
 
 
 def repeated_windows(docs: DataFrame, size: int = 3) -> DataFrame:
-    """Start positions ``(doc_id, start)`` of windows that an earlier place already has.
+    """Lines ``(doc_id, start, end)`` of windows that an earlier place already has.
 
-    Places are ordered by ``doc_id``, then by line.  Windows of blank lines
-    only are no passage and never count.
+    Places are ordered by ``doc_id``, then by line.  A window that overlaps its
+    own first occurrence only gives the lines beyond that one.  Windows of
+    blank lines only are no passage and never count.
     """
     lines = docs.filter("doc_id IS NOT NULL").select("doc_id", F.split("text", "\n").alias("lines")).filter(F.size("lines") >= size)
 
@@ -36,7 +37,9 @@ def repeated_windows(docs: DataFrame, size: int = 3) -> DataFrame:
     )
     place = F.struct("doc_id", "start")
     first = windows.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last")
-    return windows.join(first.drop("last"), ["h1", "h2"]).filter(place > F.col("first")).select("doc_id", "start")
+    beyond = F.when(F.col("doc_id") == F.col("first.doc_id"), F.greatest("start", F.col("first.start") + size)).otherwise(F.col("start"))
+    later = windows.join(first.drop("last"), ["h1", "h2"]).filter(place > F.col("first"))
+    return later.select("doc_id", beyond.alias("start"), (F.col("start") + size - 1).alias("end"))
 
 
 def remove_repeated_lines(docs: DataFrame, size: int = 3) -> DataFrame:
@@ -48,16 +51,16 @@ def remove_repeated_lines(docs: DataFrame, size: int = 3) -> DataFrame:
     they are.  Rows that share a ``doc_id`` count as one place, so repeated
     rows do not remove each other.
     """
-    starts = repeated_windows(docs, size).groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+    repeats = repeated_windows(docs, size).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
     lines = F.split("row.text", "\n")
-    covered = F.flatten(F.transform("starts", lambda s: F.sequence(s, s + size - 1)))
+    covered = F.flatten(F.transform("repeats", lambda r: F.sequence(r["start"], r["end"])))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered)
     rebuilt = F.array_join(F.transform("kept", lambda i: F.get("lines", i)), "\n")
     others = {name: F.col(f"row.`{name}`") for name in docs.columns if name not in ("n_lines", "n_removed")}
     return (
         docs.select("doc_id", F.struct("*").alias("row"))
-        .join(starts, "doc_id", "left")
-        .select("row", lines.alias("lines"), F.when(F.col("starts").isNotNull(), kept).alias("kept"))
+        .join(repeats, "doc_id", "left")
+        .select("row", lines.alias("lines"), F.when(F.col("repeats").isNotNull(), kept).alias("kept"))
         .select(
             *(column.alias(name) for name, column in (others | {"text": F.coalesce(rebuilt, "row.text")}).items()),
             F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"),
