@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from marketflow.llm.common import stored
 
-LANGUAGES = ("de", "en", "es", "fr")
+# Languages that fewer of the declaring pages name than this are too rare to learn.
+LEAST_SHARE = 0.001
 BUCKETS = 1 << 18
 # Neighbouring trigrams share letters, so a text's evidence counts a third.
 TEXT_WEIGHT = 1 / 3
@@ -39,6 +40,13 @@ def trigrams(text: str | None) -> np.ndarray:
     return (code[:-2] << 12) | (code[1:-1] << 6) | code[2:] if letters else np.empty(0, np.int32)
 
 
+def declared_languages(pages: DataFrame) -> tuple[str, ...]:
+    """The language codes that pages declare, by name; at most ``1 / LEAST_SHARE``."""
+    codes = pages.filter(F.col("declared").rlike("^[a-z]{2,3}$")).groupBy("declared").agg(F.count(F.lit(1)).alias("n"))
+    total = codes.agg(F.sum("n")).first()[0] or 0
+    return tuple(r["declared"] for r in codes.filter(F.col("n") >= LEAST_SHARE * total).orderBy("declared").collect())
+
+
 def trigram_counts(pages: DataFrame, languages: tuple[str, ...]) -> DataFrame:
     """``(language, bucket, n)`` over all texts that declare one of the languages."""
 
@@ -80,8 +88,8 @@ def text_evidence(pages: DataFrame, model: np.ndarray) -> DataFrame:
     return kept.mapInPandas(run, "id long, declared string, host string, domain string, suffix string, n_trigrams long, likelihoods array<double>")
 
 
-def identify(pages: DataFrame, languages: tuple[str, ...] = LANGUAGES) -> DataFrame:
-    """The language of every page or document.
+def identify(pages: DataFrame, languages: tuple[str, ...] | None = None) -> DataFrame:
+    """The language of every page or document, among those that the pages declare or ``languages``.
 
     ``pages`` has ``id``, ``text``, ``declared`` (a language code, or null) and
     ``host`` (where it comes from, or null).  Returns for every input row
@@ -90,14 +98,16 @@ def identify(pages: DataFrame, languages: tuple[str, ...] = LANGUAGES) -> DataFr
     none of the languages better than an even spread of letters; such rows,
     and rows without any letter, are not accepted.  With no text at all the
     other evidence still names a most probable language.  Ties go to the
-    language that comes first in ``languages``.  Repeated rows all count.
+    language that comes first.  Repeated rows all count.
     """
-    names = [*languages, "und"]
     host = F.lower("host")
     placed = pages.select(
         F.col("id").cast("long"), "text", F.lower("declared").alias("declared"), host.alias("host"),
         *(F.nullif(F.regexp_extract(host, pattern, 1), F.lit("")).alias(level) for level, pattern in LEVELS.items()),
     )
+    if languages is None:
+        languages = declared_languages(placed)
+    names = [*languages, "und"]
     rows = stored(text_evidence(placed, trigram_model(placed, languages)), "evidence")
     own = F.when(F.col("n_trigrams") > 0, F.array_position("likelihoods", F.array_max("likelihoods")).cast("int") - 1)
     rows = rows.withColumn("own", own)
