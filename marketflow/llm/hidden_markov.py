@@ -25,7 +25,8 @@ from marketflow.llm.common import stored
 OWN_CLASSES, SHARED_CLASSES = 4_000, 1_024
 # Words whose counts every task holds; the counts of all others are joined.
 FREQUENT_WORDS = 100_000
-SEGMENT = 64
+# Tokens of the training texts that a task learns from at a time; a longer text is taken alone.
+BATCH_TOKENS = 1_000_000
 # The end of a text, which is counted as a token; words hold no white space.
 END = b" "
 
@@ -106,27 +107,47 @@ def class_sizes(words: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     return total
 
 
-def expectations(symbols: np.ndarray, model: Model) -> np.ndarray:
-    """Expected counts of Baum-Welch over equally long segments: starts, moves and emissions in one vector."""
-    emit = model.emit[symbols.T]  # (time, segment, state)
-    forward, scale = np.empty_like(emit), np.empty((*emit.shape[:2], 1), emit.dtype)
-    now = model.start * emit[0]
-    for t in range(len(emit)):
-        now = (forward[t - 1] @ model.move) * emit[t] if t else now
-        scale[t] = now.sum(axis=1, keepdims=True)
-        forward[t] = now / scale[t]
+class Aligned:
+    """Texts side by side, longest first, so that step ``t`` concerns the first ``active[t]`` of them.
+
+    Values of all tokens lie in one array, step after step.
+    """
+
+    def __init__(self, texts: list[np.ndarray]):
+        self.order = np.argsort([-len(x) for x in texts], kind="stable")
+        lengths = np.array([len(texts[i]) for i in self.order])
+        steps = np.arange(lengths[0])
+        self.active = len(texts) - np.searchsorted(lengths[::-1], steps, side="right")
+        self.begin = np.append(0, np.cumsum(self.active))
+        row, first = np.repeat(np.arange(len(texts)), lengths), np.repeat(np.cumsum(lengths) - lengths, lengths)
+        self.symbols = np.empty(len(row), texts[0].dtype)
+        self.symbols[self.begin[np.arange(len(row)) - first] + row] = np.concatenate([texts[i] for i in self.order])
+
+    def step(self, t: int) -> slice:
+        return slice(self.begin[t], self.begin[t + 1])
+
+
+def expectations(texts: list[np.ndarray], model: Model) -> np.ndarray:
+    """Expected counts of Baum-Welch over whole texts: starts, moves and emissions in one vector."""
+    places = Aligned(texts)
+    seen = np.empty((len(places.symbols), len(model.start)), np.float32)
+    scale = np.empty((len(seen), 1), np.float32)
+    for t, n in enumerate(places.active):
+        now = (seen[places.step(t - 1)][:n] @ model.move if t else model.start) * model.emit[places.symbols[places.step(t)]]
+        scale[places.step(t)] = total = now.sum(axis=1, keepdims=True)
+        seen[places.step(t)] = now / total
     moves = np.zeros_like(model.move)
-    back = np.ones_like(forward[0])
-    seen = np.empty_like(forward)
-    seen[-1] = forward[-1]
-    for t in range(len(emit) - 1, 0, -1):
-        ahead = back * emit[t] / scale[t]
-        moves += forward[t - 1].T @ ahead
-        back = ahead @ model.move.T
-        seen[t - 1] = forward[t - 1] * back
-    flat = symbols.T.ravel()
-    emitted = [np.bincount(flat, seen[..., k].ravel(), len(model.emit)) for k in range(len(model.start))]
-    return np.concatenate([seen[0].sum(axis=0), (moves * model.move).ravel(), *emitted])
+    back = np.ones((places.active[-1], len(model.start)), np.float32)
+    for t in range(len(places.active) - 1, 0, -1):
+        here, before = places.step(t), seen[places.step(t - 1)]
+        ahead = back * model.emit[places.symbols[here]] / scale[here]
+        moves += before[: len(ahead)].T @ ahead
+        seen[here] *= back
+        back = np.ones_like(before)  # texts that end here have nothing behind them
+        back[: len(ahead)] = ahead @ model.move.T
+    seen[places.step(0)] *= back
+    emitted = [np.bincount(places.symbols, seen[:, k], len(model.emit)) for k in range(len(model.start))]
+    return np.concatenate([seen[places.step(0)].sum(axis=0), (moves * model.move).ravel(), *emitted])
 
 
 def encoded(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -145,15 +166,12 @@ def baum_welch(sequences: DataFrame, model: Model) -> Model:
     states, classes = len(model.start), len(model.emit)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, rest = np.zeros(states + states**2 + states * classes), np.empty(0, np.int16)
+        total = np.zeros(states + states**2 + states * classes)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                stream = np.concatenate([rest, *(np.frombuffer(x, np.int16) for x in batch["classes"].iloc[at : at + 500])])
-                whole = len(stream) // SEGMENT * SEGMENT
-                rest = stream[whole:]
-                for segments in np.array_split(stream[:whole].reshape(-1, SEGMENT), whole // SEGMENT // 2_000 + 1):
-                    total += expectations(segments, model) if len(segments) else 0
-        total += expectations(rest[None, :], model) if len(rest) else 0
+            texts = [np.frombuffer(x, np.int16) for x in batch["classes"]]
+            part = np.cumsum([len(x) for x in texts]) // BATCH_TOKENS
+            for some in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(part)) + 1):
+                total += expectations([texts[i] for i in some], model) if len(some) else 0
         yield pd.DataFrame({"at": np.flatnonzero(total), "n": total[total > 0]})
 
     sums = sequences.mapInPandas(run, "at int, n double").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
@@ -166,25 +184,37 @@ def baum_welch(sequences: DataFrame, model: Model) -> Model:
 
 def log_likelihoods(texts: list[np.ndarray], model: Model) -> np.ndarray:
     """Log10 probability of each sequence of classes, by the scaled forward recursion over its whole length."""
-    order = np.argsort([-len(x) for x in texts], kind="stable")
-    lengths = np.array([len(texts[i]) for i in order])
-    flat, offsets = np.concatenate([texts[i] for i in order]), np.append(0, np.cumsum(lengths)[:-1])
-    total, now = np.zeros(len(texts)), None
-    active = len(texts) - np.searchsorted(lengths[::-1], np.arange(lengths[0]), side="right")
-    for t, n in enumerate(active):
-        now = (now[:n] @ model.move if t else model.start) * model.emit[flat[offsets[:n] + t]]
+    places, total, now = Aligned(texts), np.zeros(len(texts)), None
+    for t, n in enumerate(places.active):
+        now = (now[:n] @ model.move if t else model.start) * model.emit[places.symbols[places.step(t)]]
         scale = now.sum(axis=1)
         total[:n] += np.log10(scale)
         now = now / scale[:, None]
     result = np.empty(len(texts))
-    result[order] = total
+    result[places.order] = total
     return result
 
 
+def frequent_words(words: DataFrame) -> pd.DataFrame:
+    """The most frequent words with their counts, ``FREQUENT_WORDS`` at most, the most frequent first.
+
+    A histogram of the counts tells from which count on there are few enough,
+    so that no partition sends more than it has of them.
+    """
+    level = F.floor(F.log2("n") * 64).alias("level")  # steps of about one per cent
+    least, many = 0, 0
+    for row in words.groupBy(level).agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("level")).collect():
+        many += row["words"]
+        if many > FREQUENT_WORDS:
+            least = row["level"] + 1
+            break
+    return words.filter(level >= least).orderBy(F.desc("n"), "word").toPandas()
+
+
 def learn(texts: DataFrame, words: DataFrame, states: int, passes: int) -> tuple[Vocabulary, Model, np.ndarray]:
     """Vocabulary, model and class sizes from all training texts."""
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
+    frequent = frequent_words(words)
     codes = {bytes(w): i for i, w in enumerate(frequent["word"])}
     vocabulary = Vocabulary(codes, frequent["n"].to_numpy(np.int64), total, distinct)
     sizes = class_sizes(words, vocabulary)
