@@ -16,14 +16,15 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.llm.common import stored
 
-# Most labelled and unlabelled documents that the classifiers are fitted on.
-LABELLED, UNLABELLED = 20_000, 20_000
+# About as many labelled documents, and documents that the other view is sure of, does a classifier learn from at most.
+LABELLED, TAUGHT = 20_000, 20_000
 WORDS, MARKS = 1 << 16, 64
 PLACES, NUMBERS = 64, 7
 TEXT_SIZE, PAGE_SIZE = WORDS + MARKS, PLACES + NUMBERS
@@ -70,15 +71,21 @@ def vector(name: str, size: int) -> Column:
     return F.udf(lambda x: SparseVector(size, x.at, x.value), VectorUDT())(F.col(name)).alias(name)
 
 
-def examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Features of a bounded sample: ``good`` is 1 or 0, or null for unlabelled documents."""
+def about(rows: DataFrame, most: int, seed: int) -> DataFrame:
+    """``rows``, or about ``most`` of them drawn by a hash of their ids, without bringing them together."""
+    share = most / max(rows.count(), 1)
+    return rows if share >= 1 else rows.filter(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 32)) < int(share * (1 << 32)))
+
+
+def known_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(doc_id, good)`` of the labelled documents: 1.0 or 0.0."""
     good = F.when((F.min("quality") == 1) & (F.coalesce(F.max("toxic"), F.lit(0)) == 0), 1.0).otherwise(0.0)
     known = labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(good.alias("good"))
-    ids = docs.select("doc_id").filter("doc_id IS NOT NULL").distinct()
-    drawn = F.xxhash64("doc_id", F.lit(7))
-    sample = ids.join(known, "doc_id").orderBy(drawn, "doc_id").limit(LABELLED)
-    pool = ids.join(known, "doc_id", "left_anti").orderBy(drawn, "doc_id").limit(UNLABELLED)
-    chosen = stored(sample.union(pool.withColumn("good", F.lit(None).cast("double"))), "sample")
+    return known.join(docs.select("doc_id"), "doc_id", "left_semi")
+
+
+def examples(docs: DataFrame, chosen: DataFrame, label: str) -> DataFrame:
+    """Features of both views for the ``chosen`` documents ``(doc_id, good)``, a bounded number."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -90,7 +97,7 @@ def examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     features = "struct<at: array<int>, value: array<double>>"
     rows = readable(docs).join(F.broadcast(chosen), "doc_id").mapInPandas(run, f"doc_id long, good double, text {features}, page {features}")
     split = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(5)) == 0
-    return stored(rows.select("doc_id", "good", vector("text", TEXT_SIZE), vector("page", PAGE_SIZE), split.alias("held_out")), "examples")
+    return stored(rows.select("doc_id", "good", vector("text", TEXT_SIZE), vector("page", PAGE_SIZE), split.alias("held_out")), label)
 
 
 def readable(docs: DataFrame) -> DataFrame:
@@ -102,52 +109,72 @@ def fit(rows: DataFrame, view: str, penalty: float = 0.002):
     return classifier.fit(rows)
 
 
-def co_train(rows: DataFrame) -> dict[str, tuple[np.ndarray, float]]:
-    """Weights and intercept of each view, calibrated, and the log odds of a good document."""
-    labelled, pool = rows.filter("good IS NOT NULL AND NOT held_out"), rows.filter("good IS NULL")
+def evidence(docs: DataFrame, views: dict[str, tuple[np.ndarray, float]], blank: float = 0.0) -> DataFrame:
+    """``(doc_id, text, page)``: what each view says of every document, in log odds; ``blank`` stands for texts without words."""
+    shared = docs.sparkSession.sparkContext.broadcast(views)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        (words, word_base), (places, place_base) = (shared.value[k] for k in ("text", "page"))
+        odds = lambda weights, base, x: base + float(weights[x[0]] @ x[1])
+        for batch in batches:
+            page = [odds(places, place_base, page_features(*x)) for x in zip(batch["text"], batch["source"], batch["lang"])]
+            text = [odds(words, word_base, text_features(t)) if t.strip() else blank for t in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "text": text, "page": page})
+
+    return readable(docs).mapInPandas(run, "doc_id long, text double, page double")
+
+
+def co_train(docs: DataFrame, known: DataFrame, rows: DataFrame) -> tuple[dict[str, tuple[np.ndarray, float]], float]:
+    """Weights and intercept of each view, calibrated, and the log odds of a good document.
+
+    In every round both views judge all documents without a label.
+    """
+    labelled, unseen = rows.filter("NOT held_out"), rows.filter("held_out")
     other, taught = {"text": "page", "page": "text"}, {"text": labelled, "page": labelled}
+    sure = math.log(SURE / (1 - SURE))
     for _ in range(ROUNDS):
         models = {view: fit(taught[view], view) for view in other}
-        for view, model in models.items():
-            p = F.element_at(F.udf(lambda x: x.toArray().tolist(), "array<double>")(f"p_{view}"), 2)
-            sure = model.transform(pool).withColumn("p", p).filter((F.col("p") >= SURE) | (F.col("p") <= 1 - SURE))
-            taught[other[view]] = labelled.union(sure.withColumn("good", F.round("p")).select(labelled.columns))
-    views, unseen = {}, rows.filter("good IS NOT NULL AND held_out")
-    rate = min(0.999, max(0.001, unseen.agg(F.avg("good")).first()[0] or 0.5))
+        judged = evidence(docs, {view: (m.coefficients.toArray(), m.intercept) for view, m in models.items()})
+        pool = stored(judged.filter(F.greatest(F.abs("text"), F.abs("page")) >= sure).join(known, "doc_id", "left_anti"), "judged")
+        for view in other:
+            chosen = pool.filter(F.abs(view) >= sure).select("doc_id", (F.col(view) > 0).cast("double").alias("good")).distinct()
+            taught[other[view]] = labelled.union(examples(docs, about(chosen, TAUGHT, 7), "taught"))
+    rate = min(0.999, max(0.001, rows.agg(F.avg("good")).first()[0]))
+    # Labels of one kind can't calibrate anything: the views then speak for themselves.
+    both_kinds = unseen.select("good").distinct().count() == 2
+    views = {}
     for view in other:
-        model = fit(taught[view], view)
-        margin = F.udf(lambda x: SparseVector(1, [0], [float(x[1])]), VectorUDT())(f"raw_{view}").alias("margin")
-        scale = fit(model.transform(unseen).select("good", margin), "margin", 0.0) if not unseen.isEmpty() else None
-        a, b = (scale.coefficients[0], scale.intercept) if scale else (1.0, 0.0)
+        model, a, b = fit(taught[view], view), 1.0, 0.0
+        if both_kinds:
+            margin = array_to_vector(F.slice(vector_to_array(f"raw_{view}"), 2, 1)).alias("margin")
+            scale = fit(model.transform(unseen).select("good", margin), "margin", 0.0)
+            a, b = scale.coefficients[0], scale.intercept
         views[view] = a * model.coefficients.toArray(), a * model.intercept + b
-    return views | {"prior": (np.empty(0), math.log(rate / (1 - rate)))}
+    return views, math.log(rate / (1 - rate))
 
 
 def quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The probability that each document is good: of quality, and not toxic.
 
     ``docs`` has ``doc_id``, ``text``, ``source`` and ``lang``; ``labels`` has
-    ``doc_id``, ``quality`` and ``toxic`` (0 or 1).  The classifiers are fitted
-    on at most ``LABELLED`` labelled and ``UNLABELLED`` other documents, drawn
-    by a hash of their ids.  Returns for every input row ``doc_id``,
+    ``doc_id``, ``quality`` and ``toxic`` (0 or 1).  The views judge all
+    unlabelled documents in every round; each is fitted on about ``LABELLED``
+    labelled documents and ``TAUGHT`` of those that the other one is sure of,
+    at most, drawn by a hash of their ids.  Returns for every input row ``doc_id``,
     ``text_score``, ``page_score`` (the probability by one view), ``score`` and
     ``kept``.  Null and empty texts are judged by the page alone.  A document
     with several labels is good only if all of them say so.  Without labels of
     both kinds every score is the same constant.
     """
-    rows = examples(docs, labels)
-    kinds = rows.filter("good IS NOT NULL AND NOT held_out").select("good").distinct().count()
-    nothing = {"text": (np.zeros(TEXT_SIZE), 0.0), "page": (np.zeros(PAGE_SIZE), 0.0), "prior": (np.empty(0), 0.0)}
-    shared = docs.sparkSession.sparkContext.broadcast(co_train(rows) if kinds == 2 else nothing)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        (words, word_base), (places, place_base), (_, prior) = (shared.value[k] for k in ("text", "page", "prior"))
-        evidence = lambda weights, base, x: base + float(weights[x[0]] @ x[1])
-        chance = lambda odds: 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
-        for batch in batches:
-            page = np.array([evidence(places, place_base, page_features(*x)) for x in zip(batch["text"], batch["source"], batch["lang"])])
-            text = np.array([evidence(words, word_base, text_features(t)) if t.strip() else prior for t in batch["text"]])
-            score = chance(text + page - prior)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "text_score": chance(text), "page_score": chance(page), "score": score, "kept": score >= threshold})
-
-    return readable(docs).mapInPandas(run, "doc_id long, text_score double, page_score double, score double, kept boolean")
+    known = stored(known_labels(docs, labels), "known")
+    rows = examples(docs, about(known, LABELLED, 3), "labelled")
+    views, prior = {"text": (np.zeros(TEXT_SIZE), 0.0), "page": (np.zeros(PAGE_SIZE), 0.0)}, 0.0
+    if rows.filter("NOT held_out").select("good").distinct().count() == 2:
+        views, prior = co_train(docs, known, rows)
+
+    def chance(odds: Column) -> Column:
+        return 1 / (1 + F.exp(-odds))
+
+    judged = evidence(docs, views, prior)
+    score = chance(F.col("text") + F.col("page") - prior)
+    return judged.select("doc_id", chance(F.col("text")).alias("text_score"), chance(F.col("page")).alias("page_score"), score.alias("score"), (score >= threshold).alias("kept"))
