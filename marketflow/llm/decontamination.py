@@ -74,30 +74,37 @@ def index_corpus(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def item_windows(items: DataFrame, window: int) -> DataFrame:
-    """The words of every window of an item: (segment, start, i, term, size, in_corpus)."""
+    """The words of every window of an item: (segment, start, i, term, size, in_corpus).
+
+    Of equal windows in one item only the first is kept, since each occurs
+    wherever the others do.
+    """
     size = F.least(F.col("n"), F.lit(window))
     first = F.greatest(F.col("i") - (size - 1), F.lit(0))
     last = F.least(F.col("i"), F.col("n") - size)
-    return items.select("segment", "i", "term", size.alias("size"), "in_corpus", F.explode(F.sequence(first, last)).alias("start"))
+    words = items.select("item_id", "segment", "i", "term", size.alias("size"), "in_corpus", F.explode(F.sequence(first, last)).alias("start"))
+    phrase = F.transform(F.array_sort(F.collect_list(F.struct("i", "term"))), lambda word: word["term"])
+    phrases = words.groupBy("item_id", "segment", "start").agg(phrase.alias("phrase"))
+    firsts = phrases.groupBy("item_id", "phrase").agg(F.min(F.struct("segment", "start")).alias("place")).select("place.*")
+    return words.drop("item_id").join(firsts, ["segment", "start"], "left_semi")
 
 
-def rare_terms(items: DataFrame, window: int) -> DataFrame:
+def rare_terms(windows: DataFrame) -> DataFrame:
     """For each window of an item its two rarest terms: (segment, start, i, term, need)."""
     order = Window.partitionBy("segment", "start").orderBy("in_corpus", "i")
     return (
-        item_windows(items, window)
+        windows
         .withColumn("rank", F.row_number().over(order))
         .filter("rank <= 2")
         .select("segment", "start", "i", "term", F.least("size", F.lit(2)).alias("need"))
     )
 
 
-def proximity_matches(items: DataFrame, postings: DataFrame, window: int, distance: int) -> DataFrame:
+def proximity_matches(items: DataFrame, windows: DataFrame, postings: DataFrame, distance: int) -> DataFrame:
     """Documents with rare terms of an item window within ``distance`` words: (row, item_id)."""
     line = Window.partitionBy("segment", "start")
     rare = (
-        item_windows(items, window)
-        .groupBy("segment", "start", "term")
+        windows.groupBy("segment", "start", "term")
         .agg(F.min("i").alias("i"), F.first("in_corpus").alias("in_corpus"))
         .withColumn("need", F.least(F.count(F.lit(1)).over(line), F.lit(NEAR_MET)))
         .withColumn("rank", F.row_number().over(line.orderBy("in_corpus", "i")))
@@ -124,10 +131,10 @@ def proximity_matches(items: DataFrame, postings: DataFrame, window: int, distan
     )
 
 
-def phrase_hits(items: DataFrame, postings: DataFrame, window: int) -> DataFrame:
+def phrase_hits(items: DataFrame, windows: DataFrame, postings: DataFrame, window: int) -> DataFrame:
     """Document words inside an occurrence of an item window: (row, pos, item_id)."""
     alignments = (
-        postings.join(F.broadcast(rare_terms(items, window)), "term")
+        postings.join(F.broadcast(rare_terms(windows)), "term")
         .groupBy("row", "segment", "start", (F.col("pos") - F.col("i")).alias("shift"))
         .agg(F.count(F.lit(1)).alias("met"), F.first("need").alias("need"))
         .filter("met = need")
@@ -184,8 +191,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, share
             part.join(F.broadcast(vocabulary), "word").join(counts, "term", "left").drop("word").fillna(0, ["in_corpus"]),
             "counted-items",
         )
-        found.append(phrase_hits(items, postings, window))
-        near.append(proximity_matches(items, postings, window, distance))
+        windows = stored(item_windows(items, window), "item-windows")
+        found.append(phrase_hits(items, windows, postings, window))
+        near.append(proximity_matches(items, windows, postings, distance))
         if lengths is None:
             lengths = postings.join(F.broadcast(vocabulary.filter(F.col("word") == END)), "term").select(
                 "row", "doc_id", F.col("pos").cast("long").alias("n_words")

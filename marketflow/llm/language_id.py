@@ -69,7 +69,7 @@ def trigram_model(pages: DataFrame, languages: tuple[str, ...]) -> np.ndarray:
     table[counts["bucket"], counts["language"]] += counts["n"]
     even = np.full((BUCKETS, 1), -np.log(BUCKETS))
     known = np.log(table / table.sum(axis=0))
-    known[:, np.setdiff1d(range(len(languages)), counts["language"])] = even - 1  # no text to learn from
+    known[:, np.setdiff1d(np.arange(len(languages)), counts["language"].astype(int))] = even - 1  # no text to learn from
     return np.hstack([known, even]).astype(np.float32)
 
 

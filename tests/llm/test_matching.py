@@ -62,6 +62,13 @@ def test_edited_passages_are_found_by_proximity(spark):
     assert {r.doc_id for r in rows if r.n_hit} == {0}
 
 
+def test_items_that_repeat_themselves(spark):
+    line = "one two three four five six seven eight nine ten "
+    texts = ["before " + line * 2, line * 500 + "after", line]
+    rows = decontamination.contamination(table(spark, texts), table(spark, [line * 3_000], "item_id")).collect()
+    assert {r.doc_id: r.n_hit for r in rows} == {0: 20, 1: 5_000, 2: 0}
+
+
 def test_long_items_are_cut_without_losing_windows(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "SEGMENT_WORDS", 5)
     words = [f"w{i}" for i in range(60)]

@@ -28,7 +28,7 @@ def labels(spark, docs):
 
 
 OPERATORS = {
-    "decontamination": lambda spark, docs: decontamination.contamination(docs, docs.withColumn("item_id", F.col("doc_id")).filter("text IS NULL OR length(text) < 1000")),
+    "decontamination": lambda spark, docs: decontamination.contamination(docs, docs.withColumn("item_id", F.col("doc_id"))),
     "line dedup": lambda spark, docs: line_dedup.remove_repeated_lines(docs),
     "near duplicates": lambda spark, docs: near_duplicates.near_duplicates(docs),
     "tokens": lambda spark, docs: sentencepiece_codec.decode(sentencepiece_codec.encode(docs)),
