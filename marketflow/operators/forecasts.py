@@ -74,3 +74,26 @@ def walk_forward(bars: DataFrame) -> DataFrame:
     return examples.join(daily_models(examples), "date", "left").select(
         "stock_id", "date", "close", "previous_close", (F.col("previous_close") * F.exp(bounded)).alias("forecast_close")
     )
+
+
+def return_sequences(bars: DataFrame, length: int, train_end, validation_end) -> DataFrame:
+    """The last ``length`` returns at every bar, with the next bar's return as target.
+
+    Targets up to ``train_end`` are for training, those up to ``validation_end``
+    for validation, later ones for tests.  Sequences are scaled by the mean and
+    spread of all returns up to ``train_end``, so nothing later reaches a
+    training row.  Bars without ``length`` returns or a next bar are left out.
+    """
+    by_date = Window.partitionBy("stock_id").orderBy("date")
+    moves = with_price(bars).select("stock_id", "date", (F.col("close") / F.lag("close").over(by_date) - 1).alias("moved"))
+    mean, spread = moves.where(F.col("date") <= F.lit(train_end)).agg(F.avg("moved"), F.stddev_pop("moved")).first()
+    scaled = (F.col("moved") - mean) / spread if spread else F.col("moved")
+    rows = moves.select(
+        "stock_id",
+        "date",
+        F.collect_list(scaled).over(by_date.rowsBetween(1 - length, 0)).alias("sequence"),
+        F.lead("date").over(by_date).alias("target_date"),
+        F.lead("moved").over(by_date).alias("target"),
+    ).where((F.size("sequence") == length) & F.col("target_date").isNotNull())
+    split = F.when(F.col("target_date") <= F.lit(train_end), "train").when(F.col("target_date") <= F.lit(validation_end), "validation").otherwise("test")
+    return rows.select("stock_id", "date", split.alias("split"), "sequence", "target_date", "target")

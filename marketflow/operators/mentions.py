@@ -25,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketflow.functions.columns import epoch_seconds, stable_key
+
 # A run of letters, digits and dots that starts where a mention may start: not
 # right after a letter, digit or dot, and, when right after a '$', with that
 # '$' itself not right after a letter, digit or dot.
@@ -76,3 +78,25 @@ def mentions(posts: DataFrame, symbols: DataFrame, id_col: str = "id", keep: lis
     whole = F.concat(F.lit(_START + "(?="), quoted, F.lit(r"(?![\p{L}\p{Nd}]|\.\p{L}))"))
     found = titles.where("_run != ''").join(others, "_run").withColumn("mentions", F.regexp_count("_title", whole).cast("bigint"))
     return counted.unionByName(found.where("mentions > 0").select(*counted.columns))
+
+
+def news(polls: DataFrame, symbols: DataFrame) -> DataFrame:
+    """One row per article linked in the listings and symbol that its headline names.
+
+    An article is a link that leads to no discussion.  Its headline and date are
+    those of its first listing; listings have no summary.
+    """
+    first = F.min_by(F.struct("title", "created_utc"), F.struct("polled_at", "poll_id", "hot_rank"))
+    articles = polls.where(~F.col("url").contains("/comments/")).groupBy("url").agg(first.alias("first")).select("url", "first.*")
+    named = mentions(articles, symbols, id_col="url", keep=["title", "created_utc"])
+    host = F.when(F.col("url").contains("://"), F.lower(F.regexp_extract("url", r"://([^/?#]*)", 1)))
+    return named.select(
+        stable_key("stock_id", "url").alias("news_key"),
+        stable_key("stock_id").alias("stock_key"),
+        "stock_id",
+        "title",
+        host.alias("source"),
+        F.lit(None).cast("string").alias("summary"),
+        F.to_date(epoch_seconds("created_utc")).alias("published_date"),
+        "url",
+    )

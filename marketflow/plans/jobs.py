@@ -48,12 +48,20 @@ def current(spark: SparkSession, root: str, extra=()) -> DataFrame:
     return bars.current_bars(tables.bar_feed(spark, root), extra)
 
 
+def dated_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed row that is stored under some day, earlier versions included.
+
+    Enough for questions about symbols and days, which need no newest version.
+    """
+    return bars.normalize_feed(tables.bar_feed(spark, root)).where("date IS NOT NULL")
+
+
 def first_symbol(spark: SparkSession, root: str) -> str:
     """A ticker that is stored, for jobs that demonstrate a one-ticker read.
 
     The smallest stored symbol: one value taken from a global min aggregate.
     """
-    row = current(spark, root).agg(F.min("stock_id")).first()
+    row = dated_rows(spark, root).agg(F.min("stock_id")).first()
     return row[0] if row and row[0] else ""
 
 
@@ -65,10 +73,13 @@ def bars_range_scan(spark, root, symbols=None, start=SCAN_START, end=SCAN_END) -
 
     The default list is the distinct landed symbols, a partial aggregate
     over the feed; symbols whose rows all lack a valid date add no bars.
+    Landed date text sorts by day, so the range is also a plain comparison that
+    the Parquet scan can skip row groups by.
     """
     feed = tables.bar_feed(spark, root)
     wanted = mentions.symbol_set(feed) if symbols is None else symbols
-    return bars.range_scan(bars.current_bars(feed), wanted, start, end)
+    in_range = feed.where((F.col("date") >= str(start)[:10]) & (F.col("date") < str(end)[:10]))
+    return bars.range_scan(bars.current_bars(in_range), wanted, start, end)
 
 
 def prices_by_symbol(spark, root, ticker=None) -> DataFrame:
@@ -82,7 +93,7 @@ def candlestick_series(spark, root, ticker=None) -> DataFrame:
 
 
 def stored_symbols(spark, root) -> DataFrame:
-    return bars.stored_symbols(current(spark, root))
+    return bars.stored_symbols(dated_rows(spark, root))
 
 
 def prices_count(spark, root) -> DataFrame:
@@ -90,7 +101,7 @@ def prices_count(spark, root) -> DataFrame:
 
 
 def distinct_dates(spark, root) -> DataFrame:
-    return bars.distinct_dates(current(spark, root))
+    return bars.distinct_dates(dated_rows(spark, root))
 
 
 def latest_top20(spark, root) -> DataFrame:
@@ -497,3 +508,8 @@ def forecast_walk_forward(spark, root) -> DataFrame:
 def sector_index_daily(spark, root) -> DataFrame:
     """Daily index per sector, each stock counting where it belonged on that day."""
     return analytics.sector_index(current(spark, root), tables.ticker_updates(spark, root))
+
+
+def model_sequences_build(spark, root, length=60, train_end=_dt.date(2022, 12, 31), validation_end=_dt.date(2023, 12, 31)) -> DataFrame:
+    """Look-back sequences of returns with next-day targets, split by time."""
+    return forecasts.return_sequences(current(spark, root), length, train_end, validation_end)

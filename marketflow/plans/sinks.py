@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marketflow import schemas
 from marketflow.functions.columns import bar_date
-from marketflow.operators import analytics, bars, dimension, panels, posts, universe, vendor
+from marketflow.operators import analytics, bars, dimension, mentions, panels, posts, universe, vendor
 from marketflow.operators import messages as msg
 from marketflow.operators.ordinals import with_global_index, with_local_index
 from marketflow.plans import export, jobs, store
@@ -25,6 +25,8 @@ from marketflow.session import run_dir
 from marketflow.sources import tables
 
 PRICE_KEYS = ["stock_id", "date"]
+# Loads of one month that reading merges at most.
+MOST_LOADS = 20
 
 # Stored price rows: the bar columns plus the merge sequence and the month partition.
 PRICES_STORED = StructType(
@@ -64,12 +66,17 @@ def with_month(df: DataFrame) -> DataFrame:
 
 
 def merge_prices(spark: SparkSession, valid: DataFrame, prices_root: str) -> None:
-    """Merge typed bar rows into the stored prices table (newest seq wins)."""
+    """Merge typed bar rows into the stored prices table (newest seq wins).
+
+    Months that have had ``MOST_LOADS`` loads are joined, so reads stay fast.
+    """
     store.upsert(spark, with_month(valid), prices_root, PRICE_KEYS, "seq", partition_by="month")
+    if store.most_loads(spark, prices_root) >= MOST_LOADS:
+        compact_prices(spark, prices_root)
 
 
 def compact_prices(spark: SparkSession, prices_root: str) -> None:
-    """Join the loads of every month that has several; run it now and then to keep reads fast."""
+    """Join the loads of every month that has several."""
     store.compact(spark, prices_root, PRICE_KEYS, "seq", partition_by="month")
 
 
@@ -342,3 +349,9 @@ def price_gap_audit(spark: SparkSession, root: str, start=jobs.AUDIT_START, end=
         f"{out}/latest_missing"
     )
     return missing.orderBy("missing_dates")
+
+
+def fact_news_build(spark: SparkSession, root: str) -> DataFrame:
+    """Write the news fact: articles by the stored symbols that their headlines name."""
+    found = mentions.news(tables.post_polls(spark, root), mentions.symbol_set(tables.bar_feed(spark, root)))
+    return _write(found, f"{run_dir(spark, 'fact-news')}/fact_news")

@@ -169,6 +169,11 @@ def upsert(
     _publish(spark, root, number + 1, parts | {value: parts.get(value, []) + paths for value, paths in new.items()})
 
 
+def most_loads(spark: SparkSession, root: str) -> int:
+    """The number of loads that reading has to merge in the partition that has most of them."""
+    return max(map(len, _latest_commit(spark, root)[1].values()), default=0)
+
+
 def compact(spark: SparkSession, root: str, keys: list[str], seq: str, partition_by: str | None = None) -> None:
     """Join the loads of every partition that has several, so that reading need not merge them."""
     number, parts = _latest_commit(spark, root)

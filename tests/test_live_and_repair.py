@@ -119,3 +119,30 @@ def test_classifier_without_examples_of_both_kinds(spark, days, chance):
     bars = spark.createDataFrame(rows, "stock_id string, date date, close double").selectExpr("*", "close AS open", "close AS high", "close AS low")
     features = models.direction_features(bars, spark.createDataFrame([], "stock_id string, day date, n_posts long"))
     assert [r.prob_up for r in models.direction_classifier(features, dt.date(2024, 1, 1)).collect()] == [chance] * len(days)
+
+
+def test_many_small_loads_are_joined(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "MOST_LOADS", 3)
+    for i in range(1, 9):
+        valid, _ = sinks.validate_feed(spark.createDataFrame([bar(i, "AAA", "2024-01-02", float(i)), bar(100 - i, "BBB", f"2024-01-0{i}")], schemas.BAR_FEED))
+        sinks.merge_prices(spark, valid, scratch)
+        assert sinks.store.most_loads(spark, scratch) < 3
+    found = sinks.read_prices(spark, scratch).collect()
+    assert len(found) == 9 and [r.close for r in found if r.stock_id == "AAA"] == [8.0]
+
+
+def test_news_names_stored_symbols(spark, scratch):
+    land(scratch, "bar_feed", [bar(1, " aaa", "2024-01-02"), bar(2, "B.B", "bad")])
+    listing = {"landed_at": ts(2024, 1, 1), "hot_rank": 1, "subreddit": "x", "score": 1, "num_comments": 1, "ups": 1, "created_utc": 1704067200.0}
+    polls = [("https://News.example.com/a?b", 5, "AAA later"), ("https://News.example.com/a?b", 4, "$AAA and b.b rise, AAA!"), ("https://x.example.com/r/comments/1", 1, "AAA"), ("https://x.example.com", 1, "XAAA")]
+    land(scratch, "post_polls", [{**listing, "poll_id": d, "id": str(i), "polled_at": ts(2024, 1, d), "url": url, "title": title} for i, (url, d, title) in enumerate(polls)])
+    found = sinks.fact_news_build(spark, scratch).collect()
+    assert {(r.stock_id, r.title, r.source, r.summary, r.published_date) for r in found} == {(s, polls[1][2], "news.example.com", None, dt.date(2024, 1, 1)) for s in ("AAA", "B.B")}
+    assert len(found) == len({r.news_key for r in found}) == 2
+
+
+def test_the_range_reaches_the_scan(spark, scratch):
+    land(scratch, "bar_feed", [bar(1, "AAA", "2024-01-02"), bar(2, "AAA", "2024-01-03 00:00:00"), bar(3, "AAA", "2024-01-04"), bar(4, "AAA", None)])
+    scan = jobs.bars_range_scan(spark, scratch, ["aaa"], dt.date(2024, 1, 3), dt.date(2024, 1, 4))
+    assert [r.date.day for r in scan.collect()] == [3]
+    assert "GreaterThanOrEqual(date,2024-01-03)" in scan._jdf.queryExecution().toString()

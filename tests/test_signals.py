@@ -8,7 +8,7 @@ from statistics import fmean, median, pstdev
 import pytest
 from pyspark.sql import functions as F
 
-from marketflow.operators.forecasts import walk_forward
+from marketflow.operators.forecasts import return_sequences, walk_forward
 from marketflow.operators.indicators import crossover_backtest, technical_indicators
 
 START = dt.date(2020, 1, 1)
@@ -108,3 +108,18 @@ def test_forecasts_learn(spark):
     late = [r for r in walk_forward(table(spark, rows)).collect() if (r.date - START).days > 100]
     error = median(abs(r.forecast_close / r.close - 1) for r in late)
     assert error < 0.93 * median(abs(r.previous_close / r.close - 1) for r in late)
+
+
+def test_sequences_don_t_see_later_bars(spark):
+    rows = prices(1, 30) + prices(2, 12, "BBB") + prices(3, 5, "CCC")
+    ends = [START + dt.timedelta(days=d) for d in (15, 20)]
+    found = {(r.stock_id, r.date): r for r in return_sequences(table(spark, rows), 5, *ends).collect()}
+    assert len(found) == 30 - 6 + 12 - 6
+    close = {(s, day): c for s, day, c in rows}
+    moved = {(s, day): c / close[s, day - dt.timedelta(days=1)] - 1 for (s, day), c in close.items() if day > START}
+    known = [m for (_, day), m in moved.items() if day <= ends[0]]
+    for (symbol, day), r in found.items():
+        own = [moved[symbol, day - dt.timedelta(days=d)] for d in (4, 3, 2, 1, 0)]
+        assert r.sequence == pytest.approx([(m - fmean(known)) / pstdev(known) for m in own])
+        assert (r.target_date, r.target) == (day + dt.timedelta(days=1), pytest.approx(moved[symbol, r.target_date]))
+        assert r.split == ("train" if r.target_date <= ends[0] else "validation" if r.target_date <= ends[1] else "test")
