@@ -35,6 +35,12 @@ def lookup(dimension: DataFrame, symbol: str) -> DataFrame:
     return dimension.where(F.col("symbol") == F.lit(symbol))
 
 
+def with_company(bars: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Bars with the company name and sector of the dimension row whose symbol equals theirs exactly."""
+    company = dimension.select(F.col("symbol").alias("stock_id"), "company_name", "sector")
+    return bars.join(company, "stock_id", "left")
+
+
 def history(updates: DataFrame) -> DataFrame:
     """One validity interval per attribute version of each symbol (type-2 history).
 

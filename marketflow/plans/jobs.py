@@ -20,6 +20,7 @@ from marketflow.operators import (
     bars,
     correlation,
     dimension,
+    event_study,
     forecasts,
     indicators,
     mentions,
@@ -426,6 +427,12 @@ def mentions_vs_returns(spark, root) -> DataFrame:
     return analytics.next_bar_after(per_day, bars.with_returns(current(spark, root)))
 
 
+def mention_spike_study(spark, root) -> DataFrame:
+    """How prices move, against the market, around days on which a stock is suddenly discussed."""
+    per_day = _mention_days(spark, root).groupBy("stock_id", "day").agg(F.count(F.lit(1)).alias("n_posts"))
+    return event_study.around_events(event_study.mention_spikes(per_day), event_study.excess_returns(current(spark, root)))
+
+
 def approx_top_mentioned(spark, root, share: float = 0.01) -> DataFrame:
 
     latest = _latest_posts(spark, root).withColumn("month", F.date_format("last_polled_at", "yyyy-MM"))

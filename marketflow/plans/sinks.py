@@ -19,7 +19,7 @@ from marketflow.functions.columns import bar_date
 from marketflow.operators import analytics, bars, dimension, mentions, panels, posts, universe, vendor
 from marketflow.operators import messages as msg
 from marketflow.operators.ordinals import with_global_index, with_local_index
-from marketflow.plans import export, jobs, store
+from marketflow.plans import backups, export, jobs, store
 from marketflow.schemas import DIM_ATTRIBUTES, PRICE_COLUMNS
 from marketflow.session import run_dir
 from marketflow.sources import tables
@@ -27,6 +27,7 @@ from marketflow.sources import tables
 PRICE_KEYS = ["stock_id", "date"]
 # Loads of one month that reading merges at most.
 MOST_LOADS = 20
+RESTORE_INSTANT = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
 
 # Stored price rows: the bar columns plus the merge sequence and the month partition.
 PRICES_STORED = StructType(
@@ -210,6 +211,48 @@ def ticker_dim_upsert(spark: SparkSession, root: str) -> DataFrame:
     return read_dimension(spark, f"{out}/ticker_dim")
 
 
+# ---- both tables ------------------------------------------------------------------
+
+
+def read_prices_with_company(spark: SparkSession, warehouse: str) -> DataFrame:
+    """All stored prices of ``warehouse`` with their company's name and sector."""
+    return dimension.with_company(read_prices(spark, f"{warehouse}/prices"), read_dimension(spark, f"{warehouse}/ticker_dim"))
+
+
+def warehouse_refresh_then_load(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh a fresh warehouse from the latest wide download, then merge landed bars and ticker changes into it."""
+    out = run_dir(spark, "refresh-then-load")
+    refresh_warehouse(spark, root, out)
+    load_prices(spark, root, out)
+    load_ticker_updates(spark, root, out)
+    return read_prices_with_company(spark, out)
+
+
+def back_up_warehouse(spark: SparkSession, root: str, backup: str) -> None:
+    """Back up what the prices and the ticker dimension are made of, to the new folder ``backup``."""
+    backups.back_up(tables.bar_feed(spark, root), "landed_at", f"{backup}/prices")
+    backups.back_up(tables.ticker_updates(spark, root), "updated_at", f"{backup}/ticker_dim")
+
+
+def restore_warehouse(spark: SparkSession, backup: str, instant: dt.datetime, warehouse: str) -> None:
+    """Build both tables as they stood at ``instant`` in the new folder ``warehouse``.
+
+    Both backups are checked before anything is written.
+    """
+    landed = backups.changes_until(spark, f"{backup}/prices", "landed_at", instant)
+    updates = backups.changes_until(spark, f"{backup}/ticker_dim", "updated_at", instant)
+    merge_prices(spark, validate_feed(landed)[0], f"{warehouse}/prices")
+    merge_dimension(spark, updates, f"{warehouse}/ticker_dim")
+
+
+def warehouse_restore_at(spark: SparkSession, root: str, instant: dt.datetime = RESTORE_INSTANT) -> DataFrame:
+    """Back up both tables and read them as they stood at ``instant``."""
+    out = run_dir(spark, "restore")
+    back_up_warehouse(spark, root, f"{out}/backup")
+    restore_warehouse(spark, f"{out}/backup", instant, f"{out}/restored")
+    return read_prices_with_company(spark, f"{out}/restored")
+
+
 # ---- vendor loads -------------------------------------------------------------------
 
 
