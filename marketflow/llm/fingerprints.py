@@ -14,10 +14,8 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.feature import Bucketizer
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketflow.llm.near_duplicates import HASHES, mix
 
@@ -33,8 +31,12 @@ def draws() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (-np.log(u[0] * u[1])).astype(np.float32), u[2].astype(np.float32), np.log(-np.log(u[3] * u[4])).astype(np.float32)
 
 
+@lru_cache(maxsize=4)
 def fingerprint(text: str) -> np.ndarray:
-    """The samples of a text as 16-bit numbers; a text without words gives zeros."""
+    """The samples of a text as 16-bit numbers; a text without words gives zeros.
+
+    The last few are remembered, for rows that share a text with the one before.
+    """
     words = text.lower().encode().split()
     if not words:
         return np.zeros(SAMPLES, np.uint16)
@@ -63,62 +65,27 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return float((a == b).mean())
 
 
-def beside_next(docs: DataFrame) -> DataFrame:
-    """``docs`` cut into ranges of ``doc_id``, each in falling order and followed by the first row of the next one.
+def with_fingerprints(docs: DataFrame, text: str, *others: str) -> DataFrame:
+    """``docs`` with fingerprints in place of its text columns.
 
-    Rows have ``doc_id``, ``text``, ``range`` and ``extra``, which marks a row
-    that only follows another range.  The last range is followed by the first.
-    """
-    spark = docs.sparkSession
-    place = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), place.alias("place"))
-    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = sorted(set(rows.select(F.col("place").cast("double").alias("x")).approxQuantile("x", [i / ranges for i in range(1, ranges)], 0.1 / ranges)))
-    split = Bucketizer(splits=[-float("inf"), *(cuts or [0.0]), float("inf")], inputCol="at", outputCol="range")
-    placed = split.transform(rows.withColumn("at", F.col("place").cast("double"))).drop("at")
-    # One row per range: its first document also goes to the range before it.
-    heads = placed.groupBy("range").agg(F.max("place").alias("place")).orderBy(F.desc("range")).collect()
-    follows = [(head["place"], heads[i - 1]["range"]) for i, head in enumerate(heads)]
-    extra = spark.createDataFrame(follows, "place long, before double")
-    both = F.array(F.struct(F.col("range"), F.lit(False).alias("extra")), F.struct(F.col("before").alias("range"), F.lit(True).alias("extra")))
-    return (
-        placed.join(F.broadcast(extra), "place", "left")
-        .select("doc_id", "text", "place", F.explode(both).alias("to"))
-        .select("doc_id", "text", "place", "to.range", "to.extra")
-        .filter("range IS NOT NULL")
-        .repartition("range")
-        .sortWithinPartitions("range", "extra", F.desc("place"), "text")
-        .drop("place")
-    )
-
-
-def compared_with_next(docs: DataFrame) -> DataFrame:
-    """Fingerprints of every text and of its edited text, and how alike they are.
-
-    The edited text has its second half (``floor(n_chars / 2)`` characters)
-    replaced by the beginning of the next document in falling order of
-    ``doc_id``; the last document is followed by the first.  Returns
-    ``doc_id``, ``n_chars``, ``edited`` (the text), ``fingerprint``,
-    ``edited_fingerprint``, ``near_edited`` and ``near_next`` for every input
-    row.  A null text counts as empty, and empty texts are alike; rows without
-    ``doc_id`` come last; rows that share one are ordered by text.
+    Adds ``<column>_fingerprint``, as hexadecimal digits, for ``text`` and each of
+    ``others``, and ``near_<column>`` for each of ``others``: how alike it is to
+    ``text``, from 0 to 1.  Null and blank texts are alike, and unlike any other
+    text.  All other columns and the number of rows stay as they are.
     """
+    texts = [text, *others]
+    kept = [name for name in docs.columns if name not in texts]
+    added = [*(f"{name}_fingerprint" for name in texts), *(f"near_{name}" for name in others)]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = None
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for doc_id, text, place, extra in zip(batch["doc_id"], batch["text"], batch["range"], batch["extra"]):
-                own = fingerprint(text)
-                if last and last[2] == place and not last[3]:
-                    before, half = last[1], len(last[1]) // 2
-                    edited = before[: len(before) - half] + text[:half]
-                    changed = fingerprint(edited)
-                    out.append((last[0], len(before), edited, last[4].tobytes().hex(), changed.tobytes().hex(), likeness(last[4], changed), likeness(last[4], own)))
-                last = doc_id, text, place, extra, own
-            result = pd.DataFrame(out, columns=["doc_id", "n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
-            result["doc_id"] = result["doc_id"].astype("Int64")
-            yield result
-
-    schema = "doc_id long, n_chars long, edited string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
-    return beside_next(docs.withColumn("doc_id", F.col("doc_id").cast("long"))).mapInPandas(run, schema)
+            rows = zip(*(batch.column(name).to_pylist() for name in texts))
+            prints = [[fingerprint(t or "") for t in row] for row in rows]
+            digits = [pa.array([row[i].tobytes().hex() for row in prints], pa.string()) for i in range(len(texts))]
+            near = [pa.array([likeness(row[0], row[i]) for row in prints], pa.float64()) for i in range(1, len(texts))]
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), *digits, *near], [*kept, *added])
+
+    schema = docs.select(kept).schema
+    for i, name in enumerate(added):
+        schema = schema.add(name, "string" if i < len(texts) else "double")
+    return docs.mapInArrow(run, schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.llm import decontamination, fingerprints, hidden_markov, language_id, licences, line_dedup, near_duplicates, personal_data, quality, sentencepiece_codec, suffix_dedup, web_pages
+from marketflow.llm import decontamination, hidden_markov, language_id, licences, line_dedup, near_duplicates, personal_data, quality, sentencepiece_codec, suffix_dedup, web_pages
 from marketflow.llm.common import read_table
 
 
@@ -51,12 +51,6 @@ def page_languages(spark: SparkSession, root: str) -> DataFrame:
     return language_id.identify(pages).withColumnRenamed("id", "page_id")
 
 
-def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of every document beside those of its edited text and of the next document."""
-    found = fingerprints.compared_with_next(read_table(spark, root, "documents"))
-    return found.withColumn("edited", F.sha2("edited", 256)).withColumnRenamed("edited", "edited_sha256")
-
-
 def licence_notices(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices in every document."""
     return licences.licence_matches(read_table(spark, root, "documents"))

@@ -36,10 +36,13 @@ def test_fingerprints_estimate_weighted_similarity():
     assert fingerprints.likeness(of(a), of(a)) == 1.0
 
 
-def test_edited_texts_use_the_next_document(spark):
-    texts = {9: "abcdef", 5: "xy", 2: "", 1: "long text"}
-    rows = fingerprints.compared_with_next(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
-    assert {r.doc_id: r.edited for r in rows} == {9: "abcxy", 5: "x", 2: "", 1: "long abcd"}
+def test_fingerprints_of_several_columns(spark):
+    rows = [(1, "a b c d", "a b c d", "e f g", 7), (2, None, " ", "a b", None), (None, "x", None, "x", 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, copy string, other string, near_text int")
+    found = fingerprints.with_fingerprints(docs, "text", "copy", "other").collect()
+    assert [(r.doc_id, r.near_text) for r in found] == [(1, 7), (2, None), (None, 8)]
+    assert [r.near_copy for r in found] == [1.0, 1.0, 0.0] and [r.near_other for r in found] == [0.0, 0.0, 1.0]
+    assert all((r.text_fingerprint == r.copy_fingerprint) == (r.near_copy == 1.0) for r in found)
 
 
 def test_licence_inside_a_text():

@@ -32,7 +32,7 @@ OPERATORS = {
     "line dedup": lambda spark, docs: line_dedup.remove_repeated_lines(docs),
     "near duplicates": lambda spark, docs: near_duplicates.near_duplicates(docs),
     "tokens": lambda spark, docs: sentencepiece_codec.decode(sentencepiece_codec.encode(docs)),
-    "fingerprints": lambda spark, docs: fingerprints.compared_with_next(docs),
+    "fingerprints": lambda spark, docs: fingerprints.with_fingerprints(docs, "text"),
     "licences": lambda spark, docs: licences.licence_matches(docs),
     "suffix dedup": lambda spark, docs: suffix_dedup.remove_repeats(docs),
     "language": lambda spark, docs: language_id.identify(docs.select("*", F.col("doc_id").alias("id"), F.col("lang").alias("declared"), F.col("source").alias("host"))),
