@@ -28,6 +28,7 @@ from marketflow.operators import (
     panels,
     posts,
     sketches,
+    tones,
     universe,
     vendor,
 )
@@ -468,8 +469,12 @@ CLASSIFIER_SPLIT = _dt.date(2024, 7, 1)
 
 
 def mention_sentiment_daily(spark, root) -> DataFrame:
-
-    return models.mention_sentiment(_mention_days(spark, root), _latest_posts(spark, root))
+    """Sentiment of mentions per stock and day, by a lexicon and by what earlier posts with the same words led to."""
+    days, latest = _mention_days(spark, root), _latest_posts(spark, root)
+    uses = tones.word_uses(days, latest)
+    learnt = tones.word_tones(uses, event_study.excess_returns(current(spark, root)), models.lexicon(spark))
+    scored = models.mention_sentiment(days, latest).join(tones.mention_tones(uses, learnt), ["stock_id", "day"], "left")
+    return scored.fillna(0.0, ["avg_tone"])
 
 
 def next_day_close_forecast(spark, root) -> DataFrame:
