@@ -25,10 +25,11 @@ TERMS_AT_ONCE = 4_096
 
 
 @lru_cache(maxsize=1)
-def draws() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Gamma(2, 1) values r, uniform values and the logarithms of gamma(2, 1) values c."""
+def draws() -> tuple[np.ndarray, ...]:
+    """Gamma(2, 1) values r, uniform values below 1, logarithms of gamma(2, 1) values c, and what r and the uniform value take off for a term that occurs once."""
     u = 1.0 - np.random.default_rng(20).random((5, ROWS, SAMPLES))
-    return (-np.log(u[0] * u[1])).astype(np.float32), u[2].astype(np.float32), np.log(-np.log(u[3] * u[4])).astype(np.float32)
+    r, uniform = (-np.log(u[0] * u[1])).astype(np.float32), np.minimum(u[2].astype(np.float32), np.nextafter(np.float32(1), np.float32(0)))
+    return r, uniform, np.log(-np.log(u[3] * u[4])).astype(np.float32), r * (1 - uniform)
 
 
 @lru_cache(maxsize=4)
@@ -43,20 +44,26 @@ def fingerprint(text: str) -> np.ndarray:
     hashes = np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words))
     pairs = mix(hashes[:-1] * np.uint64(3) + hashes[1:]) if len(words) > 1 else hashes
     terms, counts = np.unique(pairs, return_counts=True)
-    weights = np.log(counts).astype(np.float32)[:, None]
-    r, uniform, log_c = draws()
+    r, uniform, log_c, off_once = draws()
     columns = np.arange(SAMPLES)
     lowest, chosen = np.full(SAMPLES, np.inf, np.float32), np.zeros(SAMPLES, np.uint64)
-    for at in range(0, len(terms), TERMS_AT_ONCE):
-        part = terms[at : at + TERMS_AT_ONCE]
-        rows = [((part >> np.uint64(shift)) % np.uint64(ROWS)).astype(np.intp) for shift in (0, 20, 40)]
-        scale, shift = r[rows[0]], uniform[rows[1]]
-        level = np.floor(weights[at : at + TERMS_AT_ONCE] / scale + shift)
-        value = log_c[rows[2]] - scale * (level - shift + 1)
-        best = value.argmin(axis=0)
-        better = value[best, columns] < lowest
-        sample = mix(part[best] + level[best, columns].astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        lowest, chosen = np.where(better, value[best, columns], lowest), np.where(better, sample, chosen)
+    # Most terms occur once; their weight is at level 0, which needs no computing.
+    for once in (True, False):
+        some = (counts == 1) == once
+        alike, weights = terms[some], np.log(counts[some]).astype(np.float32)[:, None]
+        for at in range(0, len(alike), TERMS_AT_ONCE):
+            part = alike[at : at + TERMS_AT_ONCE]
+            row, row_c = (((part >> np.uint64(shift)) % np.uint64(ROWS)).astype(np.intp) for shift in (0, 20))
+            value = log_c.take(row_c, axis=0)
+            if once:
+                value -= off_once.take(row, axis=0)
+            else:
+                level = np.floor(weights[at : at + TERMS_AT_ONCE] / r[row] + uniform[row])
+                value -= r[row] * (level - uniform[row] + 1)
+            best = value.argmin(axis=0)
+            sample = part[best] if once else part[best] + level[best, columns].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            better = value[best, columns] < lowest
+            lowest, chosen = np.where(better, value[best, columns], lowest), np.where(better, mix(sample), chosen)
     return (chosen & np.uint64(0xFFFF)).astype(np.uint16)
 
 
