@@ -14,7 +14,7 @@ from marketflow import schemas
 from marketflow.operators.bars import current_bars
 from marketflow.operators.indicators import with_finite_close
 from marketflow.plans import sinks
-from marketflow.session import run_dir
+from marketflow.session import run_dir, table_path
 from marketflow.sources import tables
 from marketflow.streaming import pipelines as p
 from marketflow.streaming.common import file_stream, run_to_end
@@ -32,7 +32,11 @@ CONSUMED = StructType(
 
 
 def _landed(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return file_stream(spark, root, schemas.INPUTS[table], glob=f"{table}.parquet")
+    """A stream of one landed table: a single file, or a folder of files.
+
+    A streamed path has to be a folder unless it is a pattern, so the name is written as one.
+    """
+    return file_stream(spark, table_path(root, f"{{{table}}}"), schemas.INPUTS[table])
 
 
 def posts_stream_ingest(spark: SparkSession, root: str) -> DataFrame:

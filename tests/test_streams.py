@@ -5,6 +5,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketflow import schemas
@@ -12,9 +13,10 @@ from marketflow.operators import messages as msg
 from marketflow.operators import posts as P
 from marketflow.plans import sinks
 from marketflow.session import run_dir
+from marketflow.streaming import jobs as stream_jobs
 from marketflow.streaming import pipelines as p
 from marketflow.streaming.common import file_stream, run_to_end, stop
-from tests.landing import land, ts
+from tests.landing import bar, land, ts
 from tests.test_posts_and_mentions import message, messages, poll_row
 
 
@@ -135,3 +137,21 @@ def test_a_late_file_with_an_earlier_record_wins(spark, scratch):
         spark.createDataFrame([rec], schemas.POST_MESSAGES).write.mode("append").parquet(landing)
         run_to_end(p.start_message_dedup(file_stream(spark, landing, schemas.POST_MESSAGES), f"{out}/distinct", f"{out}/cp"))
     assert [r.offset for r in p.read_distinct_messages(spark, f"{out}/distinct").collect()] == [3]
+
+
+@pytest.mark.parametrize("query", [
+    stream_jobs.live_price_change_stream, stream_jobs.post_messages_consume, stream_jobs.prices_stream_upsert,
+])
+def test_a_table_may_be_a_folder_of_files(spark, scratch, query):
+    # Posts, prices and ticks are made up for the test.
+    tables = {
+        "post_polls": [poll_row(1, 1, "a"), poll_row(1, 2, "b"), poll_row(2, 1, "a")],
+        "post_messages": [*messages(), message("price-stream", 0, 9, '{"symbol": "AAA", "price": "11.0", "ts": "2024-01-05 10:00:00"}')],
+        "bar_feed": [bar(1, "AAA", "2024-01-02"), bar(2, "BBB", "2024-01-02"), bar(3, "AAA", "2024-01-03")],
+    }
+    for name, rows in tables.items():
+        land(f"{scratch}/files", name, rows)
+        for i, part in enumerate((rows[:2], rows[2:])):
+            land(f"{scratch}/folders/{name}.parquet", name, part, file_name=f"part-{i}.parquet")
+    from_file, from_folder = (sorted(map(str, query(spark, f"{scratch}/{root}").collect())) for root in ("files", "folders"))
+    assert from_file and from_folder == from_file
