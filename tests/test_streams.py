@@ -141,7 +141,7 @@ def test_a_late_file_with_an_earlier_record_wins(spark, scratch):
 
 @pytest.mark.parametrize("query", [
     stream_jobs.live_price_change_stream, stream_jobs.post_messages_consume, stream_jobs.prices_stream_upsert, stream_jobs.mention_counts_stream_hourly, stream_jobs.message_dedup_stream,
-    stream_jobs.post_bursts_stream,
+    stream_jobs.post_bursts_stream, stream_jobs.posts_stream_ingest,
 ])
 def test_a_table_may_be_a_folder_of_files(spark, scratch, query):
     # Posts, prices and ticks are made up for the test.
