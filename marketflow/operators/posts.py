@@ -22,13 +22,11 @@ TRACKED_COMMUNITIES = ["trading", "stockmarket", "investing", "stocks", "wallstr
 def hot_top(polls: DataFrame, k: int = 10, communities: list[str] = TRACKED_COMMUNITIES) -> DataFrame:
     """Per poll, the k smallest-rank rows of the tracked communities.
 
-    Landed copies (rows equal in poll_id and hot_rank) count once; they are
-    collapsed first by an aggregate with a map-side partial step, so a poll
-    landed many times never gathers its copies in one task.  The per-poll
-    window then sees one row per listing position, and its ``rank <= k``
-    filter runs as a partial group limit before the exchange.
+    Landed copies (rows equal in poll_id and hot_rank) count once.  Rows are
+    shuffled once, by poll: copies are collapsed and ranked there in one
+    sorted pass, which can spill if a poll landed very often.
     """
-    tracked = polls.where(F.lower("subreddit").isin(communities)).dropDuplicates(["poll_id", "hot_rank"])
+    tracked = polls.where(F.lower("subreddit").isin(communities)).repartition("poll_id").dropDuplicates(["poll_id", "hot_rank"])
     w = Window.partitionBy("poll_id").orderBy("hot_rank")
     return tracked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
 

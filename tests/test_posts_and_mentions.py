@@ -5,8 +5,12 @@ import json
 import math
 import random
 
+import pytest
+
 from marketflow.operators import mentions as M
+from marketflow.operators import posts as P
 from marketflow.plans import jobs, sinks
+from marketflow.sources import tables
 from tests.landing import land, ts
 
 
@@ -269,3 +273,10 @@ def test_symbols_with_other_characters_are_found(spark):
     got = {(r.id, r.stock_id): r.mentions for r in M.mentions(posts, table).collect()}
     want = {(i, x): n for i, t in enumerate(titles) if t for x, n in brute_mentions(t, symbols).items()}
     assert got == want and got[(0, "BRK-B")] == 2 and got[(5, "A-A")] == 2 and (3, "^GSPC") not in got
+
+
+@pytest.mark.parametrize("output", [lambda kept: P.posts_table(P.observations(kept))])
+def test_the_top_of_polls_takes_one_shuffle(spark, scratch, output):
+    land(scratch, "post_polls", polls())
+    plan = output(P.hot_top(tables.post_polls(spark, scratch)))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
