@@ -56,7 +56,8 @@ def start_posts_ingest(polls: DataFrame, out: str, checkpoint: str, trigger: dic
     rows, each to a folder of that batch written at most once.
     """
     use_disk_backed_state(polls.sparkSession)
-    deduped = polls.dropDuplicates(["poll_id", "hot_rank"])
+    # No output has the times of the poll, so they are not shuffled.
+    deduped = polls.drop("polled_at", "landed_at").dropDuplicates(["poll_id", "hot_rank"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         kept = posts.hot_top(batch).persist()

@@ -275,7 +275,7 @@ def test_symbols_with_other_characters_are_found(spark):
     assert got == want and got[(0, "BRK-B")] == 2 and got[(5, "A-A")] == 2 and (3, "^GSPC") not in got
 
 
-@pytest.mark.parametrize("output", [lambda kept: P.posts_table(P.observations(kept))])
+@pytest.mark.parametrize("output", [lambda kept: P.posts_table(P.observations(kept)), P.raw_log_lines])
 def test_the_top_of_polls_takes_one_shuffle(spark, scratch, output):
     land(scratch, "post_polls", polls())
     plan = output(P.hot_top(tables.post_polls(spark, scratch)))._jdf.queryExecution().executedPlan().toString()
