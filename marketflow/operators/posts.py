@@ -9,6 +9,9 @@ one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,14 +111,25 @@ def _latest_struct() -> Column:
     )
 
 
+def without_outdated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop rows whose post was polled later in the same batch."""
+    for batch in batches:
+        seen = batch.select(["id", "polled_at"]).to_pandas()
+        latest = seen.groupby("id", dropna=False)["polled_at"].transform("max")
+        yield batch.filter(pa.array(~(seen["polled_at"] < latest)))
+
+
 def latest_observation(polls: DataFrame) -> DataFrame:
     """Per post id the row with the greatest polled_at (then poll_id, then smallest rank).
 
     ``max`` over a struct whose leading fields are the ordering is an
     ordinary aggregate with a map-side partial step, so the pinned post is
-    reduced to one row per task before the exchange.
+    reduced to one row per task before the exchange.  That step sorts all rows
+    of its task.  A post stays listed for many polls, so most rows are outdated
+    within their batch and are dropped before the sort.
     """
-    agg = polls.groupBy("id").agg(F.max(_latest_struct()).alias("s"))
+    rows = polls.drop("landed_at")
+    agg = rows.mapInArrow(without_outdated, rows.schema).groupBy("id").agg(F.max(_latest_struct()).alias("s"))
     return agg.select(
         "id",
         F.col("s.subreddit").alias("subreddit"),

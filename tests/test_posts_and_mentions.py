@@ -5,6 +5,7 @@ import json
 import math
 import random
 
+import pyarrow as pa
 import pytest
 
 from marketflow.operators import mentions as M
@@ -280,3 +281,12 @@ def test_the_top_of_polls_takes_one_shuffle(spark, scratch, output):
     land(scratch, "post_polls", polls())
     plan = output(P.hot_top(tables.post_polls(spark, scratch)))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
+
+
+def test_rows_of_posts_polled_later_are_dropped_early():
+    def seen(rows):
+        return pa.RecordBatch.from_pylist([{"id": i, "polled_at": at and ts(2024, 1, at), "hot_rank": rank} for i, at, rank in rows])
+
+    rows = [("a", 1, 1), ("a", 3, 1), ("a", 3, 2), (None, 1, 1), (None, 2, 1), ("b", None, 5), ("c", None, 1), ("c", 1, 1)]
+    kept = [tuple(r.values()) for b in P.without_outdated([seen(rows), seen(rows[:1])]) for r in b.to_pylist()]
+    assert [(i, at and at.day, rank) for i, at, rank in kept] == [("a", 3, 1), ("a", 3, 2), (None, 2, 1), ("b", None, 5), ("c", None, 1), ("c", 1, 1), ("a", 1, 1)]
