@@ -31,9 +31,11 @@ LENGTH, LEADING = 50, 20
 SAMPLE = 0.01
 # Places that a task holds before it passes them on.
 GATHERED = 400_000
+# Longest run of settled places, as a power of two; ``more`` has 16 bits.
+RUN_BITS = 14
 # Bytes of text that are hashed at a time.
 TOGETHER = 1 << 18
-BLOCKS = "range int, lead array<long>, around array<long>, doc_id array<long>, first array<int>, more array<int>"
+BLOCKS = "range int, lead array<long>, around array<long>, doc_id array<long>, first array<int>, more array<short>"
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -70,12 +72,12 @@ def blocks(parts: list[tuple[np.ndarray, ...]], splitters: np.ndarray) -> pd.Dat
     for at in np.split(order, np.flatnonzero(np.diff(place[order])) + 1):
         part = int(place[at[0]])
         if part >= 0:
-            out.append((part, lead[at], around[at], doc_id[at], first[at], more[at]))
+            out.append((part, lead[at], around[at], doc_id[at], first[at], more[at].astype(np.int16)))
             continue
         end = first[at] + more[at]
-        run = np.flatnonzero(np.append(True, (np.diff(doc_id[at]) != 0) | (first[at][1:] != end[:-1] + 1)))
-        start = first[at][run]
-        out.append((-1 - int(doc_id[at[0]] % 100_003), lead[:0], around[:0], doc_id[at][run], start, end[np.append(run[1:], len(at)) - 1] - start))
+        run = np.flatnonzero(np.append(True, (np.diff(doc_id[at]) != 0) | (first[at][1:] != end[:-1] + 1) | (np.diff(first[at] >> RUN_BITS) != 0)))
+        start, end = first[at][run], end[np.append(run[1:], len(at)) - 1]
+        out.append((-1 - int(doc_id[at[0]] % 100_003), lead[:0], around[:0], doc_id[at][run], start, (end - start).astype(np.int16)))
     return pd.DataFrame(out, columns=["range", "lead", "around", "doc_id", "first", "more"])
 
 

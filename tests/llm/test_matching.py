@@ -162,3 +162,15 @@ def test_similar_sets_share_a_band():
             changed = round(size * 0.15 / 1.85)  # 85 % of the union is shared
             other = np.append(both[changed:], draw.integers(0, 2**63, changed).astype(np.uint64))
             assert (near_duplicates.band_keys(both) == near_duplicates.band_keys(other)).any()
+
+
+def test_long_copies_are_removed_whole_with_short_places(spark):
+    # Made-up text, longer than a place of 16 bits can count.
+    text = " ".join(str(i * i) for i in range(10_000))
+    raw = np.frombuffer(text.encode(), np.uint8)
+    assert len(raw) > 1 << 16
+    batch = pd.DataFrame({"doc_id": [1, 2], "text": [text, text]})
+    sent = pd.concat(suffix_dedup.in_blocks(suffix_dedup.suffix_parts([batch]), np.array([0])))
+    assert {more.dtype.itemsize for more in sent["more"]} == {2} and min(more.min() for more in sent["more"]) >= 0
+    rows = {r.doc_id: r for r in suffix_dedup.remove_repeats(spark.createDataFrame(batch)).collect()}
+    assert (rows[1].n_removed, rows[2].n_removed, rows[2].n_spans) == (0, len(raw), 1)
