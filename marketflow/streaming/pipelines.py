@@ -160,27 +160,25 @@ def start_hourly_counts(
 ) -> StreamingQuery:
     """Hourly event-time message counts of every post, for ``read_hourly_counts`` to add up.
 
-    Late records of any delay must still count, so no watermark drops them.
-    The state is one number per hour, community and post, and a batch writes
-    only the numbers that it changed.
+    Each batch writes the counts of its own messages, so late records of any
+    delay still count and the stream needs no state.
     """
-    use_disk_backed_state(records.sparkSession)
-    ev = msg.event_time(records, topic).where(F.col("event_time").isNotNull() & F.col("subreddit").isNotNull())
-    counts = ev.groupBy(F.window("event_time", "1 hour"), F.lower("subreddit").alias("subreddit"), "id").agg(
-        F.count(F.lit(1)).alias("n_messages")
-    )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, table, batch_id)
+        ev = msg.event_time(batch, topic).where(F.col("event_time").isNotNull() & F.col("subreddit").isNotNull())
+        counts = ev.groupBy(F.window("event_time", "1 hour"), F.lower("subreddit").alias("subreddit"), "id").agg(
+            F.count(F.lit(1)).alias("n_messages")
+        )
+        write_batch_once(counts, table, batch_id)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    writer = records.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
 def read_hourly_counts(spark, table: str) -> DataFrame:
-    """Messages and distinct posts per hour and community; a post's count only grows, so its highest is the current one."""
+    """Messages and distinct posts per hour and community, over all batches so far."""
     parts = read_batches(spark, table, StructType.fromDDL(HOURLY_PARTS))
-    current = parts.groupBy("window", "subreddit", "id").agg(F.max("n_messages").alias("n_messages"))
+    current = parts.groupBy("window", "subreddit", "id").agg(F.sum("n_messages").alias("n_messages"))
     return current.groupBy("window", "subreddit").agg(
         F.sum("n_messages").alias("n_messages"), F.count("id").alias("n_posts")
     ).select(

@@ -139,6 +139,23 @@ def test_a_late_file_with_an_earlier_record_wins(spark, scratch):
     assert [r.offset for r in p.read_distinct_messages(spark, f"{out}/distinct").collect()] == [3]
 
 
+def open_state_files(spark):
+    pid = spark.sparkContext._jvm.java.lang.ProcessHandle.current().pid()
+    links = (f"/proc/{pid}/fd/{fd}" for fd in os.listdir(f"/proc/{pid}/fd"))
+    return {os.readlink(link) for link in links if os.path.lexists(link) and "StateStore" in os.readlink(link)}
+
+
+@pytest.mark.parametrize("query", [
+    stream_jobs.mention_counts_stream_hourly,
+])
+def test_a_finished_stream_leaves_no_state_files_open(spark, scratch, query):
+    # Each open store takes several file handles of its executor, for every shuffle partition.
+    land(scratch, "post_messages", messages())
+    land(scratch, "post_polls", [poll_row(1, 1, "a"), poll_row(1, 2, "b")])
+    before = open_state_files(spark)
+    assert query(spark, scratch).count() and not open_state_files(spark) - before
+
+
 @pytest.mark.parametrize("query", [
     stream_jobs.live_price_change_stream, stream_jobs.post_messages_consume, stream_jobs.prices_stream_upsert, stream_jobs.mention_counts_stream_hourly, stream_jobs.message_dedup_stream,
     stream_jobs.post_bursts_stream, stream_jobs.posts_stream_ingest,
