@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from marketflow.operators import messages as msg
 from marketflow.operators import posts, ticks
-from marketflow.plans import export, sinks
+from marketflow.plans import export, files, sinks
 from marketflow.schemas import POST_MESSAGE_FIELDS
 from marketflow.streaming.common import use_disk_backed_state, write_batch_once
 
@@ -27,24 +27,6 @@ def _trigger(writer, trigger: dict | None):
 # ---- posts ingest -------------------------------------------------------------------
 
 
-def earliest_rows(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """Streaming aggregate that keeps the smallest row of each key.
-
-    The row is marked with the time of the micro-batch that brought it;
-    ``current_timestamp()`` is fixed per micro-batch.  The aggregate's partial
-    step runs map-side, so copies are collapsed before they are shuffled, and
-    its state lives in the checkpoint.
-    """
-    cols = [c for c in stream.columns if c not in keys]
-    marked = stream.withColumn("_batch", F.current_timestamp())
-    return marked.groupBy(*keys).agg(F.min(F.struct(*cols, "_batch")).alias("_row"), F.max("_batch").alias("_last_batch"))
-
-
-def changed_in_batch(batch: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of an update-mode ``earliest_rows`` batch that are new or earlier than before."""
-    return batch.where(F.col("_row._batch") == F.col("_last_batch")).select(*keys, "_row.*").drop("_batch")
-
-
 def start_posts_ingest(polls: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Continuous posts ingest over landed whole-poll files.
 
@@ -123,35 +105,38 @@ DEDUP_OUTPUT_COLUMNS = ["partition", "offset", "timestamp", "value"]
 def start_message_dedup(
     records: DataFrame, table: str, checkpoint: str, topic: str = msg.POST_TOPIC, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep each distinct message value once: its earliest record.
+    """Keep each distinct message value once: its earliest record by (timestamp, partition, offset).
 
-    Keyed streaming state per value (``earliest_rows``) keeps the earliest
-    (timestamp, partition, offset).  A batch writes a value only when it is new
-    or when an earlier record of it arrived late; ``read_distinct_messages``
-    then takes the earliest.
+    A batch is compared with the table that earlier batches wrote.  It adds a
+    value only when it is new or when an earlier record of it arrived late;
+    ``read_distinct_messages`` then takes the earliest.
     """
-    use_disk_backed_state(records.sparkSession)
-    rows = records.where(F.col("topic") == topic).select("timestamp", "partition", "offset", "value")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(changed_in_batch(batch, ["value"]).select(*DEDUP_OUTPUT_COLUMNS), table, batch_id)
+        found = earliest_records(batch.where(F.col("topic") == topic))
+        if files.exists(batch.sparkSession, table):
+            stored = read_distinct_messages(batch.sparkSession, table).select(
+                F.col("value").alias("_value"), F.struct("timestamp", "partition", "offset").alias("_stored")
+            )
+            is_news = F.col("_stored").isNull() | (F.struct("timestamp", "partition", "offset") < F.col("_stored"))
+            found = found.join(stored, F.col("value").eqNullSafe(F.col("_value")), "left").where(is_news)
+        write_batch_once(found.select(*DEDUP_OUTPUT_COLUMNS), table, batch_id)
 
-    writer = (
-        earliest_rows(rows, ["value"])
-        .writeStream.outputMode("update")
-        .foreachBatch(per_batch)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = records.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
-def read_distinct_messages(spark, table: str) -> DataFrame:
-    """The earliest record of each message value that ``start_message_dedup`` wrote."""
-    rows = read_batches(spark, table, StructType.fromDDL(DEDUP_OUTPUT))
+def earliest_records(rows: DataFrame) -> DataFrame:
+    """The earliest record of each message value."""
     earliest = rows.groupBy("value").agg(F.min(F.struct("timestamp", "partition", "offset")).alias("_row"))
     return earliest.select("value", "_row.*").select(*DEDUP_OUTPUT_COLUMNS)
 
 
+def read_distinct_messages(spark, table: str) -> DataFrame:
+    """The earliest record of each message value that ``start_message_dedup`` wrote."""
+    return earliest_records(read_batches(spark, table, StructType.fromDDL(DEDUP_OUTPUT)))
+
+
 HOURLY_PARTS = "window struct<start: timestamp, end: timestamp>, subreddit string, id string, n_messages bigint"
 
 

@@ -146,7 +146,7 @@ def open_state_files(spark):
 
 
 @pytest.mark.parametrize("query", [
-    stream_jobs.mention_counts_stream_hourly,
+    stream_jobs.mention_counts_stream_hourly, stream_jobs.message_dedup_stream,
 ])
 def test_a_finished_stream_leaves_no_state_files_open(spark, scratch, query):
     # Each open store takes several file handles of its executor, for every shuffle partition.
