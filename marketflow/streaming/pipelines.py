@@ -181,27 +181,26 @@ def start_post_bursts(
     """What ``read_post_bursts`` needs to find bursts of posts with pauses of at most ``gap_minutes``.
 
     Messages of a community within a window of that length are always one
-    burst, so the state is one row per window, community and post.  Late
-    messages of any delay still count: there is no watermark, and a batch
-    writes only the rows that it changed.
+    burst, so a batch writes one row per window, community and post of its own
+    messages.  Late messages of any delay still count, and the stream needs no
+    state.
     """
-    use_disk_backed_state(records.sparkSession)
-    ev = msg.event_time(records, topic).where(F.col("event_time").isNotNull() & F.col("subreddit").isNotNull())
-    counts = ev.groupBy(F.window("event_time", f"{gap_minutes} minutes"), F.lower("subreddit").alias("subreddit"), "id").agg(
-        F.count(F.lit(1)).alias("n_messages"), F.min("event_time").alias("first"), F.max("event_time").alias("last")
-    )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, table, batch_id)
+        ev = msg.event_time(batch, topic).where(F.col("event_time").isNotNull() & F.col("subreddit").isNotNull())
+        counts = ev.groupBy(F.window("event_time", f"{gap_minutes} minutes"), F.lower("subreddit").alias("subreddit"), "id").agg(
+            F.count(F.lit(1)).alias("n_messages"), F.min("event_time").alias("first"), F.max("event_time").alias("last")
+        )
+        write_batch_once(counts, table, batch_id)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    writer = records.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
 def read_post_bursts(spark, table: str, gap_minutes: int = 60) -> DataFrame:
     """The bursts of each community so far: a longer pause than ``gap_minutes`` ends one."""
     parts = read_batches(spark, table, StructType.fromDDL(BURST_PARTS)).groupBy("subreddit", "window", "id").agg(
-        F.max("n_messages").alias("n_messages"), F.min("first").alias("first"), F.max("last").alias("last")
+        F.sum("n_messages").alias("n_messages"), F.min("first").alias("first"), F.max("last").alias("last")
     )
     # One row per window: a community's group is bounded by the time span, not by its messages.
     windows = parts.groupBy("subreddit", "window").agg(F.min("first").alias("first"), F.max("last").alias("last"))
