@@ -17,7 +17,7 @@ from marketflow.operators import messages as msg
 from marketflow.operators import posts, ticks
 from marketflow.plans import export, files, sinks
 from marketflow.schemas import POST_MESSAGE_FIELDS
-from marketflow.streaming.common import use_disk_backed_state, write_batch_once
+from marketflow.streaming.common import batch_folder, write_batch_once
 
 
 def _trigger(writer, trigger: dict | None):
@@ -30,26 +30,34 @@ def _trigger(writer, trigger: dict | None):
 def start_posts_ingest(polls: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Continuous posts ingest over landed whole-poll files.
 
-    Landed copies of a poll are dropped by streaming deduplication on
-    (poll_id, hot_rank), whose state lives in the checkpoint, so a copy that
-    lands in a later batch, or after a restart, adds nothing.  A key's group
-    is one row per landing of its poll.  Each batch then picks the tracked
-    top ten per poll and writes the raw log, the time rejects and the posts
-    rows, each to a folder of that batch written at most once.
+    Each batch picks the tracked top ten per poll and writes the raw log, the
+    time rejects and the posts rows, each to a folder of that batch written at
+    most once.  Landed copies of a poll count once: ``out/ingested`` lists the
+    places (poll_id, hot_rank) that earlier batches wrote, so a copy that lands
+    in a later batch, or after a restart, adds nothing.
     """
-    use_disk_backed_state(polls.sparkSession)
-    # No output has the times of the poll, so they are not shuffled.
-    deduped = polls.drop("polled_at", "landed_at").dropDuplicates(["poll_id", "hot_rank"])
+    ingested = f"{out}/ingested"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        kept = posts.hot_top(batch).persist()
+        spark = batch.sparkSession
+        if files.exists(spark, batch_folder(ingested, batch_id)):
+            return
+        kept = posts.hot_top(batch.drop("polled_at", "landed_at"))  # no output has the times of the poll
+        if files.exists(spark, ingested):
+            old = read_batches(spark, ingested, StructType.fromDDL("_poll bigint, _rank bigint"))
+            same_place = F.col("poll_id").eqNullSafe(F.col("_poll")) & F.col("hot_rank").eqNullSafe(F.col("_rank"))
+            kept = kept.join(old, same_place, "left_anti")
+        kept = kept.persist()
         write_batch_once(posts.raw_log_lines(kept), f"{out}/raw_log", batch_id, "csv", **export.CSV_OPTIONS)
         obs = posts.observations(kept)
         write_batch_once(posts.time_rejects(obs), f"{out}/rejects", batch_id)
         write_batch_once(posts.posts_table(obs), f"{out}/posts", batch_id)
+        # Last, so that a batch that broke off half-way does not take its own rows for old ones.
+        places = kept.select(F.col("poll_id").alias("_poll"), F.col("hot_rank").alias("_rank"))
+        write_batch_once(places, ingested, batch_id)
         kept.unpersist()
 
-    writer = deduped.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    writer = polls.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
